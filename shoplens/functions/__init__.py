@@ -1,0 +1,18 @@
+"""Column expressions used across the reports (all built-in Spark expressions)."""
+
+from shoplens.functions.columns import (
+    add_one_pct,
+    cents,
+    daypart,
+    guarded_pct,
+    is_weekend,
+    money,
+    price_band,
+    segment_rule,
+    split_hash,
+    top_category,
+    type_count,
+    utc_date,
+    utc_day_of_week,
+    utc_hour,
+)
