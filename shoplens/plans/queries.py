@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators import approx as AP
+from shoplens.operators import evaluation as E
+from shoplens.operators import features as FT
 from shoplens.operators import funnel as FN
 from shoplens.operators import prepare as P
 from shoplens.operators import revenue as RV
 from shoplens.operators import rfm as R
-from shoplens.sources.tables import shop_events_in
+from shoplens.operators import summary as SM
+from shoplens.sources.tables import holdout_scores_in, shop_events_in
 
 
 def raw_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,3 +210,77 @@ def segment_migration(spark, folder, d1: str = "2025-10-31", d2: str = "2025-11-
 
 def segment_brand_revenue(spark, folder):
     return R.segment_brand_revenue(enriched(spark, folder))
+
+
+# --- features and split ------------------------------------------------------
+
+def user_features(spark, folder):
+    return FT.user_features(enriched(spark, folder))
+
+
+def user_day_features(spark, folder):
+    return FT.user_day_features(enriched(spark, folder))
+
+
+def feature_vectors(spark, folder):
+    return FT.feature_vectors(enriched(spark, folder))
+
+
+def train_test_split(spark, folder):
+    return FT.train_test_split(cleaned(spark, folder))
+
+
+# --- approximate estimates -----------------------------------------------------
+
+def approx_distinct_products(spark, folder):
+    return AP.approx_distinct_products(enriched(spark, folder))
+
+
+def approx_daily_users(spark, folder):
+    return AP.approx_daily_users(enriched(spark, folder))
+
+
+def approx_brand_price_quantiles(spark, folder):
+    return AP.approx_brand_price_quantiles(enriched(spark, folder))
+
+
+def approx_top_brands(spark, folder):
+    return AP.approx_top_brands(enriched(spark, folder))
+
+
+def sampled_funnel(spark, folder):
+    return AP.sampled_funnel(cleaned(spark, folder))
+
+
+# --- evaluation of scored model runs ------------------------------------------
+
+def roc_auc(spark, folder):
+    return E.roc_auc(holdout_scores_in(spark, folder))
+
+
+def roc_auc_binned(spark, folder):
+    return E.roc_auc_binned(holdout_scores_in(spark, folder))
+
+
+def roc_curve(spark, folder):
+    return E.roc_curve(holdout_scores_in(spark, folder))
+
+
+def confusion_matrix(spark, folder):
+    return E.confusion_matrix(holdout_scores_in(spark, folder))
+
+
+def classification_metrics(spark, folder):
+    return E.classification_metrics(holdout_scores_in(spark, folder))
+
+
+def score_calibration(spark, folder):
+    return E.score_calibration(holdout_scores_in(spark, folder))
+
+
+def model_run_comparison(spark, folder):
+    return E.model_run_comparison(holdout_scores_in(spark, folder))
+
+
+def executive_summary(spark, folder):
+    return SM.executive_summary(enriched(spark, folder))

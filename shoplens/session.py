@@ -54,5 +54,13 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 
     Stable, so a rerun over the same input replaces or resumes its outputs.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    key = os.path.abspath(source) if "://" not in source else source
+    local = source.replace("file:", "")
+    if os.path.exists(local):
+        # A local input folder also keys on its tables' sizes and times, so
+        # replaced input never reuses stale outputs.
+        for name in sorted(os.listdir(local)) if os.path.isdir(local) else [""]:
+            st = os.stat(os.path.join(local, name))
+            key += f"|{name}:{st.st_size}:{st.st_mtime_ns}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/shoplens/{job}/{tag}"
