@@ -135,3 +135,74 @@ def model_run_comparison(scores: DataFrame) -> DataFrame:
     table = runs.join(auc, RUN, "left").join(cls, RUN, "left")
     ranked = global_row_number(table, [F.desc_nulls_last("auc"), F.asc(RUN)], "rank")
     return ranked.select(RUN, "users", "scored", "auc", "accuracy", "f1", "rank")
+
+
+# Reference SQL (DuckDB dialect).
+
+_ONCE = "(SELECT * FROM holdout_scores QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY score_id) = 1)"
+_AUC_ROWS = f"(SELECT * FROM {_ONCE} WHERE purchased IS NOT NULL AND score IS NOT NULL)"
+_CLASS_ROWS = f"(SELECT * FROM {_ONCE} WHERE purchased IS NOT NULL AND prediction IS NOT NULL)"
+
+ROC_AUC_SQL = f"""
+WITH r AS {_AUC_ROWS},
+pairs AS (
+  SELECT p.model_run, sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0 END) AS credit
+  FROM r p JOIN r n ON p.model_run = n.model_run AND p.purchased = 1 AND n.purchased = 0
+  GROUP BY 1),
+c AS (SELECT model_run, CAST(count_if(purchased = 1) AS BIGINT) AS positives,
+             CAST(count_if(purchased = 0) AS BIGINT) AS negatives FROM r GROUP BY 1)
+SELECT c.model_run, positives, negatives,
+       CASE WHEN positives > 0 AND negatives > 0 THEN coalesce(credit, 0) / (positives * negatives) END AS auc
+FROM c LEFT JOIN pairs USING (model_run)
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+SELECT model_run,
+       CAST(count_if(prediction = 1 AND purchased = 1) AS BIGINT) AS tp,
+       CAST(count_if(prediction = 1 AND purchased <> 1) AS BIGINT) AS fp,
+       CAST(count_if(prediction <> 1 AND purchased = 1) AS BIGINT) AS fn,
+       CAST(count_if(prediction <> 1 AND purchased <> 1) AS BIGINT) AS tn
+FROM {_CLASS_ROWS} GROUP BY 1
+"""
+
+
+def _div0(n: str, d: str) -> str:
+    return f"(CASE WHEN ({d}) = 0 THEN 0.0 ELSE CAST({n} AS DOUBLE) / ({d}) END)"
+
+
+CLASSIFICATION_METRICS_SQL = f"""
+SELECT model_run, accuracy, precision, recall, {_div0('2 * precision * recall', 'precision + recall')} AS f1
+FROM (SELECT model_run, {_div0('tp + tn', 'tp + fp + fn + tn')} AS accuracy, {_div0('tp', 'tp + fp')} AS precision,
+             {_div0('tp', 'tp + fn')} AS recall
+      FROM ({CONFUSION_MATRIX_SQL}))
+"""
+
+ROC_CURVE_SQL = f"""
+WITH r AS {_AUC_ROWS},
+t AS (SELECT DISTINCT model_run, score AS threshold FROM r),
+n AS (SELECT model_run, count_if(purchased = 1) AS P, count_if(purchased = 0) AS N FROM r GROUP BY 1)
+SELECT t.model_run, t.threshold,
+       CASE WHEN n.P > 0 THEN CAST(count_if(r.purchased = 1) AS DOUBLE) / n.P END AS tpr,
+       CASE WHEN n.N > 0 THEN CAST(count_if(r.purchased = 0) AS DOUBLE) / n.N END AS fpr
+FROM t JOIN n USING (model_run) JOIN r ON r.model_run = t.model_run AND r.score >= t.threshold
+GROUP BY t.model_run, t.threshold, n.P, n.N
+"""
+
+SCORE_CALIBRATION_SQL = f"""
+SELECT model_run, CAST(least(floor(score * 10), 9) AS INTEGER) AS bin, count(*) AS rows,
+       avg(score) AS mean_score, avg(purchased) AS purchase_rate
+FROM {_AUC_ROWS} GROUP BY 1, 2
+"""
+
+MODEL_RUN_COMPARISON_SQL = f"""
+WITH runs AS (
+  SELECT model_run, count(DISTINCT user_id) AS users,
+         count(DISTINCT CASE WHEN score IS NOT NULL AND purchased IS NOT NULL THEN score_id END) AS scored
+  FROM holdout_scores GROUP BY 1),
+t AS (SELECT runs.*, a.auc, m.accuracy, m.f1
+      FROM runs LEFT JOIN ({ROC_AUC_SQL}) a USING (model_run)
+      LEFT JOIN ({CLASSIFICATION_METRICS_SQL}) m USING (model_run))
+SELECT model_run, users, scored, auc, accuracy, f1,
+       CAST(row_number() OVER (ORDER BY auc DESC NULLS LAST, model_run) AS INTEGER) AS rank
+FROM t
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import columns as C
+from shoplens.operators.prepare import CLEAN_EVENTS_SQL, ENRICH_EVENTS_SQL
 
 # The nine model inputs, in vector order.
 FEATURE_COLUMNS = ["total_events", "unique_products", "view_count", "cart_count", "weekend_activity",
@@ -103,3 +104,42 @@ def train_test_split(ev: DataFrame, train_pct: int = 80, folds: int = 3, seed: i
     """Every user with their side of the 80/20 split and, for training users, a CV fold."""
     users = ev.select("user_id").distinct()
     return with_split(users, train_pct, folds, seed).select("user_id", "split", "fold")
+
+
+# Reference SQL (DuckDB dialect).
+
+
+def _profile_sql(keys: str, where: str = "TRUE") -> str:
+    return f"""
+SELECT {keys}, total_events, unique_products, view_count, cart_count, weekend_activity,
+       CAST(cents AS DOUBLE) / 100 / total_events AS avg_price, max_price, purchase_count,
+       view_count + 2 * cart_count AS engagement_score, CAST(cart_count AS DOUBLE) / (view_count + 1) AS cart_rate,
+       CAST(purchase_count > 0 AS INTEGER) AS purchased
+FROM (SELECT {keys}, count(*) AS total_events, count(DISTINCT product_id) AS unique_products,
+             CAST(count_if(event_type = 'view') AS BIGINT) AS view_count,
+             CAST(count_if(event_type = 'cart') AS BIGINT) AS cart_count,
+             CAST(count_if(is_weekend = 1) AS BIGINT) AS weekend_activity,
+             sum(CAST(round(price * 100) AS BIGINT)) AS cents, max(price) AS max_price,
+             CAST(count_if(event_type = 'purchase') AS BIGINT) AS purchase_count
+      FROM ({ENRICH_EVENTS_SQL}) WHERE {where} GROUP BY {keys})
+"""
+
+
+USER_FEATURES_SQL = _profile_sql("user_id")
+
+USER_DAY_FEATURES_SQL = _profile_sql("user_id, event_date", "event_date IS NOT NULL")
+
+FEATURE_VECTORS_SQL = f"""
+SELECT user_id,
+       [CAST(total_events AS DOUBLE), unique_products, view_count, cart_count, weekend_activity, avg_price, max_price,
+        engagement_score, cart_rate] AS features,
+       purchased
+FROM ({USER_FEATURES_SQL})
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT user_id, CASE WHEN h % 100 < 80 THEN 'train' ELSE 'test' END AS split,
+       CASE WHEN h % 100 < 80 THEN CAST((h // 100) % 3 AS INTEGER) END AS fold
+FROM (SELECT user_id, CAST('0x' || substr(md5('42:' || user_id), 1, 8) AS UBIGINT) AS h
+      FROM (SELECT DISTINCT user_id FROM ({CLEAN_EVENTS_SQL})))
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import columns as C
 from shoplens.functions.columns import FUNNEL_STAGES, add_one_pct, guarded_pct, type_count
+from shoplens.operators.prepare import CLEAN_EVENTS_SQL, ENRICH_EVENTS_SQL
 
 
 def _stage_counts():
@@ -210,3 +211,146 @@ def user_stage_reach(ev: DataFrame) -> DataFrame:
             for s in FUNNEL_STAGES]
     out = totals.select(F.inline(F.array(*rows)), F.col("view_users").alias("_viewers"))
     return out.select("stage", "events", "users", guarded_pct("users", "_viewers").alias("pct_of_viewers"))
+
+
+# Reference SQL (DuckDB dialect).
+
+
+_STAGES_SQL = """CAST(count_if(event_type = 'view') AS BIGINT) AS views,
+       CAST(count_if(event_type = 'cart') AS BIGINT) AS carts,
+       CAST(count_if(event_type = 'purchase') AS BIGINT) AS purchases"""
+
+
+def _g(d: str) -> str:
+    return f"(CASE WHEN {d} > 0 THEN {d} ELSE 1 END)"
+
+
+EVENT_COUNTS_SQL = f"SELECT event_type, count(*) AS events FROM ({CLEAN_EVENTS_SQL}) GROUP BY 1"
+
+EVENT_TOTALS_SQL = f"""
+SELECT count(*) AS total_events, CAST(count_if(event_type = 'purchase') AS BIGINT) AS purchase_events,
+       count(DISTINCT product_id) AS unique_products
+FROM ({CLEAN_EVENTS_SQL})
+"""
+
+FUNNEL_SQL = f"""
+SELECT views, carts, purchases,
+       CAST(carts AS DOUBLE) / {_g('views')} * 100 AS view_to_cart,
+       CAST(purchases AS DOUBLE) / {_g('views')} * 100 AS conversion_rate,
+       CAST(carts - purchases AS DOUBLE) / {_g('carts')} * 100 AS cart_abandonment
+FROM (SELECT {_STAGES_SQL} FROM ({CLEAN_EVENTS_SQL}))
+"""
+
+FUNNEL_STAGES_SQL = f"""
+WITH c AS (SELECT {_STAGES_SQL} FROM ({CLEAN_EVENTS_SQL}))
+SELECT 1 AS stage_order, 'view' AS stage, views AS events FROM c
+UNION ALL SELECT 2, 'cart', carts FROM c
+UNION ALL SELECT 3, 'purchase', purchases FROM c
+"""
+
+EVENT_SHARES_SQL = f"""
+WITH c AS (SELECT {_STAGES_SQL} FROM ({CLEAN_EVENTS_SQL})),
+s AS (SELECT 'view' AS event_type, views AS events, views + carts + purchases AS total FROM c
+      UNION ALL SELECT 'cart', carts, views + carts + purchases FROM c
+      UNION ALL SELECT 'purchase', purchases, views + carts + purchases FROM c)
+SELECT event_type, events, CASE WHEN total > 0 THEN CAST(events AS DOUBLE) / total * 100 END AS share_pct FROM s
+"""
+
+DAYPART_PIVOT_SQL = f"""
+SELECT time_segment,
+       CAST(count_if(event_type = 'view') AS BIGINT) AS "view",
+       CAST(count_if(event_type = 'cart') AS BIGINT) AS cart,
+       CAST(count_if(event_type = 'purchase') AS BIGINT) AS purchase,
+       CAST(count_if(event_type NOT IN ('view', 'cart', 'purchase')) AS BIGINT) AS other_types
+FROM ({ENRICH_EVENTS_SQL}) GROUP BY 1
+"""
+
+DAYPART_CONVERSION_SQL = f"""
+SELECT time_segment, views, purchases, CAST(purchases AS DOUBLE) / (views + 1) * 100 AS conversion_rate
+FROM (SELECT time_segment, CAST(count_if(event_type = 'view') AS BIGINT) AS views,
+             CAST(count_if(event_type = 'purchase') AS BIGINT) AS purchases
+      FROM ({ENRICH_EVENTS_SQL}) GROUP BY 1)
+"""
+
+BEST_DAYPART_SQL = f"""
+SELECT time_segment, conversion_rate FROM ({DAYPART_CONVERSION_SQL})
+ORDER BY conversion_rate DESC, time_segment LIMIT 1
+"""
+
+DAYPART_SERIES_SQL = f"""
+SELECT s.slot, s.time_segment, coalesce(d.conversion_rate, 0.0) AS conversion_rate
+FROM (VALUES (1, 'morning'), (2, 'afternoon'), (3, 'evening'), (4, 'night')) AS s(slot, time_segment)
+LEFT JOIN ({DAYPART_CONVERSION_SQL}) d USING (time_segment)
+"""
+
+DAILY_FUNNEL_SQL = f"""
+SELECT event_date, views, carts, purchases,
+       CAST(purchases AS DOUBLE) / {_g('views')} * 100 AS conversion_rate,
+       CAST(carts - purchases AS DOUBLE) / {_g('carts')} * 100 AS cart_abandonment
+FROM (SELECT event_date, {_STAGES_SQL} FROM ({ENRICH_EVENTS_SQL}) WHERE event_date IS NOT NULL GROUP BY 1)
+"""
+
+HOURLY_CONVERSION_GRID_SQL = f"""
+WITH c AS (
+  SELECT day_of_week, event_hour, CAST(count_if(event_type = 'view') AS BIGINT) AS views,
+         CAST(count_if(event_type = 'purchase') AS BIGINT) AS purchases
+  FROM ({ENRICH_EVENTS_SQL}) WHERE event_time IS NOT NULL GROUP BY 1, 2
+)
+SELECT CAST(d.d AS INTEGER) AS day_of_week, CAST(h.h AS INTEGER) AS event_hour,
+       coalesce(c.views, 0) AS views, coalesce(c.purchases, 0) AS purchases,
+       CAST(coalesce(c.purchases, 0) AS DOUBLE) / (coalesce(c.views, 0) + 1) * 100 AS conversion_rate
+FROM range(1, 8) d(d) CROSS JOIN range(0, 24) h(h)
+LEFT JOIN c ON c.day_of_week = d.d AND c.event_hour = h.h
+"""
+
+WEEKEND_CONVERSION_SQL = f"""
+WITH c AS (SELECT is_weekend, count(*) AS events, {_STAGES_SQL} FROM ({ENRICH_EVENTS_SQL}) GROUP BY 1)
+SELECT w.is_weekend, coalesce(events, 0) AS events, coalesce(views, 0) AS views, coalesce(carts, 0) AS carts,
+       coalesce(purchases, 0) AS purchases,
+       CAST(coalesce(purchases, 0) AS DOUBLE) / (coalesce(views, 0) + 1) * 100 AS conversion_rate
+FROM (VALUES (1), (0)) AS w(is_weekend) LEFT JOIN c USING (is_weekend)
+"""
+
+CATEGORY_FUNNEL_SQL = f"""
+SELECT top_category, views, carts, purchases, revenue,
+       CAST(purchases AS DOUBLE) / {_g('views')} * 100 AS conversion_rate
+FROM (SELECT split_part(category_code, '.', 1) AS top_category, {_STAGES_SQL},
+             CAST(sum(CASE WHEN event_type = 'purchase' THEN CAST(round(price * 100) AS BIGINT) ELSE 0 END)
+                  AS DOUBLE) / 100 AS revenue
+      FROM ({ENRICH_EVENTS_SQL}) GROUP BY 1)
+"""
+
+BRAND_FUNNEL_SQL = f"""
+SELECT brand, views, carts, purchases,
+       CAST(carts AS DOUBLE) / {_g('views')} * 100 AS view_to_cart,
+       CAST(purchases AS DOUBLE) / {_g('views')} * 100 AS conversion_rate,
+       CAST(carts - purchases AS DOUBLE) / {_g('carts')} * 100 AS cart_abandonment
+FROM (SELECT brand, {_STAGES_SQL} FROM ({CLEAN_EVENTS_SQL}) GROUP BY 1)
+"""
+
+PRICE_BAND_FUNNEL_SQL = f"""
+SELECT price_category, views, carts, purchases, CAST(purchases AS DOUBLE) / (views + 1) * 100 AS conversion_rate
+FROM (SELECT price_category, {_STAGES_SQL} FROM ({ENRICH_EVENTS_SQL}) GROUP BY 1)
+"""
+
+PRODUCT_CONVERSION_SQL = f"""
+SELECT product_id, views, carts, purchases, revenue, distinct_users,
+       CAST(purchases AS DOUBLE) / (views + 1) * 100 AS conversion_rate
+FROM (SELECT product_id, {_STAGES_SQL},
+             CAST(sum(CASE WHEN event_type = 'purchase' THEN CAST(round(price * 100) AS BIGINT) ELSE 0 END)
+                  AS DOUBLE) / 100 AS revenue,
+             count(DISTINCT user_id) AS distinct_users
+      FROM ({CLEAN_EVENTS_SQL}) GROUP BY 1)
+"""
+
+USER_STAGE_REACH_SQL = f"""
+WITH ev AS ({CLEAN_EVENTS_SQL}),
+s AS (SELECT st.stage, CAST(count_if(ev.event_type = st.stage) AS BIGINT) AS events,
+             count(DISTINCT CASE WHEN ev.event_type = st.stage THEN ev.user_id END) AS users
+      FROM (VALUES ('view'), ('cart'), ('purchase')) AS st(stage) LEFT JOIN ev ON ev.event_type = st.stage
+      GROUP BY 1)
+SELECT stage, events, users,
+       CAST(users AS DOUBLE) / (SELECT CASE WHEN users > 0 THEN users ELSE 1 END FROM s WHERE stage = 'view') * 100
+         AS pct_of_viewers
+FROM s
+"""

@@ -142,3 +142,86 @@ def late_arrival_audit(raw: DataFrame) -> DataFrame:
     return (raw.where(F.col("event_time").isNotNull())
             .groupBy(C.utc_date("event_time").alias("event_date"), band.alias("delay_band"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names).
+# Times are converted to UTC wall-clock before hours, dates and weekdays.
+
+CLEAN_EVENTS_SQL = """
+SELECT event_time, event_type, product_id, category_id,
+       coalesce(category_code, 'unknown') AS category_code,
+       coalesce(brand, 'unknown') AS brand,
+       CASE WHEN price IS NULL OR isnan(price) THEN 0.0 ELSE price END AS price,
+       user_id, user_session, received_at
+FROM shop_events
+WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_type IS NOT NULL
+"""
+
+ENRICH_EVENTS_SQL = f"""
+SELECT *,
+       CASE WHEN day_of_week IN (1, 7) THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN event_hour BETWEEN 6 AND 11 THEN 'morning'
+            WHEN event_hour BETWEEN 12 AND 17 THEN 'afternoon'
+            WHEN event_hour BETWEEN 18 AND 22 THEN 'evening'
+            ELSE 'night' END AS time_segment,
+       CASE WHEN price < 50 THEN 'budget' WHEN price < 200 THEN 'mid-range' ELSE 'premium' END AS price_category
+FROM (
+  SELECT *,
+         CAST(hour(timezone('UTC', event_time)) AS INTEGER) AS event_hour,
+         CAST(timezone('UTC', event_time) AS DATE) AS event_date,
+         CAST(dayofweek(timezone('UTC', event_time)) + 1 AS INTEGER) AS day_of_week
+  FROM ({CLEAN_EVENTS_SQL})
+)
+"""
+
+PURCHASE_ROWS_SQL = f"""
+SELECT user_id, product_id, brand, price, price_category, event_time, event_date
+FROM ({ENRICH_EVENTS_SQL}) WHERE event_type = 'purchase'
+"""
+
+ROW_AUDIT_SQL = """
+SELECT count(*) AS rows_in,
+       CAST(count_if(user_id IS NOT NULL AND product_id IS NOT NULL AND event_type IS NOT NULL) AS BIGINT) AS rows_out,
+       count(*) - CAST(count_if(user_id IS NOT NULL AND product_id IS NOT NULL AND event_type IS NOT NULL) AS BIGINT)
+         AS rows_dropped
+FROM shop_events
+"""
+
+NULL_DEFAULT_AUDIT_SQL = """
+WITH kept AS (
+  SELECT * FROM shop_events WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_type IS NOT NULL
+), c AS (
+  SELECT count(*) AS n,
+         CAST(count_if(brand IS NULL) AS BIGINT) AS b,
+         CAST(count_if(category_code IS NULL) AS BIGINT) AS cc,
+         CAST(count_if(price IS NULL OR isnan(price)) AS BIGINT) AS p
+  FROM kept
+)
+SELECT column_name, filled, CASE WHEN n > 0 THEN filled / n * 100 ELSE 0.0 END AS share_pct
+FROM (SELECT 'brand' AS column_name, b AS filled, n FROM c
+      UNION ALL SELECT 'category_code', cc, n FROM c
+      UNION ALL SELECT 'price', p, n FROM c)
+"""
+
+EXACT_DUPLICATE_AUDIT_SQL = """
+WITH g AS (
+  SELECT event_time, count(*) AS copies
+  FROM shop_events
+  GROUP BY event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
+           user_session, received_at
+)
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date,
+       CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(sum(copies) AS BIGINT) - count(*) AS repeated_rows
+FROM g GROUP BY 1
+"""
+
+LATE_ARRIVAL_AUDIT_SQL = """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date,
+       CASE WHEN epoch_us(received_at) - epoch_us(event_time) < 3600000000 THEN 'on_time'
+            WHEN epoch_us(received_at) - epoch_us(event_time) < 86400000000 THEN 'late_hours'
+            ELSE 'late_days' END AS delay_band,
+       count(*) AS rows
+FROM shop_events WHERE event_time IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import columns as C
-from shoplens.operators.prepare import purchases
+from shoplens.operators.prepare import ENRICH_EVENTS_SQL, purchases
 from shoplens.operators.ranking import global_row_number, running_sum
 
 
@@ -150,3 +150,82 @@ def top_products_per_brand(ev: DataFrame, k: int = 3) -> DataFrame:
     w = Window.partitionBy("brand").orderBy(F.desc("_cents"), F.asc("product_id"))
     ranked = per_product.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return _with_revenue(ranked).select("brand", "rank", "product_id", "revenue", "num_sales")
+
+
+# Reference SQL (DuckDB dialect).  Money is summed in whole cents.
+
+_PURCHASES = f"(SELECT * FROM ({ENRICH_EVENTS_SQL}) WHERE event_type = 'purchase')"
+_CENTS = "CAST(round(price * 100) AS BIGINT)"
+
+BRAND_SALES_SQL = f"""
+SELECT brand, revenue, num_sales, revenue / num_sales AS avg_sale
+FROM (SELECT brand, CAST(sum({_CENTS}) AS DOUBLE) / 100 AS revenue, count(*) AS num_sales
+      FROM {_PURCHASES} GROUP BY 1)
+"""
+
+_BRAND_CENTS = f"SELECT brand, sum({_CENTS}) AS c, count(*) AS num_sales FROM {_PURCHASES} GROUP BY 1"
+
+TOP_BRANDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY c DESC, brand) AS INTEGER) AS rank, brand,
+       CAST(c AS DOUBLE) / 100 AS revenue, num_sales, CAST(c AS DOUBLE) / 100 / num_sales AS avg_sale
+FROM ({_BRAND_CENTS}) ORDER BY c DESC, brand LIMIT 10
+"""
+
+TOP_BRAND_SQL = f"SELECT brand, revenue FROM ({TOP_BRANDS_SQL}) WHERE rank = 1"
+
+BRAND_RANKING_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY c DESC, brand) AS INTEGER) AS rank, brand, CAST(c AS DOUBLE) / 100 AS revenue
+FROM ({_BRAND_CENTS})
+"""
+
+BRAND_REVENUE_PARETO_SQL = f"""
+WITH b AS ({_BRAND_CENTS}), t AS (SELECT sum(c) AS total FROM b)
+SELECT CAST(row_number() OVER (ORDER BY c DESC, brand) AS INTEGER) AS rank, brand, CAST(c AS DOUBLE) / 100 AS revenue,
+       CASE WHEN total <> 0 THEN c / total * 100 END AS share_pct,
+       CASE WHEN total <> 0 THEN sum(c) OVER (ORDER BY c DESC, brand ROWS UNBOUNDED PRECEDING) / total * 100 END
+         AS cumulative_pct
+FROM b, t
+"""
+
+PRICE_BAND_REVENUE_SQL = f"""
+SELECT price_category, CAST(sum({_CENTS}) AS DOUBLE) / 100 AS revenue, count(*) AS num_sales
+FROM {_PURCHASES} GROUP BY 1
+"""
+
+BRAND_DAYPART_REVENUE_SQL = f"""
+SELECT brand, time_segment, CAST(sum({_CENTS}) AS DOUBLE) / 100 AS revenue, count(*) AS num_sales
+FROM {_PURCHASES} GROUP BY 1, 2
+"""
+
+BRAND_BAND_REVENUE_CUBE_SQL = f"""
+SELECT brand, price_category, CAST(sum({_CENTS}) AS DOUBLE) / 100 AS revenue, count(*) AS num_sales
+FROM {_PURCHASES} GROUP BY CUBE (brand, price_category)
+"""
+
+CATEGORY_BRAND_REVENUE_ROLLUP_SQL = f"""
+SELECT category_code, brand, CAST(sum({_CENTS}) AS DOUBLE) / 100 AS revenue, count(*) AS num_sales,
+       count(DISTINCT user_id) AS buyers
+FROM {_PURCHASES} GROUP BY ROLLUP (category_code, brand)
+"""
+
+DAILY_REVENUE_TREND_SQL = f"""
+WITH d AS (SELECT event_date, sum({_CENTS}) AS c, count(*) AS n FROM {_PURCHASES}
+           WHERE event_date IS NOT NULL GROUP BY 1),
+s AS (SELECT CAST(x.day AS DATE) AS event_date
+      FROM d, (SELECT min(event_date) AS lo, max(event_date) AS hi FROM d) b,
+           LATERAL generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS x(day)
+      GROUP BY 1),
+j AS (SELECT s.event_date, coalesce(d.c, 0) AS c, coalesce(d.n, 0) AS n FROM s LEFT JOIN d USING (event_date))
+SELECT a.event_date, CAST(a.c AS DOUBLE) / 100 AS revenue, a.n AS num_sales,
+       CAST(sum(b.c) AS DOUBLE) / 100 AS revenue_7d, CAST(sum(b.c) AS DOUBLE) / 100 / count(*) AS avg_7d
+FROM j a JOIN j b ON b.event_date BETWEEN a.event_date - 6 AND a.event_date
+GROUP BY a.event_date, a.c, a.n
+"""
+
+TOP_PRODUCTS_PER_BRAND_SQL = f"""
+SELECT brand, rank, product_id, CAST(c AS DOUBLE) / 100 AS revenue, num_sales
+FROM (SELECT brand, product_id, c, num_sales,
+             CAST(row_number() OVER (PARTITION BY brand ORDER BY c DESC, product_id) AS INTEGER) AS rank
+      FROM (SELECT brand, product_id, sum({_CENTS}) AS c, count(*) AS num_sales FROM {_PURCHASES} GROUP BY 1, 2))
+WHERE rank <= 3
+"""

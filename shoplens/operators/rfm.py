@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import columns as C
-from shoplens.operators.prepare import purchases
+from shoplens.operators.prepare import ENRICH_EVENTS_SQL, purchases
 
 SEGMENTS = ("VIP", "Loyal", "Active", "At-Risk")
 
@@ -123,3 +123,71 @@ def segment_brand_revenue(ev: DataFrame) -> DataFrame:
     return (joined.groupBy("segment", "brand")
             .agg(F.sum("_cents").alias("_cents"), F.sum("_n").alias("num_sales"), F.count(F.lit(1)).alias("buyers"))
             .select("segment", "brand", C.money("_cents").alias("revenue"), "num_sales", "buyers"))
+
+
+# Reference SQL (DuckDB dialect).
+
+_CENTS = "CAST(round(price * 100) AS BIGINT)"
+
+ANCHOR_DATE_SQL = f"SELECT max(event_date) AS anchor_date FROM ({ENRICH_EVENTS_SQL})"
+
+
+def _scores_sql(events: str, anchor: str) -> str:
+    return f"""
+SELECT user_id, CAST(date_diff('day', max(event_date), {anchor}) AS INTEGER) AS recency,
+       count(*) AS frequency, sum({_CENTS}) AS cents
+FROM ({events}) WHERE event_type = 'purchase' GROUP BY 1
+"""
+
+
+def _segments_sql(scores: str) -> str:
+    return f"""
+SELECT user_id, recency, frequency, CAST(cents AS DOUBLE) / 100 AS monetary,
+       CASE WHEN recency <= 7 AND frequency >= 3 AND cents >= 50000 THEN 'VIP'
+            WHEN recency <= 15 AND frequency >= 2 THEN 'Loyal'
+            WHEN recency <= 30 THEN 'Active'
+            ELSE 'At-Risk' END AS segment
+FROM ({scores})
+"""
+
+
+RFM_SCORES_SQL = f"""
+SELECT user_id, recency, frequency, CAST(cents AS DOUBLE) / 100 AS monetary
+FROM ({_scores_sql(ENRICH_EVENTS_SQL, f'(SELECT max(event_date) FROM ({ENRICH_EVENTS_SQL}))')})
+"""
+
+RFM_SEGMENTS_SQL = _segments_sql(_scores_sql(ENRICH_EVENTS_SQL, f"(SELECT max(event_date) FROM ({ENRICH_EVENTS_SQL}))"))
+
+
+def _segments_as_of_sql(day: str) -> str:
+    dated = f"SELECT * FROM ({ENRICH_EVENTS_SQL}) WHERE event_date IS NOT NULL AND event_date <= DATE '{day}'"
+    return _segments_sql(_scores_sql(dated, f"DATE '{day}'"))
+
+
+RFM_SEGMENTS_AS_OF_SQL = _segments_as_of_sql("2025-11-01")
+
+SEGMENT_PROFILE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_spend DESC, segment) AS INTEGER) AS rank, *
+FROM (SELECT segment, count(*) AS buyers, avg(monetary) AS avg_spend, avg(frequency) AS avg_purchases,
+             avg(recency) AS avg_recency
+      FROM ({RFM_SEGMENTS_SQL}) GROUP BY 1)
+"""
+
+SEGMENT_SHARES_SQL = f"""
+SELECT segment, buyers, buyers / sum(buyers) OVER () * 100 AS share_pct
+FROM (SELECT segment, count(*) AS buyers FROM ({RFM_SEGMENTS_SQL}) GROUP BY 1)
+"""
+
+SEGMENT_MIGRATION_SQL = f"""
+SELECT coalesce(a.segment, 'New') AS from_segment, b.segment AS to_segment, count(*) AS users
+FROM ({_segments_as_of_sql('2025-11-30')}) b LEFT JOIN ({_segments_as_of_sql('2025-10-31')}) a USING (user_id)
+GROUP BY 1, 2
+"""
+
+SEGMENT_BRAND_REVENUE_SQL = f"""
+SELECT s.segment, p.brand, CAST(sum({_CENTS}) AS DOUBLE) / 100 AS revenue, count(*) AS num_sales,
+       count(DISTINCT p.user_id) AS buyers
+FROM (SELECT * FROM ({ENRICH_EVENTS_SQL}) WHERE event_type = 'purchase') p
+JOIN ({RFM_SEGMENTS_SQL}) s USING (user_id)
+GROUP BY 1, 2
+"""

@@ -40,3 +40,22 @@ def executive_summary(ev: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect).
+
+EXECUTIVE_SUMMARY_SQL = f"""
+WITH f AS ({FN.FUNNEL_SQL}), t AS ({FN.EVENT_TOTALS_SQL})
+SELECT 'records' AS section, 'cleaned_events' AS metric, '' AS item,
+       CAST((SELECT count(*) FROM ({FN.CLEAN_EVENTS_SQL})) AS DOUBLE) AS value
+UNION ALL SELECT 'funnel', 'views', '', CAST(views AS DOUBLE) FROM f
+UNION ALL SELECT 'funnel', 'carts', '', CAST(carts AS DOUBLE) FROM f
+UNION ALL SELECT 'funnel', 'purchases', '', CAST(purchases AS DOUBLE) FROM f
+UNION ALL SELECT 'funnel', 'conversion_rate', '', conversion_rate FROM f
+UNION ALL SELECT 'funnel', 'cart_abandonment', '', cart_abandonment FROM f
+UNION ALL SELECT 'top_brand', 'revenue', brand, revenue FROM ({RV.TOP_BRAND_SQL})
+UNION ALL SELECT 'segments', 'buyers', segment, CAST(count(*) AS DOUBLE) FROM ({R.RFM_SEGMENTS_SQL}) GROUP BY segment
+UNION ALL SELECT 'totals', 'total_events', '', CAST(total_events AS DOUBLE) FROM t
+UNION ALL SELECT 'totals', 'purchase_events', '', CAST(purchase_events AS DOUBLE) FROM t
+UNION ALL SELECT 'totals', 'unique_products', '', CAST(unique_products AS DOUBLE) FROM t
+"""
