@@ -19,6 +19,7 @@ commit leaves nothing visible and the rerun rewrites the same load.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +56,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), "^\ufeff", "")
     staged = lines.withColumn("_text", text)
     skip = (F.col("_text") == F.lit("")) | (F.col("_text") == F.lit(CSV_HEADER))
-    raw_fields = F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1)
+    # Most lines hold no quote at all and take the plain split; only lines
+    # with quotes need the quote-aware pattern.
+    has_quote = F.instr(F.col("_text"), '"') > 0
+    raw_fields = F.when(has_quote, F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1)) \
+        .otherwise(F.split(F.col("_text"), ",", -1))
     fields = F.transform(raw_fields, _unquote)
     staged = staged.withColumn("_fields", fields)
-    f = {name: F.col("_fields")[i] for i, (name, _) in enumerate(CSV_FIELDS)}
+    f = {name: F.get(F.col("_fields"), F.lit(i)) for i, (name, _) in enumerate(CSV_FIELDS)}
 
     event_time = F.when(f["event_time"].rlike(_TIME_TEXT),
                         F.try_to_timestamp(f["event_time"], F.lit("yyyy-MM-dd HH:mm:ss z")))
@@ -133,10 +138,13 @@ def ingest(lines: DataFrame, out_dir: str) -> str | None:
     if not stats["n"]:
         return None
     load_id = f"{stats['last']:%Y%m%dT%H%M%S%f}-{stats['n']}"
-    parsed = parse_lines(lines_of_first_deliveries(lines, chosen))
+    # Parsed once and kept while both outputs are written (recomputed from the
+    # lines if an executor holding part of it is lost).
+    parsed = parse_lines(lines_of_first_deliveries(lines, chosen)).persist(StorageLevel.MEMORY_AND_DISK)
     typed_events(parsed).write.mode("overwrite").parquet(f"{out_dir}/events/load_id={load_id}")
     quarantined(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/load_id={load_id}")
     chosen.write.mode("overwrite").parquet(f"{out_dir}/loads/load_id={load_id}")
+    parsed.unpersist()
     return load_id
 
 
