@@ -132,3 +132,52 @@ def save_model(model: RandomForestClassificationModel, path: str) -> None:
 
 def load_model(path: str) -> RandomForestClassificationModel:
     return RandomForestClassificationModel.load(path)
+
+
+def parity_run(profiles: DataFrame, cols=FEATURE_COLUMNS, seed: int = SEED, parallelism: int = 4) -> DataFrame:
+    """The original pipeline's modelling run, for comparison with the stable-split job.
+
+    Random 80/20 split of users (``randomSplit`` with ``seed``), the 2 x 2
+    grid with 3 random cross-validation folds, the evaluator's default
+    1,000-bin AUC, refit of the best setting and class-1 metrics on the test
+    users.  The input is persisted first, so the random split is drawn once.
+    A random split depends on data layout; ``tune_forest`` is the stable
+    alternative.  Returns one row.
+    """
+    spark = profiles.sparkSession
+    data = assemble(profiles, cols).select("user_id", "features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = data.randomSplit([0.8, 0.2], seed=seed)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    require_two_classes(train)
+    est = forest()
+    grid = ParamGridBuilder().addGrid(est.numTrees, list(GRID_TREES)).addGrid(est.maxDepth, list(GRID_DEPTHS)).build()
+    evaluator = BinaryClassificationEvaluator(labelCol=LABEL, metricName="areaUnderROC")
+    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, numFolds=FOLDS, seed=seed,
+                        parallelism=parallelism)
+    fitted = cv.fit(train)
+    predictions = fitted.transform(test)
+    auc = evaluator.evaluate(predictions)
+    best = fitted.bestModel
+    importances = best.featureImportances.toArray()
+    top = max(range(len(cols)), key=lambda i: (importances[i], -i))
+    p, y = F.col("prediction") == 1.0, F.col(LABEL) == 1
+    counts = predictions.agg(F.count_if(p & y).alias("tp"), F.count_if(p & ~y).alias("fp"),
+                             F.count_if(~p & y).alias("fn"), F.count_if(~p & ~y).alias("tn"))
+
+    def ratio(n, d):
+        return F.coalesce(F.try_divide(n, d), F.lit(0.0))
+
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    card = counts.select(
+        F.lit(train.count()).cast("long").alias("train_users"), (tp + fp + fn + tn).alias("test_users"),
+        F.lit(len(grid) * FOLDS + 1).alias("models_fitted"), F.lit(float(auc)).alias("auc"),
+        ratio(tp + tn, tp + fp + fn + tn).alias("accuracy"), ratio(tp, tp + fp).alias("precision"),
+        ratio(tp, tp + fn).alias("recall"), F.lit(int(best.getNumTrees)).alias("best_num_trees"),
+        F.lit(int(best.getOrDefault("maxDepth"))).alias("best_max_depth"), F.lit(cols[top]).alias("top_feature"))
+    card = card.withColumn("f1", ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+    card = card.select("train_users", "test_users", "models_fitted", "auc", "accuracy", "precision", "recall", "f1",
+                       "best_num_trees", "best_max_depth", "top_feature")
+    result = spark.createDataFrame(card.collect(), card.schema)  # a single row
+    train.unpersist()
+    data.unpersist()
+    return result

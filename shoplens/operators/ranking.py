@@ -6,6 +6,13 @@ shuffle (so each task holds one contiguous slice of the order), count or sum
 each slice, turn the per-slice figures into offsets (a table with one row per
 slice and group, broadcast because the slice count bounds it), and add the
 offset to each row's position or running sum within its slice.
+
+The sorted slices are checkpointed (eagerly, into the shared checkpoint
+folder) before they are used twice: the range boundaries come from a
+sample, and two separately planned range shuffles could draw different
+boundaries, which would mismatch slices and offsets.  The checkpoint also
+survives the loss of an executor.  Inputs are aggregates (one row per brand,
+score level, run), not raw events.
 """
 
 from __future__ import annotations
@@ -13,15 +20,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import shared_dir
+
 _PART = "_slice"
 _POS = "_slice_pos"
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
 def _sorted_slices(df: DataFrame, order: list[Column]) -> DataFrame:
-    return (df.orderBy(*order)
-            .withColumn(_PART, F.spark_partition_id())
-            .withColumn(_POS, F.monotonically_increasing_id()))
+    slices = (df.orderBy(*order)
+              .withColumn(_PART, F.spark_partition_id())
+              .withColumn(_POS, F.monotonically_increasing_id()))
+    shared_dir(df.sparkSession)  # makes sure a checkpoint folder is configured
+    return slices.checkpoint(eager=True)
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

@@ -129,3 +129,9 @@ def propensity_no_leak(spark: SparkSession, folder: str) -> DataFrame:
     """A forest whose inputs exclude purchase rows, so the label cannot leak."""
     profiles = FT.no_leak_features(prepared_events(shop_events_in(spark, folder)))
     return PR.fit_and_score(profiles)
+
+
+def reference_parity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The original run's random split, random-fold tuning and test metrics, as one row."""
+    profiles = FT.user_features(prepared_events(shop_events_in(spark, folder)))
+    return PR.parity_run(profiles)

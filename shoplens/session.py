@@ -32,21 +32,24 @@ def build_session(app_name: str = "shoplens", master: str | None = None, conf: d
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for tables, checkpoints and models written by jobs.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a fresh folder of its own (and that folder
-    becomes its checkpoint dir); a cluster session without it is an error,
-    because a machine-local folder is not visible to every executor.
+    It is the cluster's ``spark.checkpoint.dir``, which also becomes the
+    context's checkpoint folder for ``DataFrame.checkpoint``.  Only a
+    local-mode session without that setting gets a fresh folder of its own;
+    a cluster session without it is an error, because a machine-local folder
+    is not visible to every executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
-    path = tempfile.mkdtemp(prefix="shoplens-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc.getCheckpointDir():
+        configured = sc.getCheckpointDir()
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+        configured = tempfile.mkdtemp(prefix="shoplens-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

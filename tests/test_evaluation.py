@@ -86,7 +86,8 @@ def test_auc_roc_curve_and_binned_auc_against_brute_force(spark):
 
 def test_global_row_number_matches_sorting(spark):
     rng = random.Random(3)
-    data = [(rng.randint(0, 20), f"k{i:04d}") for i in range(500)]
+    # More rows than the range shuffle samples, so slice boundaries come from a sample.
+    data = [(rng.randint(0, 2000), f"k{i:05d}") for i in range(30000)]
     df = spark.createDataFrame(data, "v int, k string").repartition(6)
     ranked = global_row_number(df, [F.desc("v"), F.asc("k")]).collect()
     expected = sorted(data, key=lambda r: (-r[0], r[1]))
