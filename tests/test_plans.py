@@ -39,4 +39,5 @@ def test_global_orders_do_not_use_one_partition(spark, sf0001, name):
     df = getattr(Q, name)(spark, sf0001)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
+    # Rows are ranked within range-sorted, checkpointed slices plus per-slice offsets.
+    assert "_slice" in plan and "Scan ExistingRDD" in plan
