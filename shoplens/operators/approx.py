@@ -1,9 +1,10 @@
 """Sketch-based and sampled estimates for quick looks at very large logs.
 
-Each estimate is a single pass whose per-task state has a fixed size
-(HyperLogLog++ registers, a quantile summary, a frequent-items sketch) or a
+Each estimate is a single pass whose per-task state has a bounded size
+(HyperLogLog sketches, a quantile summary, a frequent-items sketch) or a
 Bernoulli sample, so cost stays flat however many rows one day, brand or
-product holds.
+product holds.  Distinct counts use DataSketches HLL sketches: they stay
+small while a group has few distinct values and merge across tasks.
 """
 
 from __future__ import annotations
@@ -14,22 +15,27 @@ from pyspark.sql import functions as F
 from shoplens.functions import columns as C
 from shoplens.operators.prepare import purchases
 
-# Relative standard deviation of the distinct-count sketches (~1%).
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: 2^14 buckets, a relative standard error near 0.8%.
+HLL_LG_K = 14
 
 
-def approx_distinct_products(ev: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col, lg_k: int = HLL_LG_K):
+    """Estimated number of distinct non-null values of ``col`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_distinct_products(ev: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Exact events and estimated distinct products per UTC day."""
     return (ev.where(F.col("event_date").isNotNull()).groupBy("event_date")
-            .agg(F.count(F.lit(1)).alias("events"), F.approx_count_distinct("product_id", rsd).alias("products_est")))
+            .agg(F.count(F.lit(1)).alias("events"), approx_distinct("product_id", lg_k).alias("products_est")))
 
 
-def approx_daily_users(ev: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_users(ev: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated daily active users and daily buyers."""
     buyer = F.when(F.col("event_type") == F.lit("purchase"), F.col("user_id"))
     return (ev.where(F.col("event_date").isNotNull()).groupBy("event_date")
-            .agg(F.approx_count_distinct("user_id", rsd).alias("users_est"),
-                 F.approx_count_distinct(buyer, rsd).alias("buyers_est")))
+            .agg(approx_distinct("user_id", lg_k).alias("users_est"),
+                 approx_distinct(buyer, lg_k).alias("buyers_est")))
 
 
 def approx_brand_price_quantiles(ev: DataFrame, accuracy: int = 10000) -> DataFrame:
