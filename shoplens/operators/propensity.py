@@ -8,6 +8,7 @@ persisted while a model is fitted or tuned.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -15,7 +16,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,28 +103,35 @@ class TunedForest:
 
 
 def tune_forest(profiles: DataFrame, trees=GRID_TREES, depths=GRID_DEPTHS, folds: int = FOLDS,
-                parallelism: int = 4, cols=FEATURE_COLUMNS) -> TunedForest:
+                parallelism: int = 12, cols=FEATURE_COLUMNS) -> TunedForest:
     """Grid search with cross-validation on the training users, then refit the best.
 
     Folds come from the stable user hash, so they do not move with data
-    layout.  The AUC is exact (no score binning).  Ties in mean AUC go to
-    fewer trees, then smaller depth, which is the grid order.
+    layout.  All (setting, fold) fits are submitted together from a small
+    thread pool, so Spark schedules their tasks side by side; each fold's
+    AUC is exact (no score binning).  Ties in mean AUC go to fewer trees,
+    then smaller depth.
     """
     train, test = split_profiles(profiles, cols)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     train_rows = train.count()
     require_two_classes(train)
-    est = forest()
-    grid = ParamGridBuilder().addGrid(est.numTrees, list(trees)).addGrid(est.maxDepth, list(depths)).build()
     evaluator = BinaryClassificationEvaluator(labelCol=LABEL, metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
-                        foldCol="fold", parallelism=parallelism, seed=SEED)
-    fitted: CrossValidatorModel = cv.fit(train)
-    metrics = list(fitted.avgMetrics)
-    table = [(int(pm[est.numTrees]), int(pm[est.maxDepth]), metrics[i]) for i, pm in enumerate(grid)]
+    settings = [(t, d) for t in trees for d in depths]
+
+    def fold_auc(job):
+        (num_trees, max_depth), fold = job
+        model = forest(num_trees, max_depth).fit(train.where(F.col("fold") != fold))
+        return evaluator.evaluate(model.transform(train.where(F.col("fold") == fold)))
+
+    jobs = [(setting, fold) for setting in settings for fold in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+        aucs = list(pool.map(fold_auc, jobs))
+    table = [(t, d, sum(aucs[i * folds:(i + 1) * folds]) / folds) for i, (t, d) in enumerate(settings)]
     best = max(range(len(table)), key=lambda i: (table[i][2], -table[i][0], -table[i][1]))
+    model = forest(table[best][0], table[best][1]).fit(train)
     train.unpersist()
-    return TunedForest(model=fitted.bestModel, grid=table, best_index=best, train_rows=train_rows, test=test)
+    return TunedForest(model=model, grid=table, best_index=best, train_rows=train_rows, test=test)
 
 
 def save_model(model: RandomForestClassificationModel, path: str) -> None:
