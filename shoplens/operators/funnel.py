@@ -213,6 +213,26 @@ def user_stage_reach(ev: DataFrame) -> DataFrame:
     return out.select("stage", "events", "users", guarded_pct("users", "_viewers").alias("pct_of_viewers"))
 
 
+def session_funnel(ev: DataFrame) -> DataFrame:
+    """Sessions that reached each funnel stage, and their share of all sessions.
+
+    A session reaches a stage when it holds at least one event of exactly
+    that type, in any order.  Rows without a session id are left out.  One
+    aggregation per session first (partial aggregation collapses a long
+    session inside each task), then one global row unpivoted into stages.
+    """
+    per_session = (ev.where(F.col("user_session").isNotNull()).groupBy("user_session")
+                   .agg(*[type_count(s).alias(s) for s in FUNNEL_STAGES]))
+    totals = per_session.agg(F.count(F.lit(1)).alias("_sessions"),
+                             *[F.count_if(F.col(s) > 0).alias(f"{s}_sessions") for s in FUNNEL_STAGES])
+    rows = [F.struct(F.lit(i + 1).alias("stage_order"), F.lit(s).alias("stage"),
+                     F.col(f"{s}_sessions").alias("sessions")) for i, s in enumerate(FUNNEL_STAGES)]
+    out = totals.select(F.inline(F.array(*rows)), "_sessions", F.col("view_sessions").alias("_viewing"))
+    return out.select("stage_order", "stage", "sessions",
+                      F.try_divide(F.col("sessions") * 100.0, F.col("_sessions")).alias("pct_of_sessions"),
+                      guarded_pct("sessions", "_viewing").alias("pct_of_viewing_sessions"))
+
+
 # Reference SQL (DuckDB dialect).
 
 
@@ -354,3 +374,19 @@ SELECT stage, events, users,
          AS pct_of_viewers
 FROM s
 """
+
+SESSION_FUNNEL_SQL = f"""
+WITH per AS (
+  SELECT user_session, count_if(event_type = 'view') AS v, count_if(event_type = 'cart') AS c,
+         count_if(event_type = 'purchase') AS p
+  FROM ({CLEAN_EVENTS_SQL}) WHERE user_session IS NOT NULL GROUP BY 1),
+t AS (SELECT count(*) AS n, CAST(count_if(v > 0) AS BIGINT) AS vs, CAST(count_if(c > 0) AS BIGINT) AS cs,
+             CAST(count_if(p > 0) AS BIGINT) AS ps FROM per),
+s AS (SELECT 1 AS stage_order, 'view' AS stage, vs AS sessions, n, vs FROM t
+      UNION ALL SELECT 2, 'cart', cs, n, vs FROM t
+      UNION ALL SELECT 3, 'purchase', ps, n, vs FROM t)
+SELECT stage_order, stage, sessions,
+       CASE WHEN n > 0 THEN sessions * 100.0 / n END AS pct_of_sessions,
+       CAST(sessions AS DOUBLE) / {_g('vs')} * 100 AS pct_of_viewing_sessions
+FROM s
+"""

@@ -22,8 +22,13 @@ def _long(df: DataFrame, section: str, metrics: list[str], item: str | None = No
     return df.select(F.inline(F.array(*rows)))
 
 
-def executive_summary(ev: DataFrame) -> DataFrame:
-    """Records, funnel, top brand, segment sizes and event totals in one long table."""
+def executive_summary(ev: DataFrame, model_card: DataFrame | None = None,
+                      importances: DataFrame | None = None, top_features: int = 5) -> DataFrame:
+    """Records, funnel, top brand, segment sizes and event totals in one long table.
+
+    Given the model job's card and feature importances, a 'model' section
+    adds the test metrics and a 'features' section the top inputs by rank.
+    """
     records = ev.agg(F.count(F.lit(1)).alias("cleaned_events"))
     fun = FN.funnel(ev)
     top = RV.top_brand(ev)
@@ -36,6 +41,12 @@ def executive_summary(ev: DataFrame) -> DataFrame:
         _long(segments, "segments", ["buyers"], item="segment"),
         _long(totals, "totals", ["total_events", "purchase_events", "unique_products"]),
     ]
+    if model_card is not None:
+        parts.append(_long(model_card, "model", ["auc", "accuracy", "precision", "recall", "f1", "models_fitted"]))
+    if importances is not None:
+        top = importances.where(F.col("rank") <= top_features)
+        parts.append(top.select(F.lit("features").alias("section"), F.lit("importance").alias("metric"),
+                                F.col("feature").alias("item"), F.col("importance").cast("double").alias("value")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

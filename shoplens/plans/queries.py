@@ -132,6 +132,10 @@ def user_stage_reach(spark, folder):
     return FN.user_stage_reach(cleaned(spark, folder))
 
 
+def session_funnel(spark, folder):
+    return FN.session_funnel(cleaned(spark, folder))
+
+
 # --- revenue ---------------------------------------------------------------
 
 def brand_sales(spark, folder):

@@ -39,6 +39,7 @@ CASES = {
     "price_band_funnel": (queries.price_band_funnel, FN.PRICE_BAND_FUNNEL_SQL),
     "product_conversion": (queries.product_conversion, FN.PRODUCT_CONVERSION_SQL),
     "user_stage_reach": (queries.user_stage_reach, FN.USER_STAGE_REACH_SQL),
+    "session_funnel": (queries.session_funnel, FN.SESSION_FUNNEL_SQL),
     "brand_sales": (queries.brand_sales, RV.BRAND_SALES_SQL),
     "top_brands": (queries.top_brands, RV.TOP_BRANDS_SQL),
     "top_brand": (queries.top_brand, RV.TOP_BRAND_SQL),
@@ -88,7 +89,8 @@ def test_matches_reference_sql_sf0001(spark, sf0001, name):
 ODD_CASES = ["clean_events", "row_audit", "null_default_audit", "exact_duplicate_audit", "funnel", "event_counts",
              "brand_sales", "brand_ranking", "brand_revenue_pareto", "rfm_segments", "segment_profile",
              "user_features", "top_products_per_brand", "daily_revenue_trend", "roc_auc", "roc_curve",
-             "classification_metrics", "model_run_comparison", "streaming_dedupe", "rfm_incremental_merge"]
+             "classification_metrics", "model_run_comparison", "streaming_dedupe", "rfm_incremental_merge",
+             "session_funnel", "segment_migration", "category_brand_revenue_rollup"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
