@@ -16,3 +16,6 @@ from shoplens.functions.columns import (
     utc_day_of_week,
     utc_hour,
 )
+
+__all__ = ["add_one_pct", "cents", "daypart", "guarded_pct", "is_weekend", "money", "price_band", "segment_rule",
+           "split_hash", "top_category", "type_count", "utc_date", "utc_day_of_week", "utc_hour"]

@@ -40,14 +40,16 @@ def model_card(records: int, tuned: PR.TunedForest, scored: DataFrame) -> DataFr
         *[F.coalesce(cls.select(m).scalar(), F.lit(0.0)).alias(m) for m in ("accuracy", "precision", "recall", "f1")])
 
 
-def run_model_job(events: DataFrame, out_dir: str) -> dict[str, str]:
+def run_model_job(events: DataFrame, out_dir: str, prepared: DataFrame | None = None) -> dict[str, str]:
     """Run the whole propensity job over a raw event log and write its outputs.
 
-    Returns the path of each written table.  Fails (and reports nothing) if
-    any step fails, including a training set with a single label class.
+    ``prepared`` may pass the cleaned, enriched events when the caller has
+    them already (persisted).  Returns the path of each written table.
+    Fails (and reports nothing) if any step fails, including a training set
+    with a single label class.
     """
     spark = events.sparkSession
-    ev = prepared_events(events).persist(StorageLevel.MEMORY_AND_DISK)
+    ev = (prepared if prepared is not None else prepared_events(events)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = ev.count()
         profiles = FT.user_features(ev).persist(StorageLevel.MEMORY_AND_DISK)
@@ -62,7 +64,8 @@ def run_model_job(events: DataFrame, out_dir: str) -> dict[str, str]:
         scored.unpersist()
         profiles.unpersist()
     finally:
-        ev.unpersist()
+        if prepared is None:
+            ev.unpersist()
     paths["model"] = f"{out_dir}/model"
     return paths
 

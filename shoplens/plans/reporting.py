@@ -64,7 +64,7 @@ def run_report_job(raw: DataFrame, out_dir: str) -> DataFrame:
         for name, df in tables.items():
             write_report(df, out_dir, name)
         segments.unpersist()
-        model_paths = run_model_job(raw, f"{out_dir}/_model")
+        model_paths = run_model_job(raw, f"{out_dir}/_model", prepared=ev)
         for name in ("cv_results", "propensity_scores", "feature_importance"):
             write_report(spark.read.parquet(model_paths[name]), out_dir, name)
         write_report(spark.read.parquet(model_paths["model_card"]), out_dir, "propensity_model_job")
