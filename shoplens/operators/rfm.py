@@ -125,6 +125,21 @@ def segment_brand_revenue(ev: DataFrame) -> DataFrame:
             .select("segment", "brand", C.money("_cents").alias("revenue"), "num_sales", "buyers"))
 
 
+def repeat_purchase_rate(ev: DataFrame) -> DataFrame:
+    """Share of buyers who bought on two or more distinct days, per week of their first purchase.
+
+    Weeks start on Monday.  Only dated purchases count.  The distinct-day
+    count per buyer is planned on (user, date) first, so a buyer with many
+    purchases is spread over several tasks.
+    """
+    per_buyer = (purchases(ev).where(F.col("event_date").isNotNull()).groupBy("user_id")
+                 .agg(F.min("event_date").alias("_first"), F.count_distinct("event_date").alias("_days")))
+    week = F.date_trunc("week", F.col("_first")).cast("date")
+    return (per_buyer.groupBy(week.alias("cohort_week"))
+            .agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("_days") >= 2).alias("repeat_buyers"))
+            .withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers") * 100))
+
+
 # Reference SQL (DuckDB dialect).
 
 _CENTS = "CAST(round(price * 100) AS BIGINT)"
@@ -191,3 +206,12 @@ FROM (SELECT * FROM ({ENRICH_EVENTS_SQL}) WHERE event_type = 'purchase') p
 JOIN ({RFM_SEGMENTS_SQL}) s USING (user_id)
 GROUP BY 1, 2
 """
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+SELECT cohort_week, buyers, repeat_buyers, CAST(repeat_buyers AS DOUBLE) / buyers * 100 AS repeat_rate
+FROM (SELECT CAST(date_trunc('week', first_day) AS DATE) AS cohort_week, count(*) AS buyers,
+             CAST(count_if(days >= 2) AS BIGINT) AS repeat_buyers
+      FROM (SELECT user_id, min(event_date) AS first_day, count(DISTINCT event_date) AS days
+            FROM ({ENRICH_EVENTS_SQL}) WHERE event_type = 'purchase' AND event_date IS NOT NULL GROUP BY 1)
+      GROUP BY 1)
+"""

@@ -216,6 +216,10 @@ def segment_brand_revenue(spark, folder):
     return R.segment_brand_revenue(enriched(spark, folder))
 
 
+def repeat_purchase_rate(spark, folder):
+    return R.repeat_purchase_rate(enriched(spark, folder))
+
+
 # --- features and split ------------------------------------------------------
 
 def user_features(spark, folder):

@@ -59,6 +59,7 @@ CASES = {
     "rfm_segments_as_of": (queries.rfm_segments_as_of, R.RFM_SEGMENTS_AS_OF_SQL),
     "segment_migration": (queries.segment_migration, R.SEGMENT_MIGRATION_SQL),
     "segment_brand_revenue": (queries.segment_brand_revenue, R.SEGMENT_BRAND_REVENUE_SQL),
+    "repeat_purchase_rate": (queries.repeat_purchase_rate, R.REPEAT_PURCHASE_RATE_SQL),
     "executive_summary": (queries.executive_summary, SM.EXECUTIVE_SUMMARY_SQL),
     "user_features": (queries.user_features, FT.USER_FEATURES_SQL),
     "user_day_features": (queries.user_day_features, FT.USER_DAY_FEATURES_SQL),
@@ -90,7 +91,7 @@ ODD_CASES = ["clean_events", "row_audit", "null_default_audit", "exact_duplicate
              "brand_sales", "brand_ranking", "brand_revenue_pareto", "rfm_segments", "segment_profile",
              "user_features", "top_products_per_brand", "daily_revenue_trend", "roc_auc", "roc_curve",
              "classification_metrics", "model_run_comparison", "streaming_dedupe", "rfm_incremental_merge",
-             "session_funnel", "segment_migration", "category_brand_revenue_rollup"]
+             "session_funnel", "segment_migration", "category_brand_revenue_rollup", "repeat_purchase_rate"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
