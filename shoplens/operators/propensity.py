@@ -143,7 +143,7 @@ def load_model(path: str) -> RandomForestClassificationModel:
 
 
 def parity_run(profiles: DataFrame, cols=FEATURE_COLUMNS, seed: int = SEED, parallelism: int = 4) -> DataFrame:
-    """The original pipeline's modelling run, for comparison with the stable-split job.
+    """Modelling with a random split, for comparison with the stable-split job.
 
     Random 80/20 split of users (``randomSplit`` with ``seed``), the 2 x 2
     grid with 3 random cross-validation folds, the evaluator's default

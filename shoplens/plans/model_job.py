@@ -135,6 +135,10 @@ def propensity_no_leak(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reference_parity_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The original run's random split, random-fold tuning and test metrics, as one row."""
+    """Random-split modelling run (random 80/20 users, random CV folds) and its test metrics, as one row.
+
+    Kept next to the stable-split job so both ways of drawing the split can
+    be compared on the same log.
+    """
     profiles = FT.user_features(prepared_events(shop_events_in(spark, folder)))
     return PR.parity_run(profiles)

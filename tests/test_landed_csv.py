@@ -14,7 +14,7 @@ from shoplens.sources.tables import event_files_in
 LANDED = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 
 
-def _reference(lines):
+def _plain_python(lines):
     """Plain-Python reading: first delivery per file, strip, skip, validate, type."""
     first = {}
     for name, _, _, landed in lines:
@@ -69,7 +69,7 @@ def test_matches_plain_python_on_landed_files(spark, sf0001):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = event_files_in(spark, sf0001)
     lines = [(r.file_name, r.line_no, r.line, r.landed_at) for r in df.collect()]
-    assert _spark_sets(spark, df) == _reference(lines)
+    assert _spark_sets(spark, df) == _plain_python(lines)
 
 
 def test_odd_lines(spark):
@@ -94,7 +94,7 @@ def test_odd_lines(spark):
     ]
     df = spark.createDataFrame(rows, EVENT_FILES)
     events, bad = _spark_sets(spark, df)
-    assert (events, bad) == _reference(rows)
+    assert (events, bad) == _plain_python(rows)
     assert events[("f1.csv", 5)][5] == 'acme, inc "x"'
     assert bad == {("f1.csv", 6): "field_count", ("f1.csv", 7): "field_count", ("f1.csv", 8): "event_time",
                    ("f1.csv", 9): "event_time", ("f1.csv", 10): "product_id", ("f1.csv", 11): "price",
