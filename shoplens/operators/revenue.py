@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import columns as C
-from shoplens.operators.prepare import ENRICH_EVENTS_SQL, purchases
-from shoplens.operators.ranking import global_row_number, running_sum
+from shoplens.operators.prepare import CLEAN_EVENTS_SQL, ENRICH_EVENTS_SQL, purchases
+from shoplens.operators.ranking import count_changes, global_row_number, running_sum
 
 
 def _sales():
@@ -152,6 +152,26 @@ def top_products_per_brand(ev: DataFrame, k: int = 3) -> DataFrame:
     return _with_revenue(ranked).select("brand", "rank", "product_id", "revenue", "num_sales")
 
 
+def product_price_changes(ev: DataFrame) -> DataFrame:
+    """Products whose observed price changed: first and last price and the number of changes.
+
+    Over dated cleaned events of any type, ordered by event time (ties by
+    receipt time, then price).  A change is a price different from the
+    previous event's price for the same product.  First and last prices are
+    order-aware aggregates (partial aggregation, no sort); the change count
+    uses ``count_changes``, which never gathers one product's events into a
+    single task.
+    """
+    dated = ev.where(F.col("event_time").isNotNull()).select("product_id", "event_time", "received_at", "price")
+    at = F.struct("event_time", "received_at", "price")
+    ends = dated.groupBy("product_id").agg(F.count(F.lit(1)).alias("events"),
+                                           F.min_by("price", at).alias("first_price"),
+                                           F.max_by("price", at).alias("last_price"))
+    changes = count_changes(dated, "product_id", [F.col("event_time"), F.col("received_at"), F.col("price")], "price")
+    return (ends.join(changes, "product_id").where(F.col("changes") > 0)
+            .select("product_id", "events", "first_price", "last_price", "changes"))
+
+
 # Reference SQL (DuckDB dialect).  Money is summed in whole cents.
 
 _PURCHASES = f"(SELECT * FROM ({ENRICH_EVENTS_SQL}) WHERE event_type = 'purchase')"
@@ -229,3 +249,17 @@ FROM (SELECT brand, product_id, c, num_sales,
       FROM (SELECT brand, product_id, sum({_CENTS}) AS c, count(*) AS num_sales FROM {_PURCHASES} GROUP BY 1, 2))
 WHERE rank <= 3
 """
+
+PRODUCT_PRICE_CHANGES_SQL = f"""
+WITH d AS (
+  SELECT product_id, price,
+         lag(price) OVER (PARTITION BY product_id ORDER BY event_time, received_at, price) AS prev,
+         first_value(price) OVER (PARTITION BY product_id ORDER BY event_time, received_at, price
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_price,
+         last_value(price) OVER (PARTITION BY product_id ORDER BY event_time, received_at, price
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_price
+  FROM ({CLEAN_EVENTS_SQL}) WHERE event_time IS NOT NULL)
+SELECT product_id, count(*) AS events, any_value(first_price) AS first_price, any_value(last_price) AS last_price,
+       CAST(count_if(prev IS NOT NULL AND prev <> price) AS BIGINT) AS changes
+FROM d GROUP BY 1 HAVING count_if(prev IS NOT NULL AND prev <> price) > 0
+"""

@@ -182,6 +182,10 @@ def top_products_per_brand(spark, folder):
     return RV.top_products_per_brand(enriched(spark, folder))
 
 
+def product_price_changes(spark, folder):
+    return RV.product_price_changes(cleaned(spark, folder))
+
+
 # --- RFM -------------------------------------------------------------------
 
 def anchor_date(spark, folder):

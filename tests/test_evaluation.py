@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import evaluation as E
-from shoplens.operators.ranking import global_row_number, running_sum
+from shoplens.operators.ranking import count_changes, global_row_number, running_sum
 from shoplens.schema import HOLDOUT_SCORES
 
 # purchased, score, prediction (made-up scores)
@@ -104,3 +104,20 @@ def test_running_sum_restarts_per_group(spark):
         for _, o, v in sorted(r for r in data if r[0] == g):
             total += v
             assert out[(g, o)] == total
+
+
+def test_count_changes_with_a_hot_key(spark):
+    rng = random.Random(9)
+    # One key holds most rows, so it spans several range slices.
+    data = [("hot" if rng.random() < 0.7 else f"k{rng.randint(0, 30)}", i, rng.choice([1.0, 1.0, 2.0, None]))
+            for i in range(20000)]
+    df = spark.createDataFrame(data, "k string, t int, v double").repartition(8)
+    got = {r.k: r.changes for r in count_changes(df, "k", [F.col("t")], "v").collect()}
+    expected = {}
+    last = {}
+    for k, _, v in sorted(data, key=lambda r: (r[0], r[1])):
+        expected.setdefault(k, 0)
+        if k in last and last[k] != v:
+            expected[k] += 1
+        last[k] = v
+    assert got == expected

@@ -51,6 +51,7 @@ CASES = {
     "brand_revenue_pareto": (queries.brand_revenue_pareto, RV.BRAND_REVENUE_PARETO_SQL),
     "brand_daypart_revenue": (queries.brand_daypart_revenue, RV.BRAND_DAYPART_REVENUE_SQL),
     "top_products_per_brand": (queries.top_products_per_brand, RV.TOP_PRODUCTS_PER_BRAND_SQL),
+    "product_price_changes": (queries.product_price_changes, RV.PRODUCT_PRICE_CHANGES_SQL),
     "anchor_date": (queries.anchor_date, R.ANCHOR_DATE_SQL),
     "rfm_scores": (queries.rfm_scores, R.RFM_SCORES_SQL),
     "rfm_segments": (queries.rfm_segments, R.RFM_SEGMENTS_SQL),
@@ -91,7 +92,8 @@ ODD_CASES = ["clean_events", "row_audit", "null_default_audit", "exact_duplicate
              "brand_sales", "brand_ranking", "brand_revenue_pareto", "rfm_segments", "segment_profile",
              "user_features", "top_products_per_brand", "daily_revenue_trend", "roc_auc", "roc_curve",
              "classification_metrics", "model_run_comparison", "streaming_dedupe", "rfm_incremental_merge",
-             "session_funnel", "segment_migration", "category_brand_revenue_rollup", "repeat_purchase_rate"]
+             "session_funnel", "segment_migration", "category_brand_revenue_rollup", "repeat_purchase_rate",
+             "product_price_changes"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
