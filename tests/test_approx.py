@@ -18,7 +18,9 @@ from shoplens.sources.tables import shop_events_in
 @pytest.fixture(scope="module")
 def ev(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    return P.prepared_events(shop_events_in(spark, folder)).cache()
+    cached = P.prepared_events(shop_events_in(spark, folder)).cache()
+    yield cached
+    cached.unpersist()
 
 
 def _within(est, exact, pct, small):

@@ -17,7 +17,9 @@ from shoplens.operators import rfm as R
 
 @pytest.fixture(scope="module")
 def ev(spark):
-    return P.prepared_events(edge_events(spark)).cache()
+    cached = P.prepared_events(edge_events(spark)).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_cleaning_drops_incomplete_rows(spark, ev):

@@ -16,7 +16,9 @@ from shoplens.sources.tables import shop_events_in
 @pytest.fixture(scope="module", params=["sf0001", "odd"])
 def ev(request, spark, sf0001):
     folder = sf0001 if request.param == "sf0001" else request.getfixturevalue("odd_dir")
-    return P.prepared_events(shop_events_in(spark, folder)).cache()
+    cached = P.prepared_events(shop_events_in(spark, folder)).cache()
+    yield cached
+    cached.unpersist()  # later plan checks must see the Parquet scan, not this cache
 
 
 def _sum(df, col):
