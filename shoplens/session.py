@@ -52,6 +52,12 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+# Version of the on-disk layout of job outputs and streaming checkpoints.  A
+# new layout gets new folders, so a query never resumes a checkpoint written
+# by a differently shaped query.
+LAYOUT_VERSION = 2
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input folder, under the shared dir.
 
@@ -66,4 +72,4 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
             st = os.stat(os.path.join(local, name))
             key += f"|{name}:{st.st_size}:{st.st_mtime_ns}"
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/shoplens/{job}/{tag}"
+    return f"{shared_dir(spark)}/shoplens/v{LAYOUT_VERSION}/{job}/{tag}"

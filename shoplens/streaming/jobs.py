@@ -12,10 +12,10 @@ the same final table: no row lost, none written twice.
   in complete mode; each micro-batch rewrites the small result table, so a
   replayed batch writes the same content again.
 * ``hourly_funnel``: one-hour event-time windows with a two-hour watermark
-  in update mode; each micro-batch's updated windows are stored under its
-  batch id (idempotent on replay) and the latest update of a window is its
-  count.  Rows older than the watermark are dropped by Spark, so every row
-  within two hours of the newest event seen is counted.
+  in append mode, so each window is written once when it closes; windows
+  still open at the end are read from the checkpointed state.  Rows older
+  than the watermark are dropped by Spark, so every row within two hours of
+  the newest event seen is counted.
 * ``dedupe_events``: exact re-deliveries removed with state bounded by a
   watermark on ``received_at`` (a re-delivery carries its original's
   ``received_at``), appended through the file sink.
@@ -23,6 +23,7 @@ the same final table: no row lost, none written twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,26 +82,45 @@ def running_brand_revenue(spark: SparkSession, source: str, out_dir: str,
 
 def hourly_funnel(spark: SparkSession, source: str, out_dir: str, lateness: str = "2 hours",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Views, carts and purchases per one-hour event-time window, with a watermark."""
+    """Views, carts and purchases per one-hour event-time window, closing windows after ``lateness``.
+
+    Append mode emits each window once, when the watermark passes its end,
+    through the file sink (exactly once across restarts).  Windows still
+    open when the available input is exhausted are read from the query's
+    checkpointed state with the state data source, so the returned table
+    holds every window with counted rows: closed ones from the sink, open
+    ones from state, never both.
+    """
     stream = cleaned_stream(spark, source, max_files_per_trigger).where(F.col("event_time").isNotNull())
     windows = (stream.withWatermark("event_time", lateness)
                .groupBy(F.window("event_time", "1 hour").alias("w"))
                .agg(C.type_count("view").alias("views"), C.type_count("cart").alias("carts"),
                     C.type_count("purchase").alias("purchases"))
                .select(F.col("w.start").alias("window_start"), "views", "carts", "purchases"))
-    path = f"{out_dir}/hourly_updates"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    _run(windows.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/_checkpoint/hourly")
-    return latest_window_counts(spark.read.parquet(path))
-
-
-def latest_window_counts(updates: DataFrame) -> DataFrame:
-    """The last update of each window across micro-batches."""
-    latest = F.max_by(F.struct("views", "carts", "purchases"), F.col("batch_id")).alias("c")
-    return updates.groupBy("window_start").agg(latest).select("window_start", "c.views", "c.carts", "c.purchases")
+    checkpoint = f"{out_dir}/_checkpoint/hourly"
+    _run(windows.writeStream.format("parquet").outputMode("append"), checkpoint, f"{out_dir}/hourly_closed")
+    closed = spark.read.schema(HOURLY_SCHEMA).parquet(f"{out_dir}/hourly_closed")
+    return closed.unionByName(open_windows(spark, checkpoint))
+
+
+HOURLY_SCHEMA = "window_start timestamp, views bigint, carts bigint, purchases bigint"
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows held in the aggregation state of ``checkpoint`` (not yet closed by the watermark).
+
+    The state value of each window is its three counts, in the order the
+    aggregation declares them.
+    """
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+        state.schema
+    except AnalysisException:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    # The state value's fields are unnamed counts; a struct cast names them by position.
+    counts = F.col("value").cast("struct<views:bigint,carts:bigint,purchases:bigint>")
+    return state.select(F.col("key.window.start").alias("window_start"), counts.alias("c")) \
+        .select("window_start", "c.views", "c.carts", "c.purchases")
 
 
 def dedupe_events(spark: SparkSession, source: str, out_dir: str, lateness: str = "1 hour",

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
+from collections import Counter
 
 import pytest
 
@@ -68,8 +70,28 @@ def test_dedupe_and_hourly_funnel(spark, split_log, scratch_dir):
     hourly = J.hourly_funnel(spark, src, out)
     clean = P.clean_events(read_shop_events(spark, src))
     assert deduped.count() == clean.distinct().count() == deduped.distinct().count()
-    totals = hourly.agg({"views": "sum", "carts": "sum", "purchases": "sum"}).first()
-    full = FN.funnel(clean.where("event_time is not null")).first()
-    assert totals["sum(views)"] <= full.views and totals["sum(carts)"] <= full.carts
-    assert totals["sum(purchases)"] <= full.purchases
-    assert hourly.count() == hourly.select("window_start").distinct().count()
+    # Bounds per window: at least the on-time rows (event time no more than two hours behind the newest
+    # event received before them), at most all rows.
+    rows = sorted(((r.received_at, r.event_time, r.event_type) for r in
+                   clean.where("event_time is not null").select("received_at", "event_time", "event_type").collect()))
+    low, high, newest, i = Counter(), Counter(), None, 0
+    while i < len(rows):
+        j = i
+        while j < len(rows) and rows[j][0] == rows[i][0]:
+            j += 1
+        for _, t, kind in rows[i:j]:
+            key = (t.replace(minute=0, second=0, microsecond=0), kind)
+            high[key] += 1
+            if newest is None or t >= newest - dt.timedelta(hours=2):
+                low[key] += 1
+        batch_max = max(t for _, t, _ in rows[i:j])
+        newest = batch_max if newest is None else max(newest, batch_max)
+        i = j
+    got = {r.window_start: r for r in hourly.collect()}
+    assert len(got) == hourly.count()
+    for (start, kind), n in high.items():
+        col = {"view": "views", "cart": "carts", "purchase": "purchases"}.get(kind)
+        if col is None:
+            continue
+        value = getattr(got[start], col) if start in got else 0
+        assert low[(start, kind)] <= value <= n, (start, kind, sorted(got)[:3], sorted(got)[-3:], len(got))
