@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,17 +25,23 @@ def write_reports(reports: dict[str, DataFrame], folder: str, fmt: str = "parque
     """Write each report to its own subfolder and check what reads back.
 
     Returns one row per report: its name, and the row and column counts of
-    the table as read back.  Fails if a read-back schema differs from what
-    was written (names and types).
+    the table as read back.  Fails if what reads back differs from what was
+    written: column names and types, or any row (compared as multisets).
+    Reports are small aggregates, so the comparison is cheap.
     """
     spark = next(iter(reports.values())).sparkSession
     rows = []
-    for name, df in reports.items():
+    for name, report in reports.items():
+        # Kept while it is written and compared, so the source is read once.
+        df = report.persist(StorageLevel.MEMORY_AND_DISK)
         write_report(df, folder, name, fmt)
         back = read_report(spark, folder, name, fmt)
         written = [(f.name, f.dataType) for f in df.schema.fields]
         read = [(f.name, f.dataType) for f in back.schema.fields]
         if written != read:
             raise ValueError(f"report {name} reads back as {read}, written as {written}")
+        if back.exceptAll(df).take(1) or df.exceptAll(back).take(1):
+            raise ValueError(f"report {name} reads back with different rows")
         rows.append((name, back.count(), len(back.columns)))
+        df.unpersist()
     return spark.createDataFrame(rows, EXPORT_SCHEMA)
