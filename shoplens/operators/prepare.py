@@ -129,15 +129,11 @@ def exact_duplicate_audit(raw: DataFrame) -> DataFrame:
             .withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows")))
 
 
-HOUR_MICROS = C.MICROS_PER_HOUR
-DAY_MICROS = C.MICROS_PER_DAY
-
-
 def late_arrival_audit(raw: DataFrame) -> DataFrame:
     """Rows per UTC event date and delay band between event time and receipt."""
     delay = F.unix_micros("received_at") - F.unix_micros("event_time")
-    band = (F.when(delay < HOUR_MICROS, F.lit("on_time"))
-            .when(delay < DAY_MICROS, F.lit("late_hours"))
+    band = (F.when(delay < C.MICROS_PER_HOUR, F.lit("on_time"))
+            .when(delay < C.MICROS_PER_DAY, F.lit("late_hours"))
             .otherwise(F.lit("late_days")))
     return (raw.where(F.col("event_time").isNotNull())
             .groupBy(C.utc_date("event_time").alias("event_date"), band.alias("delay_band"))

@@ -41,3 +41,15 @@ def test_global_orders_do_not_use_one_partition(spark, sf0001, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     # Rows are ranked within range-sorted, checkpointed slices plus per-slice offsets.
     assert "_slice" in plan and "Scan ExistingRDD" in plan
+
+
+def test_distinct_products_per_user_shuffle_on_user_and_product_first(spark, sf0001):
+    # A hyperactive account is spread by (user, product) before the per-user merge.
+    plan = _plan(Q.user_features(spark, sf0001))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("user_id" in e and "product_id" in e for e in exchanges)
+
+
+def test_hourly_grid_broadcasts_only_the_bounded_aggregate(spark, sf0001):
+    plan = _plan(Q.hourly_conversion_grid(spark, sf0001))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
