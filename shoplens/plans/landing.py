@@ -23,3 +23,8 @@ def csv_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load new landed files (each once) and return the invalid lines with their first failing check."""
     return L.committed(spark, _load(spark, folder), "quarantine")
+
+
+CSV_EVENT_INGEST_SQL = L.CSV_EVENT_INGEST_SQL
+
+CSV_QUARANTINE_SQL = L.CSV_QUARANTINE_SQL

@@ -158,3 +158,49 @@ def committed(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
         return (typed_events(empty) if table == "events" else quarantined(empty)).select(*columns)
     loads = manifest.select("load_id").distinct()
     return data.join(loads, "load_id", "left_semi").select(*columns)
+
+
+# Reference SQL (DuckDB dialect) for the typed events and the quarantine.
+
+_PARSED_SQL = f"""
+WITH chosen AS (SELECT file_name, min(landed_at) AS landed_at FROM event_files GROUP BY 1),
+lines AS (
+  SELECT e.file_name, e.line_no, e.line,
+         regexp_replace(regexp_replace(e.line, '\\r$', ''), '^\\x{{FEFF}}', '') AS t
+  FROM event_files e JOIN chosen c ON e.file_name = c.file_name AND e.landed_at = c.landed_at),
+split AS (
+  SELECT *, CASE WHEN strpos(t, '"') > 0
+                 THEN regexp_extract_all(t, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)
+                 ELSE string_split(t, ',') END AS raw
+  FROM lines WHERE t <> '' AND t <> '{CSV_HEADER}'),
+fields AS (
+  SELECT *, list_transform(raw, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                          THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END) AS f
+  FROM split),
+checked AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} UTC')
+              THEN try_strptime(f[1], '%Y-%m-%d %H:%M:%S UTC') END AS ts,
+         CASE WHEN regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS pid,
+         CASE WHEN regexp_full_match(f[4], '-?[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS cid
+  FROM fields)
+SELECT *,
+       CASE WHEN len(f) <> 9 THEN 'field_count'
+            WHEN ts IS NULL THEN 'event_time'
+            WHEN pid IS NULL THEN 'product_id'
+            WHEN cid IS NULL THEN 'category_id'
+            WHEN NOT (f[8] = '' OR (regexp_full_match(f[8], '-?[0-9]+') AND TRY_CAST(f[8] AS BIGINT) IS NOT NULL))
+              THEN 'user_id'
+            WHEN NOT (f[7] = '' OR regexp_full_match(f[7], '-?[0-9]+([.][0-9]+)?')) THEN 'price'
+       END AS reason
+FROM checked
+"""
+
+CSV_EVENT_INGEST_SQL = f"""
+SELECT timezone('UTC', ts) AS event_time, nullif(f[2], '') AS event_type, pid AS product_id, cid AS category_id,
+       nullif(f[5], '') AS category_code, nullif(f[6], '') AS brand, TRY_CAST(nullif(f[7], '') AS DOUBLE) AS price,
+       TRY_CAST(nullif(f[8], '') AS BIGINT) AS user_id, nullif(f[9], '') AS user_session, file_name, line_no
+FROM ({_PARSED_SQL}) WHERE reason IS NULL
+"""
+
+CSV_QUARANTINE_SQL = f"SELECT file_name, line_no, line, reason FROM ({_PARSED_SQL}) WHERE reason IS NOT NULL"

@@ -12,7 +12,7 @@ from shoplens.operators import prepare as P
 from shoplens.operators import revenue as RV
 from shoplens.operators import rfm as R
 from shoplens.operators import summary as SM
-from shoplens.plans import incremental, queries, reporting, streams
+from shoplens.plans import incremental, landing, queries, reporting, streams
 
 CASES = {
     "row_audit": (queries.row_audit, P.ROW_AUDIT_SQL),
@@ -73,6 +73,8 @@ CASES = {
     "model_run_comparison": (queries.model_run_comparison, E.MODEL_RUN_COMPARISON_SQL),
     "score_calibration": (queries.score_calibration, E.SCORE_CALIBRATION_SQL),
     "rfm_incremental_merge": (incremental.rfm_incremental_merge, incremental.RFM_INCREMENTAL_MERGE_SQL),
+    "csv_event_ingest": (landing.csv_event_ingest, landing.CSV_EVENT_INGEST_SQL),
+    "csv_quarantine": (landing.csv_quarantine, landing.CSV_QUARANTINE_SQL),
     "daily_partitioned_events": (reporting.daily_partitioned_events, reporting.DAILY_PARTITIONED_EVENTS_SQL),
     "report_export": (reporting.report_export, reporting.REPORT_EXPORT_SQL),
     "event_stream_ingest": (streams.event_stream_ingest, streams.EVENT_STREAM_INGEST_SQL),
@@ -93,7 +95,7 @@ ODD_CASES = ["clean_events", "row_audit", "null_default_audit", "exact_duplicate
              "user_features", "top_products_per_brand", "daily_revenue_trend", "roc_auc", "roc_curve",
              "classification_metrics", "model_run_comparison", "streaming_dedupe", "rfm_incremental_merge",
              "session_funnel", "segment_migration", "category_brand_revenue_rollup", "repeat_purchase_rate",
-             "product_price_changes"]
+             "product_price_changes", "csv_event_ingest", "csv_quarantine"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
