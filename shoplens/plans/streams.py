@@ -12,33 +12,43 @@ from shoplens.sources.tables import table_path
 from shoplens.streaming import jobs as J
 
 
+# Files per micro-batch: a backlog is worked off in bounded batches (the
+# available-now trigger still processes everything that is there).
+FILES_PER_BATCH = 100
+
+
 def _args(spark: SparkSession, folder: str, job: str):
     return spark, table_path(folder, "shop_events"), job_dir(spark, job, folder)
 
 
 def event_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log into a cleaned events table that survives restarts."""
-    return J.ingest_events(*_args(spark, folder, "event_stream_ingest"))
+    return J.ingest_events(*_args(spark, folder, "event_stream_ingest"),
+                 max_files_per_trigger=FILES_PER_BATCH)
 
 
 def streaming_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of cleaned events per event type."""
-    return J.running_event_counts(*_args(spark, folder, "streaming_event_counts"))
+    return J.running_event_counts(*_args(spark, folder, "streaming_event_counts"),
+                 max_files_per_trigger=FILES_PER_BATCH)
 
 
 def streaming_hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly funnel counts by event time, tolerating two hours of lateness."""
-    return J.hourly_funnel(*_args(spark, folder, "streaming_hourly_funnel"))
+    return J.hourly_funnel(*_args(spark, folder, "streaming_hourly_funnel"),
+                 max_files_per_trigger=FILES_PER_BATCH)
 
 
 def streaming_brand_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Running purchase revenue and sales per brand."""
-    return J.running_brand_revenue(*_args(spark, folder, "streaming_brand_revenue"))
+    return J.running_brand_revenue(*_args(spark, folder, "streaming_brand_revenue"),
+                 max_files_per_trigger=FILES_PER_BATCH)
 
 
 def streaming_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned stream with exact re-deliveries removed."""
-    return J.dedupe_events(*_args(spark, folder, "streaming_dedupe"))
+    return J.dedupe_events(*_args(spark, folder, "streaming_dedupe"),
+                 max_files_per_trigger=FILES_PER_BATCH)
 
 
 # Reference SQL (DuckDB dialect) for the final state of each stream.
