@@ -141,7 +141,8 @@ def hourly_conversion_grid(ev: DataFrame) -> DataFrame:
 def _weekday_hour_grid(spark: SparkSession) -> DataFrame:
     cell = F.col("id")
     return spark.range(0, 7 * 24, 1, 1).select(
-        (F.floor(cell / 24) + 1).cast("int").alias("day_of_week"), F.pmod(cell, F.lit(24)).cast("int").alias("event_hour"))
+        (F.floor(cell / 24) + 1).cast("int").alias("day_of_week"),
+        F.pmod(cell, F.lit(24)).cast("int").alias("event_hour"))
 
 
 def weekend_conversion(ev: DataFrame) -> DataFrame:

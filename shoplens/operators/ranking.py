@@ -95,4 +95,5 @@ def count_changes(df: DataFrame, key: str, order: list[Column], value: str) -> D
         .select((F.col(_PART) + 1).alias(_PART), key, "_last")
     edges = heads.join(tails, [_PART, key]).groupBy(key) \
         .agg(F.count_if(~F.col("_first").eqNullSafe(F.col("_last"))).alias("_edge"))
-    return inner.join(edges, key, "left").select(key, (F.col("_inner") + F.coalesce("_edge", F.lit(0))).alias("changes"))
+    changes = F.col("_inner") + F.coalesce("_edge", F.lit(0))
+    return inner.join(edges, key, "left").select(key, changes.alias("changes"))

@@ -154,7 +154,8 @@ def committed(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     data = _read_or_none(spark, f"{out_dir}/{table}")
     columns = EVENT_OUTPUT if table == "events" else QUARANTINE_OUTPUT
     if manifest is None or data is None:
-        empty = parse_lines(spark.createDataFrame([], "file_name string, line_no bigint, line string, landed_at timestamp"))
+        no_lines = spark.createDataFrame([], "file_name string, line_no bigint, line string, landed_at timestamp")
+        empty = parse_lines(no_lines)
         return (typed_events(empty) if table == "events" else quarantined(empty)).select(*columns)
     loads = manifest.select("load_id").distinct()
     return data.join(loads, "load_id", "left_semi").select(*columns)

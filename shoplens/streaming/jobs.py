@@ -44,7 +44,8 @@ def _run(writer, checkpoint: str, path: str | None = None) -> None:
     query.awaitTermination()
 
 
-def ingest_events(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def ingest_events(spark: SparkSession, source: str, out_dir: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Append cleaned rows to ``out_dir/events``; returns that table."""
     stream = cleaned_stream(spark, source, max_files_per_trigger)
     _run(stream.writeStream.format("parquet").outputMode("append"), f"{out_dir}/_checkpoint/events",

@@ -42,7 +42,8 @@ def test_summary_with_model_section(spark):
     card = spark.createDataFrame([(0.9, 0.8, 0.7, 0.6, 0.65, 13)],
                                  "auc double, accuracy double, precision double, recall double, f1 double, "
                                  "models_fitted int")
-    imp = spark.createDataFrame([(f"f{i}", 0.1, i) for i in range(1, 10)], "feature string, importance double, rank int")
+    imp = spark.createDataFrame([(f"f{i}", 0.1, i) for i in range(1, 10)],
+                                "feature string, importance double, rank int")
     out = SM.executive_summary(ev, card, imp)
     sections = {r.section: r.n for r in out.groupBy("section").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert sections == {"records": 1, "funnel": 5, "top_brand": 1, "segments": 4, "totals": 3, "model": 6,
