@@ -80,7 +80,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _ensure_job(spark: SparkSession, folder: str) -> str:
-    out = job_dir(spark, "propensity_model_job", folder)
+    """The folder of a finished model job over ``folder``'s event log, running the job if needed."""
+    out = job_dir(spark, "propensity_model_job", folder, inputs=shop_events_in(spark, folder).inputFiles())
     if not table_exists(spark, f"{out}/model_card"):
         run_model_job(shop_events_in(spark, folder), out)
     return out

@@ -58,12 +58,16 @@ def shared_dir(spark: SparkSession) -> str:
 LAYOUT_VERSION = 2
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
+def job_dir(spark: SparkSession, job: str, source: str, inputs: list[str] | None = None) -> str:
     """A stable folder for one job over one input folder, under the shared dir.
 
     Stable, so a rerun over the same input replaces or resumes its outputs.
+    ``inputs`` (e.g. ``DataFrame.inputFiles()``) also keys the folder, so a
+    rewritten table on any file system gets fresh outputs.
     """
     key = os.path.abspath(source) if "://" not in source else source
+    if inputs:
+        key += "|" + hashlib.sha1("\n".join(sorted(inputs)).encode()).hexdigest()
     local = source.replace("file:", "")
     if os.path.exists(local):
         # A local input folder also keys on its tables' sizes and times, so
