@@ -17,12 +17,14 @@ from shoplens.functions.columns import FUNNEL_STAGES, add_one_pct, guarded_pct,
 from shoplens.operators.prepare import CLEAN_EVENTS_SQL, ENRICH_EVENTS_SQL
 
 
-def _stage_counts():
+def stage_counts():
+    """View, cart and purchase counts (exact type matches) as aggregate columns."""
     return [type_count("view").alias("views"), type_count("cart").alias("carts"),
             type_count("purchase").alias("purchases")]
 
 
-def _funnel_rates(df: DataFrame) -> DataFrame:
+def funnel_rates(df: DataFrame) -> DataFrame:
+    """Add the three funnel rates to a table with views, carts and purchases."""
     return df.withColumns({
         "view_to_cart": guarded_pct("carts", "views"),
         "conversion_rate": guarded_pct("purchases", "views"),
@@ -48,12 +50,12 @@ def funnel(ev: DataFrame) -> DataFrame:
     and abandonment may be negative.  A zero denominator counts as 1.  Always
     exactly one row.
     """
-    return _funnel_rates(ev.agg(*_stage_counts()))
+    return funnel_rates(ev.agg(*stage_counts()))
 
 
 def funnel_stages(ev: DataFrame) -> DataFrame:
     """The funnel as three ordered stage rows."""
-    counts = ev.agg(*_stage_counts())
+    counts = ev.agg(*stage_counts())
     return counts.select(F.inline(F.array(
         F.struct(F.lit(1).alias("stage_order"), F.lit("view").alias("stage"), F.col("views").alias("events")),
         F.struct(F.lit(2).alias("stage_order"), F.lit("cart").alias("stage"), F.col("carts").alias("events")),
@@ -66,7 +68,7 @@ def event_shares(ev: DataFrame) -> DataFrame:
 
     The share is null when none of the three stages occurs.
     """
-    counts = ev.agg(*_stage_counts())
+    counts = ev.agg(*stage_counts())
     total = F.col("views") + F.col("carts") + F.col("purchases")
     rows = [F.struct(F.lit(stage).alias("event_type"), F.col(c).alias("events"),
                      (F.try_divide(F.col(c), total) * 100).alias("share_pct"))
@@ -116,7 +118,7 @@ def daypart_series(ev: DataFrame) -> DataFrame:
 
 def daily_funnel(ev: DataFrame) -> DataFrame:
     """The funnel per UTC calendar day (undated rows left out)."""
-    return (ev.where(F.col("event_date").isNotNull()).groupBy("event_date").agg(*_stage_counts())
+    return (ev.where(F.col("event_date").isNotNull()).groupBy("event_date").agg(*stage_counts())
             .withColumns({"conversion_rate": guarded_pct("purchases", "views"),
                           "cart_abandonment": guarded_pct(F.col("carts") - F.col("purchases"), "carts")}))
 
@@ -170,18 +172,18 @@ def _revenue_of_purchases():
 def category_funnel(ev: DataFrame) -> DataFrame:
     """Funnel counts, purchase revenue and conversion per top-level category."""
     return (ev.groupBy(C.top_category("category_code").alias("top_category"))
-            .agg(*_stage_counts(), _revenue_of_purchases())
+            .agg(*stage_counts(), _revenue_of_purchases())
             .withColumn("conversion_rate", guarded_pct("purchases", "views")))
 
 
 def brand_funnel(ev: DataFrame) -> DataFrame:
     """Funnel counts and the three funnel rates per exact brand value."""
-    return _funnel_rates(ev.groupBy("brand").agg(*_stage_counts()))
+    return funnel_rates(ev.groupBy("brand").agg(*stage_counts()))
 
 
 def price_band_funnel(ev: DataFrame) -> DataFrame:
     """Funnel counts and add-one conversion per price band of each event's own price."""
-    return (ev.groupBy("price_category").agg(*_stage_counts())
+    return (ev.groupBy("price_category").agg(*stage_counts())
             .withColumn("conversion_rate", add_one_pct("purchases", "views")))
 
 
@@ -192,7 +194,7 @@ def product_conversion(ev: DataFrame) -> DataFrame:
     first, so a product with a huge audience is spread over many tasks.
     """
     return (ev.groupBy("product_id")
-            .agg(*_stage_counts(), _revenue_of_purchases(), F.count_distinct("user_id").alias("distinct_users"))
+            .agg(*stage_counts(), _revenue_of_purchases(), F.count_distinct("user_id").alias("distinct_users"))
             .withColumn("conversion_rate", add_one_pct("purchases", "views")))
 
 

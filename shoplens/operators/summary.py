@@ -29,17 +29,20 @@ def executive_summary(ev: DataFrame, model_card: DataFrame | None = None,
     Given the model job's card and feature importances, a 'model' section
     adds the test metrics and a 'features' section the top inputs by rank.
     """
-    records = ev.agg(F.count(F.lit(1)).alias("cleaned_events"))
-    fun = FN.funnel(ev)
+    # Records, funnel counts and totals share one pass over the events.
+    counts = ev.agg(F.count(F.lit(1)).alias("cleaned_events"), *FN.stage_counts(),
+                    F.count_distinct("product_id").alias("unique_products"))
+    headline = counts.select("*", F.col("cleaned_events").alias("total_events"),
+                             F.col("purchases").alias("purchase_events"))
+    fun = FN.funnel_rates(headline)
     top = RV.top_brand(ev)
     segments = R.rfm_segments(ev).groupBy("segment").agg(F.count(F.lit(1)).alias("buyers"))
-    totals = FN.event_totals(ev)
     parts = [
-        _long(records, "records", ["cleaned_events"]),
+        _long(fun, "records", ["cleaned_events"]),
         _long(fun, "funnel", ["views", "carts", "purchases", "conversion_rate", "cart_abandonment"]),
         _long(top, "top_brand", ["revenue"], item="brand"),
         _long(segments, "segments", ["buyers"], item="segment"),
-        _long(totals, "totals", ["total_events", "purchase_events", "unique_products"]),
+        _long(fun, "totals", ["total_events", "purchase_events", "unique_products"]),
     ]
     if model_card is not None:
         parts.append(_long(model_card, "model", ["auc", "accuracy", "precision", "recall", "f1", "models_fitted"]))
