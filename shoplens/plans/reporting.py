@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,18 +39,20 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
 REPORT_JOB_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def run_report_job(raw: DataFrame, out_dir: str) -> DataFrame:
+def run_report_job(raw: DataFrame, out_dir: str, parallelism: int = 4) -> DataFrame:
     """Clean the log, write every report table and the propensity model outputs.
 
-    The enriched events are persisted once and shared by all reports.  Any
-    failing step raises, so the job never reports partial success; every
-    table is written in overwrite mode, so a rerun replaces earlier output.
-    Returns one row per report with the row count read back.
+    The enriched events are persisted once and shared by all reports.  The
+    report writes and the model job are independent Spark jobs, submitted
+    together from a small thread pool so the cluster works on them side by
+    side.  Any failing step raises, so the job never reports partial
+    success; every table is written in overwrite mode, so a rerun replaces
+    earlier output.  Returns one row per report with the row count read back.
     """
     spark = raw.sparkSession
     ev = P.prepared_events(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    segments = R.rfm_segments(ev).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        segments = R.rfm_segments(ev).persist(StorageLevel.MEMORY_AND_DISK)
         tables = {
             "row_audit": P.row_audit(raw),
             "event_counts": FN.event_counts(ev),
@@ -61,14 +65,17 @@ def run_report_job(raw: DataFrame, out_dir: str) -> DataFrame:
             "event_totals": FN.event_totals(ev),
             "user_features": FT.user_features(ev),
         }
-        for name, df in tables.items():
-            write_report(df, out_dir, name)
-        segments.unpersist()
-        model_paths = run_model_job(raw, f"{out_dir}/_model", prepared=ev)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            model = pool.submit(run_model_job, raw, f"{out_dir}/_model", ev)
+            writes = [pool.submit(write_report, df, out_dir, name) for name, df in tables.items()]
+            for w in writes:
+                w.result()
+            model_paths = model.result()
         for name in ("cv_results", "propensity_scores", "feature_importance"):
             write_report(spark.read.parquet(model_paths[name]), out_dir, name)
         write_report(spark.read.parquet(model_paths["model_card"]), out_dir, "propensity_model_job")
     finally:
+        segments.unpersist()
         ev.unpersist()
     names = list(tables) + ["cv_results", "propensity_scores", "feature_importance", "propensity_model_job"]
     counts = [(name, read_report(spark, out_dir, name).count()) for name in names]
