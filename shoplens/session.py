@@ -61,19 +61,23 @@ LAYOUT_VERSION = 2
 def job_dir(spark: SparkSession, job: str, source: str, inputs: list[str] | None = None) -> str:
     """A stable folder for one job over one input folder, under the shared dir.
 
-    Stable, so a rerun over the same input replaces or resumes its outputs.
-    ``inputs`` (e.g. ``DataFrame.inputFiles()``) also keys the folder, so a
-    rewritten table on any file system gets fresh outputs.
+    Incremental jobs (streams, the landed-file loader, the buyer merge) are
+    bound to their source path, so a rerun resumes from what they already
+    processed.  A job whose outputs are reused as a cache passes ``inputs``
+    (e.g. ``DataFrame.inputFiles()``); their names, and for local files
+    their sizes and times, also key the folder, so a rewritten table gets
+    fresh outputs.
     """
     key = os.path.abspath(source) if "://" not in source else source
     if inputs:
-        key += "|" + hashlib.sha1("\n".join(sorted(inputs)).encode()).hexdigest()
-    local = source.replace("file:", "")
-    if os.path.exists(local):
-        # A local input folder also keys on its tables' sizes and times, so
-        # replaced input never reuses stale outputs.
-        for name in sorted(os.listdir(local)) if os.path.isdir(local) else [""]:
-            st = os.stat(os.path.join(local, name))
-            key += f"|{name}:{st.st_size}:{st.st_mtime_ns}"
+        key += "|" + "\n".join(sorted(_file_key(p) for p in inputs))
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/shoplens/v{LAYOUT_VERSION}/{job}/{tag}"
+
+
+def _file_key(path: str) -> str:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.exists(local):
+        st = os.stat(local)
+        return f"{path}:{st.st_size}:{st.st_mtime_ns}"
+    return path
