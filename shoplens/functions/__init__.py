@@ -2,12 +2,15 @@
 
 from shoplens.functions.columns import (
     add_one_pct,
+    buyer_label,
     cents,
     daypart,
+    engagement,
     guarded_pct,
     is_weekend,
     money,
     price_band,
+    recency,
     segment_rule,
     split_hash,
     top_category,
@@ -17,5 +20,6 @@ from shoplens.functions.columns import (
     utc_hour,
 )
 
-__all__ = ["add_one_pct", "cents", "daypart", "guarded_pct", "is_weekend", "money", "price_band", "segment_rule",
-           "split_hash", "top_category", "type_count", "utc_date", "utc_day_of_week", "utc_hour"]
+__all__ = ["add_one_pct", "buyer_label", "cents", "daypart", "engagement", "guarded_pct", "is_weekend", "money",
+           "price_band", "recency", "segment_rule", "split_hash", "top_category", "type_count", "utc_date",
+           "utc_day_of_week", "utc_hour"]

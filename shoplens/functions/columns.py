@@ -128,3 +128,18 @@ def split_hash(user_id: Column | str, seed: int = 42) -> Column:
     """Stable 32-bit hash of a user: the first 8 hex digits of md5('<seed>:<id>')."""
     text = F.concat(F.lit(f"{seed}:"), _col(user_id).cast("string"))
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+
+
+def engagement(views: Column | str, carts: Column | str, cart_weight: int = 2) -> Column:
+    """Engagement score: views plus ``cart_weight`` times cart additions."""
+    return _col(views) + cart_weight * _col(carts)
+
+
+def buyer_label(purchase_count: Column | str) -> Column:
+    """1 when the count of purchases is positive, else 0."""
+    return (_col(purchase_count) > 0).cast("int")
+
+
+def recency(anchor: Column, last: Column | str) -> Column:
+    """Whole calendar days from ``last`` to ``anchor``."""
+    return F.datediff(anchor, _col(last))

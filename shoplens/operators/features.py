@@ -51,9 +51,9 @@ def behaviour_profile(ev: DataFrame, keys=("user_id",), inputs: Column | None =
     return agg.select(
         *keys, "total_events", "unique_products", "view_count", "cart_count", "weekend_activity",
         avg_price.alias("avg_price"), F.coalesce("_max_price", F.lit(0.0)).alias("max_price"), "purchase_count",
-        (F.col("view_count") + 2 * F.col("cart_count")).alias("engagement_score"),
+        C.engagement("view_count", "cart_count").alias("engagement_score"),
         (F.col("cart_count") / (F.col("view_count") + 1)).alias("cart_rate"),
-        (F.col("_all_purchases") > 0).cast("int").alias("purchased"),
+        C.buyer_label("_all_purchases").alias("purchased"),
     )
 
 

@@ -43,7 +43,7 @@ def rfm_scores_cents(ev: DataFrame, as_of=None) -> DataFrame:
     """Per buyer: recency, frequency, monetary and spend in cents (``_cents``)."""
     anchor = anchor_date(ev).scalar() if as_of is None else _as_date(as_of)
     return (_buyer_totals(ev)
-            .select("user_id", F.datediff(anchor, F.col("_last")).alias("recency"), "frequency", "_cents")
+            .select("user_id", C.recency(anchor, "_last").alias("recency"), "frequency", "_cents")
             .withColumn("monetary", C.money("_cents")))
 
 
@@ -102,8 +102,8 @@ def segment_migration(ev: DataFrame, d1="2025-10-31", d2="2025-11-30") -> DataFr
                     F.max(F.when(early, F.col("event_date"))).alias("last1"),
                     F.count_if(early).alias("freq1"),
                     F.sum(F.when(early, C.cents("price"))).alias("cents1")))
-    to_seg = C.segment_rule(F.datediff(day2, F.col("last2")), F.col("freq2"), F.col("cents2"))
-    from_seg = F.when(F.col("freq1") > 0, C.segment_rule(F.datediff(day1, F.col("last1")), F.col("freq1"),
+    to_seg = C.segment_rule(C.recency(day2, "last2"), F.col("freq2"), F.col("cents2"))
+    from_seg = F.when(F.col("freq1") > 0, C.segment_rule(C.recency(day1, "last1"), F.col("freq1"),
                                                          F.col("cents1"))).otherwise(F.lit("New"))
     return per_user.groupBy(from_seg.alias("from_segment"), to_seg.alias("to_segment")) \
         .agg(F.count(F.lit(1)).alias("users"))
