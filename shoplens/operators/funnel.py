@@ -236,6 +236,28 @@ def session_funnel(ev: DataFrame) -> DataFrame:
                       guarded_pct("sessions", "_viewing").alias("pct_of_viewing_sessions"))
 
 
+def session_summary(ev: DataFrame) -> DataFrame:
+    """One row per shopping session: who, when, how much, and how far down the funnel.
+
+    Over cleaned events with a session id.  ``user_id`` is the smallest user
+    seen in the session and ``users`` the number of distinct users (normally
+    1); first and last event time ignore undated rows; ``duration_sec`` is
+    their difference in whole seconds.  Reached flags use exact event types.
+    One aggregation keyed by session; its two distinct counts are planned on
+    (session, value) first, so a very long session is spread over tasks.
+    """
+    first, last = F.min("event_time"), F.max("event_time")
+    agg = (ev.where(F.col("user_session").isNotNull()).groupBy("user_session")
+           .agg(F.min("user_id").alias("user_id"), F.count_distinct("user_id").alias("users"),
+                first.alias("first_event"), last.alias("last_event"), F.count(F.lit(1)).alias("events"),
+                F.count_distinct("product_id").alias("products"),
+                *[type_count(s).alias(f"_{s}") for s in FUNNEL_STAGES]))
+    duration = F.unix_seconds("last_event") - F.unix_seconds("first_event")
+    return agg.select("user_session", "user_id", "users", "first_event", "last_event", duration.alias("duration_sec"),
+                      "events", "products", *[(F.col(f"_{s}") > 0).cast("int").alias(f"reached_{s}")
+                                              for s in FUNNEL_STAGES])
+
+
 # Reference SQL (DuckDB dialect).
 
 
@@ -393,3 +415,17 @@ SELECT stage_order, stage, sessions,
        CAST(sessions AS DOUBLE) / {_g('vs')} * 100 AS pct_of_viewing_sessions
 FROM s
 """
+
+SESSION_SUMMARY_SQL = f"""
+SELECT user_session, user_id, users, first_event, last_event,
+       epoch(date_trunc('second', last_event))::BIGINT - epoch(date_trunc('second', first_event))::BIGINT
+         AS duration_sec,
+       events, products,
+       CAST(v > 0 AS INTEGER) AS reached_view, CAST(c > 0 AS INTEGER) AS reached_cart,
+       CAST(p > 0 AS INTEGER) AS reached_purchase
+FROM (SELECT user_session, min(user_id) AS user_id, count(DISTINCT user_id) AS users,
+             min(event_time) AS first_event, max(event_time) AS last_event, count(*) AS events,
+             count(DISTINCT product_id) AS products, count_if(event_type = 'view') AS v,
+             count_if(event_type = 'cart') AS c, count_if(event_type = 'purchase') AS p
+      FROM ({CLEAN_EVENTS_SQL}) WHERE user_session IS NOT NULL GROUP BY 1)
+"""

@@ -136,6 +136,10 @@ def session_funnel(spark, folder):
     return FN.session_funnel(cleaned(spark, folder))
 
 
+def session_summary(spark, folder):
+    return FN.session_summary(cleaned(spark, folder))
+
+
 # --- revenue ---------------------------------------------------------------
 
 def brand_sales(spark, folder):

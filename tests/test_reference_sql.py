@@ -40,6 +40,7 @@ CASES = {
     "product_conversion": (queries.product_conversion, FN.PRODUCT_CONVERSION_SQL),
     "user_stage_reach": (queries.user_stage_reach, FN.USER_STAGE_REACH_SQL),
     "session_funnel": (queries.session_funnel, FN.SESSION_FUNNEL_SQL),
+    "session_summary": (queries.session_summary, FN.SESSION_SUMMARY_SQL),
     "brand_sales": (queries.brand_sales, RV.BRAND_SALES_SQL),
     "top_brands": (queries.top_brands, RV.TOP_BRANDS_SQL),
     "top_brand": (queries.top_brand, RV.TOP_BRAND_SQL),
@@ -95,7 +96,7 @@ ODD_CASES = ["clean_events", "row_audit", "null_default_audit", "exact_duplicate
              "user_features", "top_products_per_brand", "daily_revenue_trend", "roc_auc", "roc_curve",
              "classification_metrics", "model_run_comparison", "streaming_dedupe", "rfm_incremental_merge",
              "session_funnel", "segment_migration", "category_brand_revenue_rollup", "repeat_purchase_rate",
-             "product_price_changes", "csv_event_ingest", "csv_quarantine"]
+             "product_price_changes", "csv_event_ingest", "csv_quarantine", "session_summary"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
