@@ -73,8 +73,8 @@ def running_sum(df: DataFrame, order: list[Column], values: dict[str, Column | s
     return out.drop(_PART, _POS, *[f"_v_{o}" for o in vals], *[f"_o_{o}" for o in vals])
 
 
-def count_changes(df: DataFrame, key: str, order: list[Column], value: str) -> DataFrame:
-    """Per ``key``: how often ``value`` differs from the previous row's in ``order`` (nulls compare equal).
+def count_changes(df: DataFrame, key: str | list[str], order: list[Column], value: str) -> DataFrame:
+    """Per key: how often ``value`` differs from the previous row's in ``order`` (nulls compare equal).
 
     A window per key would put a hot key's rows in one task.  Instead the
     rows are range-sorted by (key, order) into slices; changes inside a
@@ -82,18 +82,19 @@ def count_changes(df: DataFrame, key: str, order: list[Column], value: str) -> D
     slice boundary compares the first row of a key in a slice with the last
     row of the same key in the slice before (a key's rows are contiguous, so
     if it occurs earlier it occurs in the previous slice).  ``order`` must
-    make rows unique within a key.
+    make rows unique within a key.  ``key`` may name several columns.
     """
-    slices = _sorted_slices(df, [F.col(key)] + order)
-    in_slice = Window.partitionBy(_PART, key).orderBy(_POS)
-    local = slices.select(_PART, _POS, key, value, F.lag(value).over(in_slice).alias("_prev"),
+    keys = [key] if isinstance(key, str) else list(key)
+    slices = _sorted_slices(df, [F.col(k) for k in keys] + order)
+    in_slice = Window.partitionBy(_PART, *keys).orderBy(_POS)
+    local = slices.select(_PART, _POS, *keys, value, F.lag(value).over(in_slice).alias("_prev"),
                           (F.row_number().over(in_slice) == 1).alias("_head"))
-    inner = local.groupBy(key).agg(F.count_if(~F.col("_head") & ~F.col(value).eqNullSafe(F.col("_prev")))
-                                   .alias("_inner"))
-    heads = local.where("_head").select(_PART, key, F.col(value).alias("_first"))
-    tails = slices.groupBy(_PART, key).agg(F.max_by(value, _POS).alias("_last")) \
-        .select((F.col(_PART) + 1).alias(_PART), key, "_last")
-    edges = heads.join(tails, [_PART, key]).groupBy(key) \
+    inner = local.groupBy(*keys).agg(F.count_if(~F.col("_head") & ~F.col(value).eqNullSafe(F.col("_prev")))
+                                     .alias("_inner"))
+    heads = local.where("_head").select(_PART, *keys, F.col(value).alias("_first"))
+    tails = slices.groupBy(_PART, *keys).agg(F.max_by(value, _POS).alias("_last")) \
+        .select((F.col(_PART) + 1).alias(_PART), *keys, "_last")
+    edges = heads.join(tails, [_PART, *keys]).groupBy(*keys) \
         .agg(F.count_if(~F.col("_first").eqNullSafe(F.col("_last"))).alias("_edge"))
     changes = F.col("_inner") + F.coalesce("_edge", F.lit(0))
-    return inner.join(edges, key, "left").select(key, changes.alias("changes"))
+    return inner.join(edges, keys, "left").select(*keys, changes.alias("changes"))

@@ -172,6 +172,30 @@ def product_price_changes(ev: DataFrame) -> DataFrame:
             .select("product_id", "events", "first_price", "last_price", "changes"))
 
 
+def brand_switching(ev: DataFrame) -> DataFrame:
+    """Per top-level category: repeat buyers, how many bought two or more brands, and how often they switched.
+
+    Over dated purchase events.  A repeat buyer of a category bought in it
+    at least twice; a switcher bought at least two distinct brands there
+    (which is exactly when some consecutive pair of purchases differs in
+    brand); ``switches`` counts consecutive pairs with different brands, in
+    event-time order (ties by receipt time, then brand), over repeat buyers.
+    """
+    rows = (purchases(ev).where(F.col("event_time").isNotNull())
+            .select(C.top_category("category_code").alias("top_category"), "user_id", "event_time", "received_at",
+                    "brand"))
+    per_buyer = rows.groupBy("top_category", "user_id").agg(F.count(F.lit(1)).alias("_n"),
+                                                           F.count_distinct("brand").alias("_brands"))
+    changes = count_changes(rows, ["top_category", "user_id"],
+                            [F.col("event_time"), F.col("received_at"), F.col("brand")], "brand")
+    repeat = per_buyer.where(F.col("_n") >= 2).join(changes, ["top_category", "user_id"])
+    return (repeat.groupBy("top_category")
+            .agg(F.count(F.lit(1)).alias("repeat_buyers"), F.count_if(F.col("_brands") >= 2).alias("switchers"),
+                 F.sum("changes").alias("switches"))
+            .select("top_category", "repeat_buyers", "switchers",
+                    (F.col("switchers") / F.col("repeat_buyers") * 100).alias("switch_rate"), "switches"))
+
+
 # Reference SQL (DuckDB dialect).  Money is summed in whole cents.
 
 _PURCHASES = f"(SELECT * FROM ({ENRICH_EVENTS_SQL}) WHERE event_type = 'purchase')"
@@ -263,3 +287,17 @@ SELECT product_id, count(*) AS events, any_value(first_price) AS first_price, an
        CAST(count_if(prev IS NOT NULL AND prev <> price) AS BIGINT) AS changes
 FROM d GROUP BY 1 HAVING count_if(prev IS NOT NULL AND prev <> price) > 0
 """
+
+BRAND_SWITCHING_SQL = f"""
+WITH p AS (
+  SELECT split_part(category_code, '.', 1) AS top_category, user_id, brand,
+         lag(brand) OVER (PARTITION BY split_part(category_code, '.', 1), user_id
+                          ORDER BY event_time, received_at, brand) AS prev
+  FROM ({CLEAN_EVENTS_SQL}) WHERE event_type = 'purchase' AND event_time IS NOT NULL),
+b AS (SELECT top_category, user_id, count(*) AS n, count(DISTINCT brand) AS brands,
+             count_if(prev IS NOT NULL AND prev <> brand) AS changes
+      FROM p GROUP BY 1, 2)
+SELECT top_category, count(*) AS repeat_buyers, CAST(count_if(brands >= 2) AS BIGINT) AS switchers,
+       CAST(count_if(brands >= 2) AS DOUBLE) / count(*) * 100 AS switch_rate, CAST(sum(changes) AS BIGINT) AS switches
+FROM b WHERE n >= 2 GROUP BY 1
+"""

@@ -190,6 +190,10 @@ def product_price_changes(spark, folder):
     return RV.product_price_changes(cleaned(spark, folder))
 
 
+def brand_switching(spark, folder):
+    return RV.brand_switching(enriched(spark, folder))
+
+
 # --- RFM -------------------------------------------------------------------
 
 def anchor_date(spark, folder):
