@@ -89,6 +89,7 @@ def merge_new_batches(raw: DataFrame, out_dir: str) -> int:
 
 
 def rfm_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the not-yet-merged date batches of the log into the buyer table and return it."""
     out = job_dir(spark, "rfm_incremental_merge", folder)
     merge_new_batches(shop_events_in(spark, folder), out)
     return buyer_table(spark, out)

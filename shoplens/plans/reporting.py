@@ -31,6 +31,7 @@ def export_reports(raw: DataFrame, folder: str) -> DataFrame:
 
 
 def report_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write funnel, brand sales and segment profile to one subfolder each and list what reads back."""
     return export_reports(shop_events_in(spark, folder), job_dir(spark, "report_export", folder))
 
 
@@ -83,6 +84,7 @@ def run_report_job(raw: DataFrame, out_dir: str, parallelism: int = 4) -> DataFr
 
 
 def shopper_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the end-to-end job: clean, write every report table, tune and score the model; list the tables."""
     return run_report_job(shop_events_in(spark, folder), job_dir(spark, "shopper_report_job", folder))
 
 
@@ -107,6 +109,7 @@ def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def daily_partitioned_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Write enriched events partitioned by event date and list the rows stored per partition."""
     path = f"{job_dir(spark, 'daily_partitioned_events', folder)}/events"
     write_daily_partitions(P.prepared_events(shop_events_in(spark, folder)), path)
     return partition_sizes(spark, path)
