@@ -83,7 +83,7 @@ def segment_profile(segments: DataFrame) -> DataFrame:
 def segment_shares(segments: DataFrame) -> DataFrame:
     """Each segment's buyers and percentage of all buyers (at most four rows)."""
     counts = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("buyers"))
-    total = F.sum("buyers").over(Window.partitionBy())
+    total = counts.select(F.sum("buyers")).scalar()
     return counts.select("segment", "buyers", (F.col("buyers") / total * 100).alias("share_pct"))
 
 
