@@ -16,9 +16,10 @@ the same final table: no row lost, none written twice.
   still open at the end are read from the checkpointed state.  Rows older
   than the watermark are dropped by Spark, so every row within two hours of
   the newest event seen is counted.
-* ``dedupe_events``: exact re-deliveries removed with state bounded by a
-  watermark on ``received_at`` (a re-delivery carries its original's
-  ``received_at``), appended through the file sink.
+* ``dedupe_events``: exact re-deliveries removed by a streaming aggregation
+  on all columns with a watermark on ``received_at`` (a re-delivery carries
+  its original's ``received_at``): copies are combined before the shuffle,
+  state stays bounded, and each distinct row is appended once.
 """
 
 from __future__ import annotations
@@ -126,9 +127,30 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def dedupe_events(spark: SparkSession, source: str, out_dir: str, lateness: str = "1 hour",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Cleaned rows with exact re-deliveries removed, appended to ``out_dir/deduped``."""
+    """Cleaned rows with exact re-deliveries removed, appended to ``out_dir/deduped``.
+
+    The stream is grouped on all ten columns, ``received_at`` among them,
+    with a watermark on ``received_at``: a streaming aggregation combines
+    copies inside each task before its shuffle, so even a group of copies
+    holding a large share of the input costs one row per task.  Append mode
+    writes each distinct row once, when the watermark passes its
+    ``received_at`` (its state is then dropped); rows still waiting when the
+    available input is exhausted are read from the checkpointed state.
+    """
     stream = cleaned_stream(spark, source, max_files_per_trigger)
-    distinct = stream.withWatermark("received_at", lateness).dropDuplicates(EVENT_COLUMNS)
-    _run(distinct.writeStream.format("parquet").outputMode("append"), f"{out_dir}/_checkpoint/dedupe",
-         f"{out_dir}/deduped")
-    return spark.read.schema(SHOP_EVENTS).parquet(f"{out_dir}/deduped")
+    distinct = (stream.withWatermark("received_at", lateness).groupBy(*EVENT_COLUMNS)
+                .agg(F.count(F.lit(1)).alias("_copies")).select(*EVENT_COLUMNS))
+    checkpoint = f"{out_dir}/_checkpoint/dedupe"
+    _run(distinct.writeStream.format("parquet").outputMode("append"), checkpoint, f"{out_dir}/deduped")
+    written = spark.read.schema(SHOP_EVENTS).parquet(f"{out_dir}/deduped")
+    return written.unionByName(pending_rows(spark, checkpoint))
+
+
+def pending_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Distinct rows held in the dedupe state of ``checkpoint`` (not yet written)."""
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+        state.schema
+    except AnalysisException:
+        return spark.createDataFrame([], SHOP_EVENTS)
+    return state.select(*[F.col(f"key.{c}").cast(SHOP_EVENTS[c].dataType).alias(c) for c in EVENT_COLUMNS])
