@@ -196,6 +196,26 @@ def brand_switching(ev: DataFrame) -> DataFrame:
                     (F.col("switchers") / F.col("repeat_buyers") * 100).alias("switch_rate"), "switches"))
 
 
+def late_row_impact(ev: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Per event date, how much of the events, purchases and revenue arrived late.
+
+    A row is late when it was received ``late_after_hours`` or more after
+    its event time.  Shows what a daily report computed before the late
+    rows landed would have missed.  One aggregation with conditional sums.
+    """
+    late = (F.unix_micros("received_at") - F.unix_micros("event_time")) >= late_after_hours * C.MICROS_PER_HOUR
+    is_purchase = F.col("event_type") == F.lit("purchase")
+    cents = F.when(is_purchase, C.cents("price")).otherwise(F.lit(0))
+    daily = (ev.where(F.col("event_date").isNotNull()).groupBy("event_date")
+             .agg(F.count(F.lit(1)).alias("events"), F.count_if(late).alias("late_events"),
+                  F.count_if(is_purchase).alias("purchases"), F.count_if(is_purchase & late).alias("late_purchases"),
+                  F.sum(cents).alias("_cents"), F.sum(F.when(late, cents).otherwise(F.lit(0))).alias("_late_cents")))
+    return daily.select("event_date", "events", "late_events", "purchases", "late_purchases",
+                        C.money("_cents").alias("revenue"), C.money("_late_cents").alias("late_revenue"),
+                        F.when(F.col("_cents") != 0, F.col("_late_cents") / F.col("_cents") * 100)
+                        .alias("late_revenue_pct"))
+
+
 # Reference SQL (DuckDB dialect).  Money is summed in whole cents.
 
 _PURCHASES = f"(SELECT * FROM ({ENRICH_EVENTS_SQL}) WHERE event_type = 'purchase')"
@@ -301,3 +321,16 @@ SELECT top_category, count(*) AS repeat_buyers, CAST(count_if(brands >= 2) AS BI
        CAST(count_if(brands >= 2) AS DOUBLE) / count(*) * 100 AS switch_rate, CAST(sum(changes) AS BIGINT) AS switches
 FROM b WHERE n >= 2 GROUP BY 1
 """
+
+LATE_ROW_IMPACT_SQL = f"""
+WITH e AS (
+  SELECT event_date, event_type = 'purchase' AS p,
+         epoch_us(received_at) - epoch_us(event_time) >= 86400000000 AS late,
+         CASE WHEN event_type = 'purchase' THEN {_CENTS} ELSE 0 END AS c
+  FROM ({ENRICH_EVENTS_SQL}) WHERE event_date IS NOT NULL)
+SELECT event_date, count(*) AS events, CAST(count_if(late) AS BIGINT) AS late_events,
+       CAST(count_if(p) AS BIGINT) AS purchases, CAST(count_if(p AND late) AS BIGINT) AS late_purchases,
+       CAST(sum(c) AS DOUBLE) / 100 AS revenue, CAST(sum(CASE WHEN late THEN c ELSE 0 END) AS DOUBLE) / 100 AS late_revenue,
+       CASE WHEN sum(c) <> 0 THEN sum(CASE WHEN late THEN c ELSE 0 END) / sum(c) * 100 END AS late_revenue_pct
+FROM e GROUP BY 1
+"""

@@ -194,6 +194,10 @@ def brand_switching(spark, folder):
     return RV.brand_switching(enriched(spark, folder))
 
 
+def late_row_impact(spark, folder):
+    return RV.late_row_impact(enriched(spark, folder))
+
+
 # --- RFM -------------------------------------------------------------------
 
 def anchor_date(spark, folder):

@@ -54,6 +54,7 @@ CASES = {
     "top_products_per_brand": (queries.top_products_per_brand, RV.TOP_PRODUCTS_PER_BRAND_SQL),
     "product_price_changes": (queries.product_price_changes, RV.PRODUCT_PRICE_CHANGES_SQL),
     "brand_switching": (queries.brand_switching, RV.BRAND_SWITCHING_SQL),
+    "late_row_impact": (queries.late_row_impact, RV.LATE_ROW_IMPACT_SQL),
     "anchor_date": (queries.anchor_date, R.ANCHOR_DATE_SQL),
     "rfm_scores": (queries.rfm_scores, R.RFM_SCORES_SQL),
     "rfm_segments": (queries.rfm_segments, R.RFM_SEGMENTS_SQL),
@@ -98,7 +99,7 @@ ODD_CASES = ["clean_events", "row_audit", "null_default_audit", "exact_duplicate
              "classification_metrics", "model_run_comparison", "streaming_dedupe", "rfm_incremental_merge",
              "session_funnel", "segment_migration", "category_brand_revenue_rollup", "repeat_purchase_rate",
              "product_price_changes", "csv_event_ingest", "csv_quarantine", "session_summary",
-             "brand_switching"]
+             "brand_switching", "late_row_impact"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
