@@ -140,6 +140,25 @@ def repeat_purchase_rate(ev: DataFrame) -> DataFrame:
             .withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers") * 100))
 
 
+def cohort_retention(ev: DataFrame) -> DataFrame:
+    """Users by the week of their first dated event, and the share of each cohort active in each later week.
+
+    Weeks start on Monday; ``week_offset`` 0 is the cohort's own week, so
+    its ``active_users`` is the cohort size.  Activity is reduced to distinct
+    (user, week) pairs first, which a partial aggregation does inside each
+    task; the per-cohort window that reads the size sees one row per week.
+    """
+    weeks = (ev.where(F.col("event_date").isNotNull())
+             .select("user_id", F.date_trunc("week", F.col("event_date")).cast("date").alias("week")).distinct())
+    first = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    offset = (F.datediff(F.col("week"), F.col("cohort_week")) / 7).cast("int")
+    active = (weeks.join(first, "user_id").groupBy("cohort_week", offset.alias("week_offset"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return active.select("cohort_week", "week_offset", "active_users", size.alias("cohort_users")) \
+        .withColumn("retention_pct", F.col("active_users") / F.col("cohort_users") * 100)
+
+
 # Reference SQL (DuckDB dialect).
 
 _CENTS = "CAST(round(price * 100) AS BIGINT)"
@@ -215,3 +234,15 @@ FROM (SELECT CAST(date_trunc('week', first_day) AS DATE) AS cohort_week, count(*
             FROM ({ENRICH_EVENTS_SQL}) WHERE event_type = 'purchase' AND event_date IS NOT NULL GROUP BY 1)
       GROUP BY 1)
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week
+           FROM ({ENRICH_EVENTS_SQL}) WHERE event_date IS NOT NULL),
+f AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY 1),
+a AS (SELECT f.cohort_week, CAST(date_diff('day', f.cohort_week, w.week) / 7 AS INTEGER) AS week_offset,
+             count(*) AS active_users
+      FROM w JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT a.cohort_week, a.week_offset, a.active_users, z.active_users AS cohort_users,
+       CAST(a.active_users AS DOUBLE) / z.active_users * 100 AS retention_pct
+FROM a JOIN a z ON z.cohort_week = a.cohort_week AND z.week_offset = 0
+"""

@@ -236,6 +236,10 @@ def repeat_purchase_rate(spark, folder):
     return R.repeat_purchase_rate(enriched(spark, folder))
 
 
+def cohort_retention(spark, folder):
+    return R.cohort_retention(enriched(spark, folder))
+
+
 # --- features and split ------------------------------------------------------
 
 def user_features(spark, folder):

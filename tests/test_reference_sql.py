@@ -64,6 +64,7 @@ CASES = {
     "segment_migration": (queries.segment_migration, R.SEGMENT_MIGRATION_SQL),
     "segment_brand_revenue": (queries.segment_brand_revenue, R.SEGMENT_BRAND_REVENUE_SQL),
     "repeat_purchase_rate": (queries.repeat_purchase_rate, R.REPEAT_PURCHASE_RATE_SQL),
+    "cohort_retention": (queries.cohort_retention, R.COHORT_RETENTION_SQL),
     "executive_summary": (queries.executive_summary, SM.EXECUTIVE_SUMMARY_SQL),
     "user_features": (queries.user_features, FT.USER_FEATURES_SQL),
     "user_day_features": (queries.user_day_features, FT.USER_DAY_FEATURES_SQL),
@@ -99,7 +100,7 @@ ODD_CASES = ["clean_events", "row_audit", "null_default_audit", "exact_duplicate
              "classification_metrics", "model_run_comparison", "streaming_dedupe", "rfm_incremental_merge",
              "session_funnel", "segment_migration", "category_brand_revenue_rollup", "repeat_purchase_rate",
              "product_price_changes", "csv_event_ingest", "csv_quarantine", "session_summary",
-             "brand_switching", "late_row_impact"]
+             "brand_switching", "late_row_impact", "cohort_retention"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
