@@ -24,7 +24,7 @@ the same final table: no row lost, none written twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +51,17 @@ def ingest_events(spark: SparkSession, source: str, out_dir: str,
     stream = cleaned_stream(spark, source, max_files_per_trigger)
     _run(stream.writeStream.format("parquet").outputMode("append"), f"{out_dir}/_checkpoint/events",
          f"{out_dir}/events")
-    return spark.read.schema(SHOP_EVENTS).parquet(f"{out_dir}/events")
+    return _read(spark, f"{out_dir}/events", SHOP_EVENTS)
+
+
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table a job wrote at ``path``; empty (with ``schema``) if no micro-batch has run yet."""
+    try:
+        table = spark.read.schema(schema).parquet(path)
+        table.schema
+        return table
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def _overwrite_table(path: str):
@@ -68,7 +78,7 @@ def running_event_counts(spark: SparkSession, source: str, out_dir: str,
     path = f"{out_dir}/event_counts"
     _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_table(path)),
          f"{out_dir}/_checkpoint/event_counts")
-    return spark.read.parquet(path)
+    return _read(spark, path, "event_type string, events bigint")
 
 
 def running_brand_revenue(spark: SparkSession, source: str, out_dir: str,
@@ -79,7 +89,8 @@ def running_brand_revenue(spark: SparkSession, source: str, out_dir: str,
     path = f"{out_dir}/brand_revenue"
     _run(sales.writeStream.outputMode("complete").foreachBatch(_overwrite_table(path)),
          f"{out_dir}/_checkpoint/brand_revenue")
-    return spark.read.parquet(path).select("brand", C.money("_cents").alias("revenue"), "num_sales")
+    table = _read(spark, path, "brand string, _cents bigint, num_sales bigint")
+    return table.select("brand", C.money("_cents").alias("revenue"), "num_sales")
 
 
 def hourly_funnel(spark: SparkSession, source: str, out_dir: str, lateness: str = "2 hours",
@@ -101,7 +112,7 @@ def hourly_funnel(spark: SparkSession, source: str, out_dir: str, lateness: str
                .select(F.col("w.start").alias("window_start"), "views", "carts", "purchases"))
     checkpoint = f"{out_dir}/_checkpoint/hourly"
     _run(windows.writeStream.format("parquet").outputMode("append"), checkpoint, f"{out_dir}/hourly_closed")
-    closed = spark.read.schema(HOURLY_SCHEMA).parquet(f"{out_dir}/hourly_closed")
+    closed = _read(spark, f"{out_dir}/hourly_closed", HOURLY_SCHEMA)
     return closed.unionByName(open_windows(spark, checkpoint))
 
 
@@ -117,7 +128,7 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     try:
         state = spark.read.format("statestore").load(checkpoint)
         state.schema
-    except AnalysisException:
+    except (AnalysisException, SparkRuntimeException):  # no committed micro-batch yet
         return spark.createDataFrame([], HOURLY_SCHEMA)
     # The state value's fields are unnamed counts; a struct cast names them by position.
     counts = F.col("value").cast("struct<views:bigint,carts:bigint,purchases:bigint>")
@@ -142,7 +153,7 @@ def dedupe_events(spark: SparkSession, source: str, out_dir: str, lateness: str
                 .agg(F.count(F.lit(1)).alias("_copies")).select(*EVENT_COLUMNS))
     checkpoint = f"{out_dir}/_checkpoint/dedupe"
     _run(distinct.writeStream.format("parquet").outputMode("append"), checkpoint, f"{out_dir}/deduped")
-    written = spark.read.schema(SHOP_EVENTS).parquet(f"{out_dir}/deduped")
+    written = _read(spark, f"{out_dir}/deduped", SHOP_EVENTS)
     return written.unionByName(pending_rows(spark, checkpoint))
 
 
@@ -151,6 +162,6 @@ def pending_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
     try:
         state = spark.read.format("statestore").load(checkpoint)
         state.schema
-    except AnalysisException:
+    except (AnalysisException, SparkRuntimeException):  # no committed micro-batch yet
         return spark.createDataFrame([], SHOP_EVENTS)
     return state.select(*[F.col(f"key.{c}").cast(SHOP_EVENTS[c].dataType).alias(c) for c in EVENT_COLUMNS])

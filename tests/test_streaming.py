@@ -95,3 +95,13 @@ def test_dedupe_and_hourly_funnel(spark, split_log, scratch_dir):
             continue
         value = getattr(got[start], col) if start in got else 0
         assert low[(start, kind)] <= value <= n, (start, kind, sorted(got)[:3], sorted(got)[-3:], len(got))
+
+
+def test_jobs_over_an_empty_source_return_empty_tables(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    os.makedirs(src)
+    assert J.ingest_events(spark, src, out).count() == 0
+    assert J.running_event_counts(spark, src, out).count() == 0
+    assert J.running_brand_revenue(spark, src, out).columns == ["brand", "revenue", "num_sales"]
+    assert J.hourly_funnel(spark, src, out).count() == 0
+    assert J.dedupe_events(spark, src, out).count() == 0
