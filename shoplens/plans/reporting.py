@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,8 +105,13 @@ def write_daily_partitions(ev: DataFrame, path: str) -> None:
 
 
 def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
-    """Rows stored in each event_date partition (null for undated rows)."""
-    return spark.read.parquet(path).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
+    """Rows stored in each event_date partition (null for undated rows); empty if nothing was written."""
+    try:
+        table = spark.read.parquet(path)
+        table.schema
+    except AnalysisException:
+        return spark.createDataFrame([], "event_date date, rows bigint")
+    return table.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def daily_partitioned_events(spark: SparkSession, folder: str) -> DataFrame:

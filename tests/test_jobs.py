@@ -53,3 +53,14 @@ def test_report_export_round_trip_is_idempotent(spark, sf0001, scratch_dir):
     assert first == second
     assert [r[0] for r in first] == ["brand_sales", "funnel", "segment_profile"]
     assert dict((r[0], r[2]) for r in first) == {"funnel": 6, "brand_sales": 4, "segment_profile": 6}
+
+
+def test_jobs_over_an_empty_log(spark, sf0001, scratch_dir):
+    raw = shop_events_in(spark, sf0001).limit(0)
+    path = os.path.join(scratch_dir, "daily_empty")
+    RP.write_daily_partitions(P.prepared_events(raw), path)
+    assert RP.partition_sizes(spark, path).count() == 0
+    listing = {r[0]: r[1] for r in RP.export_reports(raw, os.path.join(scratch_dir, "export_empty")).collect()}
+    assert listing == {"funnel": 1, "brand_sales": 0, "segment_profile": 0}
+    out = os.path.join(scratch_dir, "rfm_empty")
+    assert INC.merge_new_batches(raw, out) == 0 and INC.buyer_table(spark, out).count() == 0
