@@ -134,8 +134,11 @@ def ingest(lines: DataFrame, out_dir: str) -> str | None:
     chosen = first_deliveries(lines)
     if manifest is not None:
         chosen = chosen.join(manifest.select("file_name"), "file_name", "left_anti")
+    # One row per new file, used three times below: computed once.
+    chosen = chosen.persist(StorageLevel.MEMORY_AND_DISK)
     stats = chosen.agg(F.count(F.lit(1)).alias("n"), F.max("landed_at").alias("last")).first()
     if not stats["n"]:
+        chosen.unpersist()
         return None
     load_id = f"{stats['last']:%Y%m%dT%H%M%S%f}-{stats['n']}"
     # Parsed once and kept while both outputs are written (recomputed from the
@@ -145,6 +148,7 @@ def ingest(lines: DataFrame, out_dir: str) -> str | None:
     quarantined(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/load_id={load_id}")
     chosen.write.mode("overwrite").parquet(f"{out_dir}/loads/load_id={load_id}")
     parsed.unpersist()
+    chosen.unpersist()
     return load_id
 
 
