@@ -70,3 +70,30 @@ def sampled_funnel(ev: DataFrame, fraction: float = 0.01, seed: int = 42) -> Dat
                       C.guarded_pct("carts_est", "views_est").alias("view_to_cart"),
                       C.guarded_pct("purchases_est", "views_est").alias("conversion_rate"),
                       C.guarded_pct(F.col("carts_est") - F.col("purchases_est"), "carts_est").alias("cart_abandonment"))
+
+
+def cart_to_purchase_lag(ev: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Time from a shopper's first cart addition of a product to their first purchase of it, per top category.
+
+    Over dated events.  A (user, product) pair counts when both happened and
+    the first purchase is not before the first cart addition; its category
+    is the top-level category of that first purchase.  ``pairs`` and
+    ``mean_lag_sec`` are exact; the median and 90th percentile are
+    approximate (values that occur, rank error at most 1/accuracy), so no
+    category's pairs are ever gathered in one place.
+    """
+    dated = ev.where(F.col("event_time").isNotNull())
+    is_cart = F.col("event_type") == F.lit("cart")
+    is_purchase = F.col("event_type") == F.lit("purchase")
+    pairs = dated.groupBy("user_id", "product_id").agg(
+        F.min(F.when(is_cart, F.col("event_time"))).alias("_cart"),
+        F.min(F.when(is_purchase, F.col("event_time"))).alias("_purchase"),
+        F.min_by(C.top_category("category_code"), F.when(is_purchase, F.col("event_time"))).alias("top_category"))
+    lag = (F.unix_micros("_purchase") - F.unix_micros("_cart")) / 1_000_000
+    bought = pairs.where(F.col("_cart").isNotNull() & F.col("_purchase").isNotNull()
+                         & (F.col("_purchase") >= F.col("_cart"))).select("top_category", lag.alias("lag_sec"))
+    q = F.percentile_approx("lag_sec", [0.5, 0.9], accuracy)
+    return (bought.groupBy("top_category")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.avg("lag_sec").alias("mean_lag_sec"), q.alias("_q"))
+            .select("top_category", "pairs", "mean_lag_sec", F.col("_q")[0].alias("p50_lag_sec"),
+                    F.col("_q")[1].alias("p90_lag_sec")))

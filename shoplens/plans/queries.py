@@ -280,6 +280,10 @@ def sampled_funnel(spark, folder):
     return AP.sampled_funnel(cleaned(spark, folder))
 
 
+def cart_to_purchase_lag(spark, folder):
+    return AP.cart_to_purchase_lag(cleaned(spark, folder))
+
+
 # --- evaluation of scored model runs ------------------------------------------
 
 def roc_auc(spark, folder):

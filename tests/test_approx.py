@@ -73,3 +73,29 @@ def test_sampled_funnel_within_bound(spark, ev):
     p = 0.01
     for e, x in ((est.views_est, exact.views), (est.carts_est, exact.carts), (est.purchases_est, exact.purchases)):
         assert abs(e - x) <= 4 * math.sqrt(x * (1 - p) / p) + 1 / p
+
+
+def test_cart_to_purchase_lag_against_plain_python(spark, ev):
+    firsts = {}
+    for r in ev.where("event_time is not null and event_type in ('cart', 'purchase')") \
+            .select("user_id", "product_id", "event_type", "event_time", "category_code").collect():
+        slot = firsts.setdefault((r.user_id, r.product_id), {})
+        if r.event_type not in slot or r.event_time < slot[r.event_type][0]:
+            slot[r.event_type] = (r.event_time, r.category_code.split(".")[0])
+    lags = {}
+    for slot in firsts.values():
+        if "cart" in slot and "purchase" in slot and slot["purchase"][0] >= slot["cart"][0]:
+            seconds = (slot["purchase"][0] - slot["cart"][0]).total_seconds()
+            lags.setdefault(slot["purchase"][1], []).append(seconds)
+    got = {r.top_category: r for r in AP.cart_to_purchase_lag(ev).collect()}
+    assert set(got) == set(lags)
+    for cat, values in lags.items():
+        r = got[cat]
+        assert r.pairs == len(values)
+        assert r.mean_lag_sec == pytest.approx(sum(values) / len(values))
+        for q, value in ((0.5, r.p50_lag_sec), (0.9, r.p90_lag_sec)):
+            assert any(abs(value - v) < 1e-6 for v in values)
+            below = sum(1 for v in values if v < value - 1e-6)
+            at_or_below = sum(1 for v in values if v <= value + 1e-6)
+            slack = 0.01 * len(values) + 1
+            assert below - slack <= q * len(values) <= at_or_below + slack
