@@ -216,6 +216,27 @@ def late_row_impact(ev: DataFrame, late_after_hours: int = 24) -> DataFrame:
                         .alias("late_revenue_pct"))
 
 
+def weekly_category_trend(ev: DataFrame) -> DataFrame:
+    """Purchases and revenue per top-level category and Monday week, with the change on the week before.
+
+    Over dated purchase events.  ``prev_revenue`` is the category's revenue
+    in the calendar week before (0 when it sold nothing then) and
+    ``revenue_change_pct`` the change against it, null when it was 0.  The
+    previous week comes from joining the weekly aggregate (one row per
+    category and week) with itself shifted by seven days.
+    """
+    weekly = (purchases(ev).where(F.col("event_date").isNotNull())
+              .groupBy(C.top_category("category_code").alias("top_category"),
+                       F.date_trunc("week", F.col("event_date")).cast("date").alias("week"))
+              .agg(F.count(F.lit(1)).alias("purchases"), F.sum(C.cents("price")).alias("_cents")))
+    before = weekly.select("top_category", F.date_add("week", 7).alias("week"), F.col("_cents").alias("_prev"))
+    joined = weekly.join(before, ["top_category", "week"], "left")
+    prev = F.coalesce("_prev", F.lit(0))
+    change = F.when(prev != 0, (F.col("_cents") - prev) / prev * 100)
+    return joined.select("top_category", "week", "purchases", C.money("_cents").alias("revenue"),
+                         C.money(prev).alias("prev_revenue"), change.alias("revenue_change_pct"))
+
+
 # Reference SQL (DuckDB dialect).  Money is summed in whole cents.
 
 _PURCHASES = f"(SELECT * FROM ({ENRICH_EVENTS_SQL}) WHERE event_type = 'purchase')"
@@ -334,3 +355,14 @@ SELECT event_date, count(*) AS events, CAST(count_if(late) AS BIGINT) AS late_ev
        CASE WHEN sum(c) <> 0 THEN sum(CASE WHEN late THEN c ELSE 0 END) / sum(c) * 100 END AS late_revenue_pct
 FROM e GROUP BY 1
 """
+
+WEEKLY_CATEGORY_TREND_SQL = f"""
+WITH w AS (
+  SELECT split_part(category_code, '.', 1) AS top_category, CAST(date_trunc('week', event_date) AS DATE) AS week,
+         count(*) AS purchases, sum({_CENTS}) AS c
+  FROM {_PURCHASES} WHERE event_date IS NOT NULL GROUP BY 1, 2)
+SELECT a.top_category, a.week, a.purchases, CAST(a.c AS DOUBLE) / 100 AS revenue,
+       CAST(coalesce(b.c, 0) AS DOUBLE) / 100 AS prev_revenue,
+       CASE WHEN coalesce(b.c, 0) <> 0 THEN (a.c - b.c) / b.c * 100 END AS revenue_change_pct
+FROM w a LEFT JOIN w b ON b.top_category = a.top_category AND b.week = a.week - 7
+"""

@@ -198,6 +198,10 @@ def late_row_impact(spark, folder):
     return RV.late_row_impact(enriched(spark, folder))
 
 
+def weekly_category_trend(spark, folder):
+    return RV.weekly_category_trend(enriched(spark, folder))
+
+
 # --- RFM -------------------------------------------------------------------
 
 def anchor_date(spark, folder):

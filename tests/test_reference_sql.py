@@ -55,6 +55,7 @@ CASES = {
     "product_price_changes": (queries.product_price_changes, RV.PRODUCT_PRICE_CHANGES_SQL),
     "brand_switching": (queries.brand_switching, RV.BRAND_SWITCHING_SQL),
     "late_row_impact": (queries.late_row_impact, RV.LATE_ROW_IMPACT_SQL),
+    "weekly_category_trend": (queries.weekly_category_trend, RV.WEEKLY_CATEGORY_TREND_SQL),
     "anchor_date": (queries.anchor_date, R.ANCHOR_DATE_SQL),
     "rfm_scores": (queries.rfm_scores, R.RFM_SCORES_SQL),
     "rfm_segments": (queries.rfm_segments, R.RFM_SEGMENTS_SQL),
@@ -100,7 +101,8 @@ ODD_CASES = ["clean_events", "row_audit", "null_default_audit", "exact_duplicate
              "classification_metrics", "model_run_comparison", "streaming_dedupe", "rfm_incremental_merge",
              "session_funnel", "segment_migration", "category_brand_revenue_rollup", "repeat_purchase_rate",
              "product_price_changes", "csv_event_ingest", "csv_quarantine", "session_summary",
-             "brand_switching", "late_row_impact", "cohort_retention"]
+             "brand_switching", "late_row_impact", "cohort_retention",
+             "weekly_category_trend"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
