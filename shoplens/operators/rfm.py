@@ -25,6 +25,17 @@ def anchor_date(ev: DataFrame) -> DataFrame:
     return ev.agg(F.max("event_date").alias("anchor_date"))
 
 
+def _before_day_end(value) -> Column:
+    """``event_time`` earlier than the end of UTC day ``value`` (a date or ISO text): a filter the scan can use.
+
+    Equivalent to ``event_date <= value`` for dated rows, but on the stored
+    column, so Parquet row groups lying wholly after the day are skipped.
+    """
+    day = dt.date.fromisoformat(value) if isinstance(value, str) else value
+    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+    return F.col("event_time") < F.lit(end)
+
+
 def _as_date(value) -> Column:
     if isinstance(value, Column):
         return value
@@ -65,6 +76,8 @@ def rfm_segments_as_of(ev: DataFrame, as_of="2025-11-01") -> DataFrame:
     """Segments as they stood on ``as_of``, from dated events up to that day only."""
     day = _as_date(as_of)
     past = ev.where(F.col("event_date").isNotNull() & (F.col("event_date") <= day))
+    if not isinstance(as_of, Column):
+        past = past.where(_before_day_end(as_of))
     return rfm_segments(past, as_of=day)
 
 
@@ -95,7 +108,10 @@ def segment_migration(ev: DataFrame, d1="2025-10-31", d2="2025-11-30") -> DataFr
     """
     day1, day2 = _as_date(d1), _as_date(d2)
     early = F.col("event_date") <= day1
-    per_user = (purchases(ev).where(F.col("event_date").isNotNull() & (F.col("event_date") <= day2))
+    bought = purchases(ev).where(F.col("event_date").isNotNull() & (F.col("event_date") <= day2))
+    if not isinstance(d2, Column):
+        bought = bought.where(_before_day_end(d2))
+    per_user = (bought
                 .groupBy("user_id").agg(
                     F.max("event_date").alias("last2"), F.count(F.lit(1)).alias("freq2"),
                     F.sum(C.cents("price")).alias("cents2"),

@@ -53,3 +53,8 @@ def test_distinct_products_per_user_shuffle_on_user_and_product_first(spark, sf0
 def test_hourly_grid_broadcasts_only_the_bounded_aggregate(spark, sf0001):
     plan = _plan(Q.hourly_conversion_grid(spark, sf0001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_as_of_snapshots_bound_event_time_at_the_scan(spark, sf0001):
+    plan = _plan(Q.rfm_segments_as_of(spark, sf0001))
+    assert "LessThan(event_time," in plan
