@@ -56,5 +56,9 @@ def test_hourly_grid_broadcasts_only_the_bounded_aggregate(spark, sf0001):
 
 
 def test_as_of_snapshots_bound_event_time_at_the_scan(spark, sf0001):
-    plan = _plan(Q.rfm_segments_as_of(spark, sf0001))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # show the scan's whole filter list
+    try:
+        plan = _plan(Q.rfm_segments_as_of(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "LessThan(event_time," in plan
