@@ -71,11 +71,12 @@ def brand_revenue_pareto(ev: DataFrame) -> DataFrame:
     """
     sales = brand_sales_cents(ev)
     total = sales.select(F.sum("_cents")).scalar()
-    ranked = global_row_number(sales, _by_revenue(), "rank")
-    cum = running_sum(ranked, [F.col("rank")], {"_cum_cents": "_cents"})
+    # One ordered pass gives both the running revenue and the rank (a running count).
+    cum = running_sum(sales, _by_revenue(), {"_cum_cents": "_cents", "_rank": F.lit(1)})
     share = F.when(total != 0, F.col("_cents") / total * 100)
     cumulative = F.when(total != 0, F.col("_cum_cents") / total * 100)
-    return cum.select("rank", "brand", "revenue", share.alias("share_pct"), cumulative.alias("cumulative_pct"))
+    return cum.select(F.col("_rank").cast("int").alias("rank"), "brand", "revenue", share.alias("share_pct"),
+                      cumulative.alias("cumulative_pct"))
 
 
 def revenue_by(ev: DataFrame, *keys: str) -> DataFrame:
