@@ -121,3 +121,19 @@ def test_count_changes_with_a_hot_key(spark):
             expected[k] += 1
         last[k] = v
     assert got == expected
+
+
+def test_binned_auc_is_null_exactly_when_exact_auc_is(spark):
+    one_class = scored_frame(spark, [(1, 0.2, 0.0), (1, 0.7, 1.0)], run="one")
+    both = scored_frame(spark, SCORED, run="both", start=100)
+    df = one_class.unionByName(both)
+    exact = {r.model_run: r.auc for r in E.roc_auc(df).collect()}
+    binned = {r.model_run: r.auc_est for r in E.roc_auc_binned(df).collect()}
+    assert exact["one"] is None and binned["one"] is None
+    assert binned["both"] == pytest.approx(exact["both"], abs=0.005)
+
+
+def test_calibration_puts_a_perfect_score_in_the_top_bin(spark):
+    df = scored_frame(spark, [(1, 1.0, 1.0), (0, 0.0, 0.0), (1, 0.95, 1.0)])
+    bins = {r.bin: (r.rows, r.purchase_rate) for r in E.score_calibration(df).collect()}
+    assert bins == {9: (2, 1.0), 0: (1, 0.0)}
