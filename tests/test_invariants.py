@@ -73,3 +73,19 @@ def test_reports_ignore_data_layout(ev):
         assert len(first) == len(second)
         for a, b in zip(first, second):
             assert tuple(a) == pytest.approx(tuple(b)) if any(isinstance(v, float) for v in a) else a == b
+
+
+def test_shares_ranks_and_split_stability(ev):
+    shares = [r.share_pct for r in FN.event_shares(ev).collect() if r.share_pct is not None]
+    if shares:
+        assert sum(shares) == pytest.approx(100.0)
+    top8 = RV.top_brands(ev, 8).orderBy("rank").collect()
+    assert [r.rank for r in top8] == list(range(1, len(top8) + 1)) and len(top8) <= 8
+    pareto = RV.brand_revenue_pareto(ev).orderBy("rank").collect()
+    if pareto and pareto[-1].cumulative_pct is not None:
+        assert pareto[-1].cumulative_pct == pytest.approx(100.0)
+        assert [r.rank for r in pareto] == list(range(1, len(pareto) + 1))
+    whole = {r.user_id: (r.split, r.fold) for r in FT.train_test_split(ev).collect()}
+    some = ev.where(F.pmod(F.col("user_id"), F.lit(3)) == 0)
+    part = {r.user_id: (r.split, r.fold) for r in FT.train_test_split(some).collect()}
+    assert part == {u: whole[u] for u in part}
