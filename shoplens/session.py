@@ -29,29 +29,39 @@ def build_session(app_name: str = "shoplens", master: str | None = None, conf: d
     return builder.getOrCreate()
 
 
+# Folder made for a local session that sets none, by application id.
+_own_folders: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for tables, checkpoints and models written by jobs.
 
     It is the cluster's ``spark.checkpoint.dir``, which also becomes the
     context's checkpoint folder for ``DataFrame.checkpoint``.  Only a
-    local-mode session without that setting gets a fresh folder of its own;
-    a cluster session without it is an error, because a machine-local folder
-    is not visible to every executor.
+    local-mode session without that setting gets a fresh folder of its own,
+    the same one for as long as the session lives; a cluster session without
+    it is an error, because a machine-local folder is not visible to every
+    executor.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured and sc.getCheckpointDir():
-        configured = sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or _own_folders.get(sc.applicationId)
     if not configured:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
-        configured = tempfile.mkdtemp(prefix="shoplens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        configured = _own_folders[sc.applicationId] = tempfile.mkdtemp(prefix="shoplens-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of ``path`` on whatever file system holds it, or None if there is no such file."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    return fs.getFileStatus(target) if fs.exists(target) else None
+
+
 # Version of the on-disk layout of job outputs and streaming checkpoints.  A
 # new layout gets new folders, so a query never resumes a checkpoint written
 # by a differently shaped query.
@@ -64,20 +74,16 @@ def job_dir(spark: SparkSession, job: str, source: str, inputs: list[str] | None
     Incremental jobs (streams, the landed-file loader, the buyer merge) are
     bound to their source path, so a rerun resumes from what they already
     processed.  A job whose outputs are reused as a cache passes ``inputs``
-    (e.g. ``DataFrame.inputFiles()``); their names, and for local files
-    their sizes and times, also key the folder, so a rewritten table gets
-    fresh outputs.
+    (e.g. ``DataFrame.inputFiles()``); their names, sizes and times also
+    key the folder, so a rewritten table gets fresh outputs.
     """
     key = os.path.abspath(source) if "://" not in source else source
     if inputs:
-        key += "|" + "\n".join(sorted(_file_key(p) for p in inputs))
+        key += "|" + "\n".join(sorted(_file_key(spark, p) for p in inputs))
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/shoplens/v{LAYOUT_VERSION}/{job}/{tag}"
 
 
-def _file_key(path: str) -> str:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.exists(local):
-        st = os.stat(local)
-        return f"{path}:{st.st_size}:{st.st_mtime_ns}"
-    return path
+def _file_key(spark: SparkSession, path: str) -> str:
+    status = file_status(spark, path)
+    return f"{path}:{status.getLen()}:{status.getModificationTime()}" if status else path

@@ -7,11 +7,10 @@ lets Catalyst prune the scan to the columns a report actually uses.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import schema as S
+from shoplens.session import file_status
 
 
 def table_path(folder: str, name: str) -> str:
@@ -69,7 +68,8 @@ def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path.replace("file:", "")):
+    status = file_status(spark, path)
+    if status and not status.isDirectory():
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
