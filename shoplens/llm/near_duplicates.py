@@ -109,7 +109,8 @@ def _verify(min_similarity: float):
 
 
 def similar_documents(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Class and number of links of every row of ``docs``: ``doc_id, class_id, n_links``.
+    """Class and number of links of every row of ``docs``: ``doc_id, class_id, n_links``
+    (then ``text_id`` and ``label``, the hashes that texts and classes go by).
 
     Two documents are linked if the Jaccard similarity of their sets of
     five-word shingles is at least ``min_similarity``, or if their texts are
@@ -157,4 +158,18 @@ def similar_documents(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -
                 F.coalesce("label", "text_id").alias("label"))
     named = classed.join(classed.groupBy("label").agg(F.min("first_id").alias("class_id")), "label")
     return docs.select("doc_id", text_id.alias("text_id")).join(named, "text_id") \
-        .select("doc_id", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), "text_id")
+        .select("doc_id", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), "text_id", "label")
+
+
+def one_of_each(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each class the one with the smallest text hash stays.
+
+    Of repeated rows and copies the one with the smallest ``doc_id`` stays, a
+    null id only if there is no other.
+    """
+    classes = similar_documents(docs, min_similarity).select("text_id", "label").distinct()
+    best = classes.groupBy("label").agg(F.min("text_id").alias("_best")).select("_best")
+    text_id = F.xxhash64(or_empty("text"))
+    stay = docs.withColumn("_text", text_id).join(best, F.col("_text") == F.col("_best"), "left_semi")
+    first = F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), "doc_id"))
+    return stay.groupBy("_text").agg(first.alias("_row")).select("_row.*")

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import mixing, quality, secrets, sharding
+from shoplens.llm import decontamination, language_model, mixing, near_duplicates, quality, repeats, secrets, sharding, toxicity
 from shoplens.llm.text import or_empty, words
 from shoplens.session import shared_dir
 from shoplens.sources.tables import table_path
@@ -60,3 +60,33 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return quality.quality_rules(docs, read(spark, folder, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+
+
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages found elsewhere are taken out."""
+    kept = repeats.without_repeats(read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; a fifth of the ids is held out of training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
+    return language_model.score_texts(read(spark, folder, "documents"), held_out)
+
+
+def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of every document, graded as in ``labels``, and whether it is worth a reviewer's look."""
+    graded = read(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    scored = toxicity.severity(read(spark, folder, "documents"), graded)
+    return scored.withColumn("toxic", F.col("severity") >= toxicity.FLAGGED_SEVERITY)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and the place."""
+    return decontamination.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def similar_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of similar documents that each document belongs to, and its number of links."""
+    return near_duplicates.similar_documents(read(spark, folder, "documents")).select("doc_id", "class_id", "n_links")

@@ -1,8 +1,9 @@
 """Grade how severe a text is, by cumulative-link ordinal regression.
 
 The chance that a text's grade is at most k is logistic(threshold k - score).
-The score sums one weight per distinct word, hashed into ``FEATURES`` cells;
-all grades share the weights and the thresholds are kept in order.  The model
+The score sums one weight per distinct word beginning (so that inflected forms
+count as one), hashed into ``FEATURES`` cells; all grades share the weights, and
+the thresholds are kept in order.  The model
 is fitted on a bounded sample of labelled documents and applied to all.
 """
 
@@ -12,22 +13,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm import arrays
-from shoplens.llm.text import word_hashes
+from shoplens.llm.text import bind, or_empty, words
 
 FEATURES = 1 << 18
+BEGINNINGS = (4, 6)  # characters of a word that make a feature
 TRAINING_SAMPLE = 6_000
 MIN_DOCUMENTS = 5  # a word in fewer training documents has no weight
-STEPS, RATE, PENALTY = 300, 0.05, 2e-4
+FLAGGED_SEVERITY = 0.2
+STEPS, RATE, PENALTY = 300, 0.05, 5e-5
 
 
-def distinct_cells(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row number and feature cell of every distinct word of every row."""
+def features(text: str) -> Column:
+    """Hashes of the beginnings of all words, in lower case."""
+    return bind(words(F.lower(or_empty(text))), lambda w: F.concat(
+        *[F.transform(w, lambda x: F.xxhash64(F.substring(x, 1, n))) for n in BEGINNINGS]))
+
+
+def distinct_cells(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and feature cell of every distinct feature of every row."""
     row = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
-    both = np.unique(row * np.uint64(FEATURES) + words % np.uint64(FEATURES))
+    both = np.unique(row * np.uint64(FEATURES) + hashes % np.uint64(FEATURES))
     return (both // np.uint64(FEATURES)).astype(np.int64), (both % np.uint64(FEATURES)).astype(np.int64)
 
 
@@ -80,7 +89,7 @@ def severity(docs: DataFrame, graded: DataFrame, sample: int = TRAINING_SAMPLE)
     chosen = graded.where(F.col("doc_id").isNotNull() & F.col("grade").isNotNull()) \
         .groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     known = docs.join(F.broadcast(chosen), "doc_id").select("grade", F.array_distinct(F.transform(
-        word_hashes("text"), lambda h: F.pmod(h, F.lit(FEATURES)).cast("int"))).alias("cells")).toArrow().combine_chunks()
+        features("text"), lambda h: F.pmod(h, F.lit(FEATURES)).cast("int"))).alias("cells")).toArrow().combine_chunks()
     if len(known):
         cells = known.column("cells").combine_chunks()
         lengths = np.diff(cells.offsets.to_numpy())
@@ -102,4 +111,4 @@ def severity(docs: DataFrame, graded: DataFrame, sample: int = TRAINING_SAMPLE)
                     pa.array(chances.argmax(axis=1).astype(np.int32))], ["doc_id", "severity", "grade"])
 
     schema = docs.select("doc_id").schema.add("severity", "double").add("grade", "integer")
-    return docs.select("doc_id", word_hashes("text").alias("words")).mapInArrow(score, schema)
+    return docs.select("doc_id", features("text").alias("words")).mapInArrow(score, schema)
