@@ -82,7 +82,7 @@ def cart_to_purchase_lag(ev: DataFrame, accuracy: int = 10000) -> DataFrame:
     approximate (values that occur, rank error at most 1/accuracy), so no
     category's pairs are ever gathered in one place.
     """
-    dated = ev.where(F.col("event_time").isNotNull())
+    dated = ev.where(F.col("event_time").isNotNull() & F.col("event_type").isin("cart", "purchase"))
     is_cart = F.col("event_type") == F.lit("cart")
     is_purchase = F.col("event_type") == F.lit("purchase")
     pairs = dated.groupBy("user_id", "product_id").agg(

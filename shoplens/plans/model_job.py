@@ -44,15 +44,17 @@ def run_model_job(events: DataFrame, out_dir: str, prepared: DataFrame | None =
     """Run the whole propensity job over a raw event log and write its outputs.
 
     ``prepared`` may pass the cleaned, enriched events when the caller has
-    them already (persisted).  Returns the path of each written table.
+    them already.  Returns the path of each written table.
     Fails (and reports nothing) if any step fails, including a training set
     with a single label class.
     """
     spark = events.sparkSession
-    ev = (prepared if prepared is not None else prepared_events(events)).persist(StorageLevel.MEMORY_AND_DISK)
+    ev = prepared if prepared is not None else prepared_events(events)
+    # One row per user; the event log itself is never kept.
+    profiles = FT.user_features(ev).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = None
     try:
-        records = ev.count()
-        profiles = FT.user_features(ev).persist(StorageLevel.MEMORY_AND_DISK)
+        records = profiles.agg(F.coalesce(F.sum("total_events"), F.lit(0))).first()[0]
         tuned = PR.tune_forest(profiles)
         scored = PR.score(tuned.model, tuned.test).persist(StorageLevel.MEMORY_AND_DISK)
         paths = {name: f"{out_dir}/{name}" for name in OUTPUTS}
@@ -61,11 +63,10 @@ def run_model_job(events: DataFrame, out_dir: str, prepared: DataFrame | None =
         tuned.importances(spark).write.mode("overwrite").parquet(paths["feature_importance"])
         PR.save_model(tuned.model, f"{out_dir}/model")
         model_card(records, tuned, scored).write.mode("overwrite").parquet(paths["model_card"])
-        scored.unpersist()
-        profiles.unpersist()
     finally:
-        if prepared is None:
-            ev.unpersist()
+        if scored is not None:
+            scored.unpersist()
+        profiles.unpersist()
     paths["model"] = f"{out_dir}/model"
     return paths
 

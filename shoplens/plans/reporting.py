@@ -44,7 +44,7 @@ REPORT_JOB_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.Str
 def run_report_job(raw: DataFrame, out_dir: str, parallelism: int = 4) -> DataFrame:
     """Clean the log, write every report table and the propensity model outputs.
 
-    The enriched events are persisted once and shared by all reports.  The
+    Every report reads just the columns it needs from the log.  The
     report writes and the model job are independent Spark jobs, submitted
     together from a small thread pool so the cluster works on them side by
     side.  Any failing step raises, so the job never reports partial
@@ -52,7 +52,7 @@ def run_report_job(raw: DataFrame, out_dir: str, parallelism: int = 4) -> DataFr
     earlier output.  Returns one row per report with the row count read back.
     """
     spark = raw.sparkSession
-    ev = P.prepared_events(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    ev = P.prepared_events(raw)
     segments = R.rfm_segments(ev).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = {
@@ -78,7 +78,6 @@ def run_report_job(raw: DataFrame, out_dir: str, parallelism: int = 4) -> DataFr
         write_report(spark.read.parquet(model_paths["model_card"]), out_dir, "propensity_model_job")
     finally:
         segments.unpersist()
-        ev.unpersist()
     names = list(tables) + ["cv_results", "propensity_scores", "feature_importance", "propensity_model_job"]
     counts = [(name, read_report(spark, out_dir, name).count()) for name in names]
     return spark.createDataFrame(counts, REPORT_JOB_SCHEMA)

@@ -13,7 +13,9 @@ from shoplens.streaming import jobs as J
 
 
 # Files per micro-batch: a backlog is worked off in bounded batches (the
-# available-now trigger still processes everything that is there).
+# available-now trigger still processes everything that is there).  Streams
+# with a watermark take the whole backlog as one batch instead: files need not
+# be in order of arrival, and a later batch would drop their rows as late.
 FILES_PER_BATCH = 100
 
 
@@ -35,8 +37,7 @@ def streaming_event_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly funnel counts by event time, tolerating two hours of lateness."""
-    return J.hourly_funnel(*_args(spark, folder, "streaming_hourly_funnel"),
-                 max_files_per_trigger=FILES_PER_BATCH)
+    return J.hourly_funnel(*_args(spark, folder, "streaming_hourly_funnel"))
 
 
 def streaming_brand_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,8 +48,7 @@ def streaming_brand_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned stream with exact re-deliveries removed."""
-    return J.dedupe_events(*_args(spark, folder, "streaming_dedupe"),
-                 max_files_per_trigger=FILES_PER_BATCH)
+    return J.dedupe_events(*_args(spark, folder, "streaming_dedupe"))
 
 
 # Reference SQL (DuckDB dialect) for the final state of each stream.

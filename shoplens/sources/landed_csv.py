@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from shoplens.schema import CSV_FIELDS, CSV_HEADER
 
 # Split on commas that are followed by an even number of double quotes,
-# i.e. commas outside quoted fields.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# i.e. commas outside quoted fields.  Possessive, so that a line with
+# thousands of quotes needs neither backtracking nor stack.
+_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 _TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
 _INTEGER = r"^-?\d+$"
 _DECIMAL = r"^-?\d+(\.\d+)?$"
@@ -53,7 +54,7 @@ def _as_int(text: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every line: ``status`` is 'skip', 'valid' or 'invalid', with typed fields and a reason."""
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), "^\ufeff", "")
+    text = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r\z", ""), "^\ufeff", "")
     staged = lines.withColumn("_text", text)
     skip = (F.col("_text") == F.lit("")) | (F.col("_text") == F.lit(CSV_HEADER))
     # Most lines hold no quote at all and take the plain split; only lines
@@ -136,11 +137,13 @@ def ingest(lines: DataFrame, out_dir: str) -> str | None:
         chosen = chosen.join(manifest.select("file_name"), "file_name", "left_anti")
     # One row per new file, used three times below: computed once.
     chosen = chosen.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = chosen.agg(F.count(F.lit(1)).alias("n"), F.max("landed_at").alias("last")).first()
+    stats = chosen.agg(F.count(F.lit(1)).alias("n"), F.max("landed_at").alias("last"),
+                       F.bit_xor(F.xxhash64("file_name", "landed_at")).alias("files")).first()
     if not stats["n"]:
         chosen.unpersist()
         return None
-    load_id = f"{stats['last']:%Y%m%dT%H%M%S%f}-{stats['n']}"
+    # The hash covers every file's name and landing time: only the same files give the same load.
+    load_id = f"{stats['last']:%Y%m%dT%H%M%S%f}-{stats['n']}-{stats['files'] & (1 << 64) - 1:016x}"
     # Parsed once and kept while both outputs are written (recomputed from the
     # lines if an executor holding part of it is lost).
     parsed = parse_lines(lines_of_first_deliveries(lines, chosen)).persist(StorageLevel.MEMORY_AND_DISK)

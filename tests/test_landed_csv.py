@@ -113,3 +113,16 @@ def test_ingest_loads_each_file_once(spark, scratch_dir):
     L.ingest(later, out)
     rows = sorted((r.file_name, r.product_id) for r in L.committed(spark, out, "events").collect())
     assert rows == [("a.csv", 1), ("b.csv", 7)]
+
+
+def test_loads_with_equal_time_and_size_both_stay_and_quotes_are_cheap(spark, scratch_dir):
+    schema = "file_name string, line_no bigint, line string, landed_at timestamp"
+    at = dt.datetime(2025, 9, 1)
+
+    def lines(name, brand):
+        return spark.createDataFrame([(name, 1, CSV_HEADER, at), (name, 2, (
+            f'2025-09-01 00:00:00 UTC,view,1000001,2000000000000000001,,{brand},1.50,500000001,s\r'), at)], schema)
+
+    first, second = lines("a.csv", '"' + '""' * 20_000 + '"'), lines("b.csv", "kalo")
+    assert L.ingest(first, scratch_dir) != L.ingest(first.union(second), scratch_dir)
+    assert L.committed(spark, scratch_dir, "events").count() == 2
