@@ -151,14 +151,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     are unknown.
     """
     spark = docs.sparkSession
-    folder = f"{shared_dir(spark)}/shoplens/llm/words-{uuid.uuid4().hex}"
+    folder = f"{shared_dir(spark)}/shoplens/llm/language-model-{uuid.uuid4().hex}"
     texts = docs.select("doc_id", held_out.alias("held_out"), F.xxhash64(or_empty("text")).alias("text_id"), "text")
     training = texts.where(~F.col("held_out"))
     short = training.select(F.explode(words(lower_ascii("text"))).alias("word")).where(F.length("word") <= CONTEXT_WORD_CHARS)
     frequent = short.groupBy("word").count().orderBy(F.desc("count"), "word").limit(CONTEXTS - 1)
     known = np.sort(np.array([r[0] for r in frequent.select(F.xxhash64("word")).collect()], np.int64).view(np.uint64))
-    count_words(training.select(tokens("text").alias("tokens")), known).write.parquet(folder)
-    counted = spark.read.parquet(folder)
+    count_words(training.select(tokens("text").alias("tokens")), known).write.parquet(f"{folder}/words")
+    counted = spark.read.parquet(f"{folder}/words")
 
     def totals(history: list[Totals]) -> Totals:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,24 +228,26 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                     pa.array(np.bincount(at, minlength=last - first)), pa.array(base), pa.array(score),
                     pa.ListArray.from_arrays(np.searchsorted(rest, bounds).astype(np.int32), signed[rest]),
                     pa.ListArray.from_arrays(np.searchsorted(rest, bounds).astype(np.int32), context[rest].astype(np.int8))],
-                    ["text_id", "n_tokens", "n_known", "base", "score", "words", "contexts"])
+                    ["text_id", "n_tokens", "n_known", "base_score", "score", "words", "contexts"])
 
-    found = texts.select("text_id", tokens("text").alias("tokens")).mapInArrow(
-        look_up, "text_id long, n_tokens long, n_known long, base double, score double, words array<long>, contexts array<tinyint>")
+    texts.select("text_id", tokens("text").alias("tokens")).mapInArrow(
+        look_up, "text_id long, n_tokens long, n_known long, base_score double, score double, words array<long>, contexts array<tinyint>") \
+        .write.parquet(f"{folder}/looked_up")  # read twice below
+    found = spark.read.parquet(f"{folder}/looked_up")
     # Every copy of a text adds the same sums, so the mean over copies is the text's own.
     by_text = found.groupBy("text_id").agg(F.count(F.lit(1)).alias("copies"), F.max("n_tokens").alias("n_tokens"),
-                                           *[F.max(c).alias(c) for c in ("n_known", "base", "score")])
+                                           *[F.max(c).alias(c) for c in ("n_known", "base_score", "score")])
     rare = found.select("text_id", F.explode(F.arrays_zip("words", "contexts")).alias("_t")) \
         .select("text_id", F.col("_t.words").alias("word"), F.col("_t.contexts").alias("context"))
     unknown = F.get(F.array(*[F.lit(float(np.log10(x))) for x in unseen]), F.col("context").cast("int"))
     sums = rare.join(model.where(F.col("n") <= least), "word", "left").groupBy("text_id").agg(
-        F.count("n").alias("_n_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(base_total))).alias("_base"),
+        F.count("n").alias("_n_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(base_total))).alias("_base_score"),
         F.sum(F.coalesce(F.get("logs", F.col("context").cast("int")).cast("double"), unknown)).alias("_score"))
 
     def total(name: str) -> Column:
         return F.col(name) + F.coalesce(F.col(f"_{name}") / F.col("copies"), F.lit(0))
 
     scored = by_text.join(sums, "text_id", "left").select(
-        "text_id", "n_tokens", total("n_known").cast("long").alias("n_known"), total("base").alias("base_score"), total("score").alias("score"))
+        "text_id", "n_tokens", total("n_known").cast("long").alias("n_known"), total("base_score").alias("base_score"), total("score").alias("score"))
     return texts.select("doc_id", "held_out", "text_id").join(scored, "text_id").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(n_train)).cast("long").alias("train_tokens"), "base_score", "score")
