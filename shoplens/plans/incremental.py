@@ -1,19 +1,14 @@
-"""A per-buyer purchase summary kept current by merging batches of events.
-
-The buyer table (``last_purchase_date``, ``frequency``, ``monetary`` per
-user_id) is versioned: version k+1 is version k merged with the purchases of
-the batches not merged yet, where a batch is one UTC event date (undated
-rows form their own batch).  The merge is a full outer join on user_id of
-the current table with one pre-aggregated row per user of the new batches:
-new buyers are inserted, known buyers updated, no user twice.
-
-The batch log records which batches each version merged; the log entry is
-written after the table version, so a version without a log entry is not
-committed and a rerun rewrites it.  Batches already in the log are skipped,
-so merging a batch twice changes nothing.  Because the merged quantities
-(latest date, counts, sums of cents) combine associatively, merging the
-pending batches together gives the same table as merging them one by one in
-date order.
+"""A per-buyer purchase summary kept current as the event log grows.
+
+Purchases are totalled per event date and buyer (undated ones are a date of
+their own).  The batch log records how many purchases each date's totals cover.
+A run counts the log's purchases per date, totals the dates whose count
+differs again, and adds them as a new version; the buyer table sums each
+date's newest totals.  Late and undated purchases therefore count whenever
+they arrive, and a run that finds nothing new changes nothing.
+
+The log entry is written after the totals it describes, so a version without
+an entry does not count and a rerun rewrites it.
 """
 
 from __future__ import annotations
@@ -28,6 +23,8 @@ from shoplens.session import job_dir
 from shoplens.sources.tables import shop_events_in
 
 UNDATED = "undated"
+_LOG = "batch string, purchases bigint, v int"
+_TOTALS = "batch string, user_id bigint, last_purchase_date date, frequency bigint, _cents bigint, v int"
 
 
 def batch_key() -> F.Column:
@@ -35,61 +32,57 @@ def batch_key() -> F.Column:
     return F.coalesce(C.utc_date("event_time").cast("string"), F.lit(UNDATED))
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        table = spark.read.schema(schema).parquet(path)
+        table.schema
+        return table
+    except AnalysisException:  # nothing merged yet
+        return spark.createDataFrame([], schema)
 
 
-def committed_version(spark: SparkSession, out_dir: str) -> int:
-    log = _read(spark, f"{out_dir}/log")
-    if log is None:
-        return 0
-    return log.agg(F.max("v")).first()[0] or 0
+def newest_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``batch, v, purchases``: the version that holds each date's current totals, one row per date."""
+    return _read(spark, f"{out_dir}/log", _LOG).groupBy("batch") \
+        .agg(F.max("v").alias("v"), F.max_by("purchases", "v").alias("purchases"))
 
 
 def buyer_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The buyer table at its latest committed version."""
-    version = committed_version(spark, out_dir)
-    if version == 0:
-        return spark.createDataFrame([], "user_id bigint, last_purchase_date date, frequency bigint, monetary double")
-    state = spark.read.parquet(f"{out_dir}/state/v={version}")
-    return state.select("user_id", "last_purchase_date", "frequency", C.money("_cents").alias("monetary"))
+    """Last purchase date, number of purchases and money spent of every buyer."""
+    newest = newest_batches(spark, out_dir).select("batch", "v")
+    current = _read(spark, f"{out_dir}/totals", _TOTALS).join(F.broadcast(newest), ["batch", "v"])
+    return current.groupBy("user_id").agg(
+        F.max("last_purchase_date").alias("last_purchase_date"), F.sum("frequency").alias("frequency"),
+        C.money(F.sum("_cents")).alias("monetary"))
 
 
 def merge_new_batches(raw: DataFrame, out_dir: str) -> int:
-    """Merge every batch of ``raw`` not merged before; returns the committed version."""
+    """Total the dates whose purchases changed since the last run; returns the committed version.
+
+    ``raw`` is the whole event log, which only grows: a date is recognised as
+    changed by its number of purchases.
+    """
     spark = raw.sparkSession
-    version = committed_version(spark, out_dir)
-    events = clean_events(raw).withColumn("batch", batch_key())
-    log = _read(spark, f"{out_dir}/log")
-    if log is not None:
-        events = events.join(F.broadcast(log.select("batch").distinct()), "batch", "left_anti")  # one row per day
-    pending = events.select("batch").distinct()
-    if not pending.take(1):
+    version = _read(spark, f"{out_dir}/log", _LOG).agg(F.max("v")).first()[0] or 0
+    bought = purchases(clean_events(raw)).withColumn("batch", batch_key())
+    known = newest_batches(spark, out_dir).select("batch", "purchases")
+    counts = bought.groupBy("batch").agg(F.count(F.lit(1)).alias("purchases"))
+    changed = [row.batch for row in counts.join(F.broadcast(known), ["batch", "purchases"], "left_anti").collect()]  # dates
+    if not changed:
         return version
-    delta = purchases(events).groupBy("user_id").agg(
-        F.max(C.utc_date("event_time")).alias("d_last"), F.count(F.lit(1)).alias("d_freq"),
-        F.sum(C.cents("price")).alias("d_cents"))
-    if version:
-        state = spark.read.parquet(f"{out_dir}/state/v={version}")
-        merged = state.join(delta, "user_id", "full_outer").select(
-            "user_id",
-            F.greatest("last_purchase_date", "d_last").alias("last_purchase_date"),
-            (F.coalesce("frequency", F.lit(0)) + F.coalesce("d_freq", F.lit(0))).alias("frequency"),
-            (F.coalesce("_cents", F.lit(0)) + F.coalesce("d_cents", F.lit(0))).alias("_cents"))
-    else:
-        merged = delta.select("user_id", F.col("d_last").alias("last_purchase_date"),
-                              F.col("d_freq").alias("frequency"), F.col("d_cents").alias("_cents"))
     nxt = version + 1
-    merged.write.mode("overwrite").parquet(f"{out_dir}/state/v={nxt}")
-    pending.write.mode("overwrite").parquet(f"{out_dir}/log/v={nxt}")
+    totals = f"{out_dir}/totals/v={nxt}"
+    bought.where(F.col("batch").isin(changed)).groupBy("batch", "user_id").agg(
+        F.max(C.utc_date("event_time")).alias("last_purchase_date"), F.count(F.lit(1)).alias("frequency"),
+        F.sum(C.cents("price")).alias("_cents")).write.mode("overwrite").parquet(totals)
+    # Counted from what was written, so the log entry fits the totals even if events arrived in between.
+    spark.read.parquet(totals).groupBy("batch").agg(F.sum("frequency").alias("purchases")) \
+        .write.mode("overwrite").parquet(f"{out_dir}/log/v={nxt}")
     return nxt
 
 
 def rfm_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the not-yet-merged date batches of the log into the buyer table and return it."""
+    """Bring the buyer table up to date with the log and return it."""
     out = job_dir(spark, "rfm_incremental_merge", folder)
     merge_new_batches(shop_events_in(spark, folder), out)
     return buyer_table(spark, out)

@@ -31,7 +31,20 @@ def test_incremental_merge_equals_full_recomputation(spark, sf0001, scratch_dir)
     assert _rows(table) == _rows(INC.buyer_table(spark, fresh))
 
 
-def test_daily_partitions_rerun_replaces_only_touched_dates(spark, sf0001, scratch_dir):
+def test_merges_of_a_growing_log_count_late_and_undated_purchases(spark, sf0001, scratch_dir):
+    raw = shop_events_in(spark, sf0001)
+    out, fresh = os.path.join(scratch_dir, "grown"), os.path.join(scratch_dir, "whole")
+    for version, day in enumerate(("2025-10-01", "2025-11-01", "2026-01-01"), 1):
+        arrived = raw.where(F.col("received_at") < F.lit(day).cast("timestamp"))
+        assert INC.merge_new_batches(arrived, out) == version
+        assert INC.merge_new_batches(arrived, out) == version
+    INC.merge_new_batches(raw, fresh)
+    grown = _rows(INC.buyer_table(spark, out))
+    assert grown == _rows(INC.buyer_table(spark, fresh))
+    assert sum(r[2] for r in grown) == P.purchases(P.clean_events(raw)).count()
+
+
+def test_daily_partitions_rerun(spark, sf0001, scratch_dir):
     ev = P.prepared_events(shop_events_in(spark, sf0001))
     path = os.path.join(scratch_dir, "daily")
     RP.write_daily_partitions(ev, path)
