@@ -65,7 +65,7 @@ def file_status(spark: SparkSession, path: str):
 # Version of the on-disk layout of job outputs and streaming checkpoints.  A
 # new layout gets new folders, so a query never resumes a checkpoint written
 # by a differently shaped query.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def job_dir(spark: SparkSession, job: str, source: str, inputs: list[str] | None = None) -> str:

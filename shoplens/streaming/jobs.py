@@ -16,10 +16,8 @@ the same final table: no row lost, none written twice.
   still open at the end are read from the checkpointed state.  Rows older
   than the watermark are dropped by Spark, so every row within two hours of
   the newest event seen is counted.
-* ``dedupe_events``: exact re-deliveries removed by a streaming aggregation
-  on all columns with a watermark on ``received_at`` (a re-delivery carries
-  its original's ``received_at``): copies are combined before the shuffle,
-  state stays bounded, and each distinct row is appended once.
+* ``dedupe_events``: each micro-batch writes its distinct rows that earlier
+  batches have not stored, to a folder named after the batch.
 """
 
 from __future__ import annotations
@@ -27,6 +25,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from shoplens.functions import columns as C
 from shoplens.operators.prepare import clean_events
@@ -136,32 +135,31 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
         .select("window_start", "c.views", "c.carts", "c.purchases")
 
 
-def dedupe_events(spark: SparkSession, source: str, out_dir: str, lateness: str = "1 hour",
+def dedupe_events(spark: SparkSession, source: str, out_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Cleaned rows with exact re-deliveries removed, appended to ``out_dir/deduped``.
 
-    The stream is grouped on all ten columns, ``received_at`` among them,
-    with a watermark on ``received_at``: a streaming aggregation combines
-    copies inside each task before its shuffle, so even a group of copies
-    holding a large share of the input costs one row per task.  Append mode
-    writes each distinct row once, when the watermark passes its
-    ``received_at`` (its state is then dropped); rows still waiting when the
-    available input is exhausted are read from the checkpointed state.
+    Each micro-batch writes its distinct rows that no earlier batch stored,
+    into a folder of its own.  A re-delivery carries its original's
+    ``received_at``, so only the stored rows of the batch's days are read for
+    the comparison.  It needs no watermark: files may come in any order, and a
+    row counts however late it is.  A replayed batch overwrites its own folder
+    and compares with earlier ones only, so it gives the same result.
     """
-    stream = cleaned_stream(spark, source, max_files_per_trigger)
-    distinct = (stream.withWatermark("received_at", lateness).groupBy(*EVENT_COLUMNS)
-                .agg(F.count(F.lit(1)).alias("_copies")).select(*EVENT_COLUMNS))
-    checkpoint = f"{out_dir}/_checkpoint/dedupe"
-    _run(distinct.writeStream.format("parquet").outputMode("append"), checkpoint, f"{out_dir}/deduped")
-    written = _read(spark, f"{out_dir}/deduped", SHOP_EVENTS)
-    return written.unionByName(pending_rows(spark, checkpoint))
+    path = f"{out_dir}/deduped"
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        day = C.utc_date("received_at")
+        days = [row.day for row in batch.select(day.alias("day")).distinct().collect()]  # one row per day
+        stored = _read(batch.sparkSession, path, STORED_ROWS).where(
+            (F.col("batch") < batch_id) & (F.col("day").isin([d for d in days if d]) | F.col("day").isNull()))
+        # Copies inside the batch go first, combined within each task before the shuffle.
+        batch.distinct().subtract(stored.select(*EVENT_COLUMNS)).withColumn("day", day) \
+            .write.mode("overwrite").partitionBy("day").parquet(f"{path}/batch={batch_id}")
 
-def pending_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Distinct rows held in the dedupe state of ``checkpoint`` (not yet written)."""
-    try:
-        state = spark.read.format("statestore").load(checkpoint)
-        state.schema
-    except (AnalysisException, SparkRuntimeException):  # no committed micro-batch yet
-        return spark.createDataFrame([], SHOP_EVENTS)
-    return state.select(*[F.col(f"key.{c}").cast(SHOP_EVENTS[c].dataType).alias(c) for c in EVENT_COLUMNS])
+    _run(cleaned_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write),
+         f"{out_dir}/_checkpoint/dedupe")
+    return _read(spark, path, STORED_ROWS).select(*EVENT_COLUMNS)
+
+
+STORED_ROWS = StructType([*SHOP_EVENTS, StructField("batch", LongType()), StructField("day", DateType())])

@@ -9,10 +9,12 @@ import shutil
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import funnel as FN
 from shoplens.operators import prepare as P
 from shoplens.operators import revenue as RV
+from shoplens.plans import streams
 from shoplens.sources.tables import read_shop_events, shop_events_in
 from shoplens.streaming import jobs as J
 
@@ -97,7 +99,31 @@ def test_dedupe_and_hourly_funnel(spark, split_log, scratch_dir):
         assert low[(start, kind)] <= value <= n, (start, kind, sorted(got)[:3], sorted(got)[-3:], len(got))
 
 
-def test_jobs_over_an_empty_source_return_empty_tables(spark, scratch_dir):
+def test_dedupe_of_files_out_of_order_in_single_batches(spark, split_log, scratch_dir):
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    os.makedirs(src)
+    for age, name in enumerate(split_log):  # the newest rows are in the oldest file
+        shutil.copy(name, src)
+        os.utime(os.path.join(src, os.path.basename(name)), (2_000_000 - age * 1000,) * 2)
+    expected = _rows(P.clean_events(read_shop_events(spark, src)).distinct())
+    assert _rows(J.dedupe_events(spark, src, out, max_files_per_trigger=1)) == expected
+    # The same rows delivered again, after a restart, add nothing.
+    shutil.copy(split_log[1], os.path.join(src, "again.parquet"))
+    assert _rows(J.dedupe_events(spark, src, out, max_files_per_trigger=1)) == expected
+
+
+def test_hourly_funnel_counts_many_files_in_reverse_order(spark, sf0001, scratch_dir):
+    src = os.path.join(scratch_dir, "shop_events.parquet")
+    shop_events_in(spark, sf0001).repartitionByRange(120, F.desc("received_at")).write.parquet(src)
+    for name in glob.glob(os.path.join(src, "*.parquet")):  # modified in the order of the names: newest rows first
+        age = int(os.path.basename(name).split("-")[1])
+        os.utime(name, (1_000_000 + age * 1000,) * 2)
+    hourly = streams.streaming_hourly_funnel(spark, scratch_dir)
+    dated = P.clean_events(read_shop_events(spark, src)).where("event_time is not null")
+    assert hourly.agg(F.sum("views")).first()[0] == dated.where("event_type = 'view'").count()
+
+
+def test_jobs_over_an_empty_source(spark, scratch_dir):
     src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
     os.makedirs(src)
     assert J.ingest_events(spark, src, out).count() == 0
