@@ -45,6 +45,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(_unix_day(ts))
 
 
+def unix_hour(ts: Column | str) -> Column:
+    """Whole hours since 1970-01-01 00:00 UTC."""
+    return F.floor(F.unix_seconds(ts) / 3600)
+
+
 def utc_day_of_week(ts: Column | str) -> Column:
     """Day of week in UTC, 1 = Sunday ... 7 = Saturday (1970-01-01 was a Thursday)."""
     return (F.pmod(_unix_day(ts) + 4, F.lit(7)) + 1).cast("int")

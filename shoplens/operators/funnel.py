@@ -243,15 +243,16 @@ def session_summary(ev: DataFrame) -> DataFrame:
     seen in the session and ``users`` the number of distinct users (normally
     1); first and last event time ignore undated rows; ``duration_sec`` is
     their difference in whole seconds.  Reached flags use exact event types.
-    One aggregation keyed by session; its two distinct counts are planned on
-    (session, value) first, so a very long session is spread over tasks.
+    Events are first reduced to one row per session, user and product, which
+    the two distinct counts then work on.
     """
-    first, last = F.min("event_time"), F.max("event_time")
-    agg = (ev.where(F.col("user_session").isNotNull()).groupBy("user_session")
-           .agg(F.min("user_id").alias("user_id"), F.count_distinct("user_id").alias("users"),
-                first.alias("first_event"), last.alias("last_event"), F.count(F.lit(1)).alias("events"),
-                F.count_distinct("product_id").alias("products"),
-                *[type_count(s).alias(f"_{s}") for s in FUNNEL_STAGES]))
+    per_product = ev.where(F.col("user_session").isNotNull()).groupBy("user_session", "user_id", "product_id").agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last"), F.count(F.lit(1)).alias("_n"),
+        *[type_count(s).alias(f"_{s}") for s in FUNNEL_STAGES])
+    agg = per_product.groupBy("user_session").agg(
+        F.min("user_id").alias("user_id"), F.count_distinct("user_id").alias("users"),
+        F.min("_first").alias("first_event"), F.max("_last").alias("last_event"), F.sum("_n").alias("events"),
+        F.count_distinct("product_id").alias("products"), *[F.sum(f"_{s}").alias(f"_{s}") for s in FUNNEL_STAGES])
     duration = F.unix_seconds("last_event") - F.unix_seconds("first_event")
     return agg.select("user_session", "user_id", "users", "first_event", "last_event", duration.alias("duration_sec"),
                       "events", "products", *[(F.col(f"_{s}") > 0).cast("int").alias(f"reached_{s}")

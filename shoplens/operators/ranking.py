@@ -73,28 +73,29 @@ def running_sum(df: DataFrame, order: list[Column], values: dict[str, Column | s
     return out.drop(_PART, _POS, *[f"_v_{o}" for o in vals], *[f"_o_{o}" for o in vals])
 
 
-def count_changes(df: DataFrame, key: str | list[str], order: list[Column], value: str) -> DataFrame:
-    """Per key: how often ``value`` differs from the previous row's in ``order`` (nulls compare equal).
-
-    A window per key would put a hot key's rows in one task.  Instead the
-    rows are range-sorted by (key, order) into slices; changes inside a
-    slice come from a window over that slice only, and the change across a
-    slice boundary compares the first row of a key in a slice with the last
-    row of the same key in the slice before (a key's rows are contiguous, so
-    if it occurs earlier it occurs in the previous slice).  ``order`` must
-    make rows unique within a key.  ``key`` may name several columns.
+def count_changes(df: DataFrame, key: str | list[str], order: list[Column], value: str, part: Column) -> DataFrame:
+    """Per key: ``rows``, ``first`` and ``last`` value in ``order``, and ``changes``: how often ``value`` differs
+    from the row before (nulls compare equal).
+
+    ``part`` is a coarse step of ``order``, such as the hour of a time: it must
+    not fall while ``order`` rises.  Changes are counted in a window per key and
+    part, so a hot key's rows are spread over as many tasks as it has parts;
+    a second window, over one row per part, adds the changes from part to part.
+    ``order`` must make rows unique within a key, except for equal values.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    slices = _sorted_slices(df, [F.col(k) for k in keys] + order)
-    in_slice = Window.partitionBy(_PART, *keys).orderBy(_POS)
-    local = slices.select(_PART, _POS, *keys, value, F.lag(value).over(in_slice).alias("_prev"),
-                          (F.row_number().over(in_slice) == 1).alias("_head"))
-    inner = local.groupBy(*keys).agg(F.count_if(~F.col("_head") & ~F.col(value).eqNullSafe(F.col("_prev")))
-                                     .alias("_inner"))
-    heads = local.where("_head").select(_PART, *keys, F.col(value).alias("_first"))
-    tails = slices.groupBy(_PART, *keys).agg(F.max_by(value, _POS).alias("_last")) \
-        .select((F.col(_PART) + 1).alias(_PART), *keys, "_last")
-    edges = heads.join(tails, [_PART, *keys]).groupBy(*keys) \
-        .agg(F.count_if(~F.col("_first").eqNullSafe(F.col("_last"))).alias("_edge"))
-    changes = F.col("_inner") + F.coalesce("_edge", F.lit(0))
-    return inner.join(edges, keys, "left").select(*keys, changes.alias("changes"))
+    at, here = F.struct(*order), F.struct(F.col(value).alias("value"))
+
+    def differs(now: Column, before: Column) -> Column:
+        return before.isNotNull() & ~now.eqNullSafe(before)
+
+    stepped = df.withColumn("_part", part).withColumn("_now", here) \
+        .withColumn("_before", F.lag("_now").over(Window.partitionBy(*keys, "_part").orderBy(*order)))
+    parts = stepped.groupBy(*keys, "_part").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(differs(F.col("_now"), F.col("_before"))).alias("_inner"),
+        F.min_by("_now", at).alias("_first"), F.max_by("_now", at).alias("_last"))
+    joined = parts.withColumn("_before", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_part")))
+    return joined.groupBy(*keys).agg(
+        F.sum("_rows").alias("rows"), F.min_by("_first", "_part")["value"].alias("first"),
+        F.max_by("_last", "_part")["value"].alias("last"),
+        (F.sum("_inner") + F.count_if(differs(F.col("_first"), F.col("_before")))).alias("changes"))

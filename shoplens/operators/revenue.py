@@ -120,24 +120,21 @@ def category_brand_revenue_rollup(ev: DataFrame) -> DataFrame:
 def daily_revenue_trend(ev: DataFrame) -> DataFrame:
     """Daily purchase revenue on a gap-free date series with trailing 7-day total and mean.
 
-    Each day's figure is sent to itself and the six following days (at most
-    seven copies of a daily aggregate) and summed per target day, so the
-    trailing window needs neither a self-join nor a single-task window.
+    One aggregate per day with sales; each then fills the days up to the next
+    one with zeros.  The windows see one row per calendar day.
     """
+    by_day = Window.orderBy("event_date")
     daily = (purchases(ev).where(F.col("event_date").isNotNull()).groupBy("event_date")
-             .agg(F.sum(C.cents("price")).alias("_cents"), F.count(F.lit(1)).alias("num_sales")))
-    span = daily.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
-    days = span.select(F.explode(F.sequence("first", "last")).alias("event_date"))
-    series = (days.join(daily, "event_date", "left")
-              .select("event_date", F.coalesce("_cents", F.lit(0)).alias("_cents"),
-                      F.coalesce("num_sales", F.lit(0)).alias("num_sales")))
-    spread = series.select(F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_lag"), "event_date", "_cents") \
-        .select(F.date_add("event_date", F.col("_lag")).alias("event_date"), "_cents")
-    trailing = spread.groupBy("event_date").agg(F.sum("_cents").alias("_cents_7d"), F.count(F.lit(1)).alias("_days"))
-    out = series.join(trailing, "event_date")
-    return out.select("event_date", C.money("_cents").alias("revenue"), "num_sales",
-                      C.money("_cents_7d").alias("revenue_7d"),
-                      (C.money("_cents_7d") / F.col("_days")).alias("avg_7d"))
+             .agg(F.sum(C.cents("price")).alias("_cents"), F.count(F.lit(1)).alias("num_sales"))
+             .withColumn("_until", F.coalesce(F.date_sub(F.lead("event_date").over(by_day), 1), F.col("event_date"))))
+    days = daily.select("*", F.explode(F.sequence("event_date", "_until")).alias("_day"))
+    sold = F.col("_day") == F.col("event_date")
+    series = days.select(F.col("_day").alias("event_date"), F.when(sold, F.col("_cents")).otherwise(0).alias("_cents"),
+                         F.when(sold, F.col("num_sales")).otherwise(0).alias("num_sales"))
+    week = by_day.rowsBetween(-6, 0)
+    total = C.money(F.sum("_cents").over(week))
+    return series.select("event_date", C.money("_cents").alias("revenue"), "num_sales", total.alias("revenue_7d"),
+                         (total / F.count(F.lit(1)).over(week)).alias("avg_7d"))
 
 
 def top_products_per_brand(ev: DataFrame, k: int = 3) -> DataFrame:
@@ -158,19 +155,14 @@ def product_price_changes(ev: DataFrame) -> DataFrame:
 
     Over dated cleaned events of any type, ordered by event time (ties by
     receipt time, then price).  A change is a price different from the
-    previous event's price for the same product.  First and last prices are
-    order-aware aggregates (partial aggregation, no sort); the change count
-    uses ``count_changes``, which never gathers one product's events into a
-    single task.
+    previous event's price for the same product.
     """
     dated = ev.where(F.col("event_time").isNotNull()).select("product_id", "event_time", "received_at", "price")
-    at = F.struct("event_time", "received_at", "price")
-    ends = dated.groupBy("product_id").agg(F.count(F.lit(1)).alias("events"),
-                                           F.min_by("price", at).alias("first_price"),
-                                           F.max_by("price", at).alias("last_price"))
-    changes = count_changes(dated, "product_id", [F.col("event_time"), F.col("received_at"), F.col("price")], "price")
-    return (ends.join(changes, "product_id").where(F.col("changes") > 0)
-            .select("product_id", "events", "first_price", "last_price", "changes"))
+    changes = count_changes(dated, "product_id", [F.col("event_time"), F.col("received_at"), F.col("price")], "price",
+                            part=C.unix_hour("event_time"))
+    return changes.where(F.col("changes") > 0).select(
+        "product_id", F.col("rows").alias("events"), F.col("first").alias("first_price"),
+        F.col("last").alias("last_price"), "changes")
 
 
 def brand_switching(ev: DataFrame) -> DataFrame:
@@ -185,13 +177,11 @@ def brand_switching(ev: DataFrame) -> DataFrame:
     rows = (purchases(ev).where(F.col("event_time").isNotNull())
             .select(C.top_category("category_code").alias("top_category"), "user_id", "event_time", "received_at",
                     "brand"))
-    per_buyer = rows.groupBy("top_category", "user_id").agg(F.count(F.lit(1)).alias("_n"),
-                                                           F.count_distinct("brand").alias("_brands"))
-    changes = count_changes(rows, ["top_category", "user_id"],
-                            [F.col("event_time"), F.col("received_at"), F.col("brand")], "brand")
-    repeat = per_buyer.where(F.col("_n") >= 2).join(changes, ["top_category", "user_id"])
-    return (repeat.groupBy("top_category")
-            .agg(F.count(F.lit(1)).alias("repeat_buyers"), F.count_if(F.col("_brands") >= 2).alias("switchers"),
+    buyers = count_changes(rows, ["top_category", "user_id"],
+                           [F.col("event_time"), F.col("received_at"), F.col("brand")], "brand",
+                           part=C.unix_hour("event_time"))
+    return (buyers.where(F.col("rows") >= 2).groupBy("top_category")
+            .agg(F.count(F.lit(1)).alias("repeat_buyers"), F.count_if(F.col("changes") > 0).alias("switchers"),
                  F.sum("changes").alias("switches"))
             .select("top_category", "repeat_buyers", "switchers",
                     (F.col("switchers") / F.col("repeat_buyers") * 100).alias("switch_rate"), "switches"))
@@ -222,16 +212,16 @@ def weekly_category_trend(ev: DataFrame) -> DataFrame:
 
     Over dated purchase events.  ``prev_revenue`` is the category's revenue
     in the calendar week before (0 when it sold nothing then) and
-    ``revenue_change_pct`` the change against it, null when it was 0.  The
-    previous week comes from joining the weekly aggregate (one row per
-    category and week) with itself shifted by seven days.
+    ``revenue_change_pct`` the change against it, null when it was 0.  A window
+    over the weekly aggregate gives the category's last week with sales.
     """
     weekly = (purchases(ev).where(F.col("event_date").isNotNull())
               .groupBy(C.top_category("category_code").alias("top_category"),
                        F.date_trunc("week", F.col("event_date")).cast("date").alias("week"))
               .agg(F.count(F.lit(1)).alias("purchases"), F.sum(C.cents("price")).alias("_cents")))
-    before = weekly.select("top_category", F.date_add("week", 7).alias("week"), F.col("_cents").alias("_prev"))
-    joined = weekly.join(before, ["top_category", "week"], "left")
+    earlier = Window.partitionBy("top_category").orderBy("week")
+    is_next = F.lag("week").over(earlier) == F.date_sub("week", 7)
+    joined = weekly.withColumn("_prev", F.when(is_next, F.lag("_cents").over(earlier)))
     prev = F.coalesce("_prev", F.lit(0))
     change = F.when(prev != 0, (F.col("_cents") - prev) / prev * 100)
     return joined.select("top_category", "week", "purchases", C.money("_cents").alias("revenue"),

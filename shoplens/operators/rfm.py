@@ -128,14 +128,16 @@ def segment_migration(ev: DataFrame, d1="2025-10-31", d2="2025-11-30") -> DataFr
 def segment_brand_revenue(ev: DataFrame) -> DataFrame:
     """Purchase revenue, sales and distinct buyers per (segment, brand).
 
-    Purchases are first reduced to one row per (user, brand), then joined to
-    the one-row-per-buyer segment table on user_id; a heavy buyer therefore
-    contributes one row per brand to the join, not one per purchase.
+    Purchases are first reduced to one row per (user, brand); a window per
+    user over these rows gives the buyer's totals and so the segment.
     """
     per_user_brand = purchases(ev).groupBy("user_id", "brand").agg(
-        F.sum(C.cents("price")).alias("_cents"), F.count(F.lit(1)).alias("_n"))
-    segs = _segmented(rfm_scores_cents(ev)).select("user_id", "segment")
-    joined = per_user_brand.join(segs, "user_id")
+        F.sum(C.cents("price")).alias("_cents"), F.count(F.lit(1)).alias("_n"), F.max("event_date").alias("_last"))
+    buyer = Window.partitionBy("user_id")
+    segment = C.segment_rule(C.recency(anchor_date(ev).scalar(), "_buyer_last"), F.col("_buyer_n"), F.col("_buyer_cents"))
+    joined = per_user_brand.withColumns({
+        "_buyer_last": F.max("_last").over(buyer), "_buyer_n": F.sum("_n").over(buyer),
+        "_buyer_cents": F.sum("_cents").over(buyer)}).withColumn("segment", segment)
     return (joined.groupBy("segment", "brand")
             .agg(F.sum("_cents").alias("_cents"), F.sum("_n").alias("num_sales"), F.count(F.lit(1)).alias("buyers"))
             .select("segment", "brand", C.money("_cents").alias("revenue"), "num_sales", "buyers"))
@@ -166,9 +168,9 @@ def cohort_retention(ev: DataFrame) -> DataFrame:
     """
     weeks = (ev.where(F.col("event_date").isNotNull())
              .select("user_id", F.date_trunc("week", F.col("event_date")).cast("date").alias("week")).distinct())
-    first = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    users = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
     offset = (F.datediff(F.col("week"), F.col("cohort_week")) / 7).cast("int")
-    active = (weeks.join(first, "user_id").groupBy("cohort_week", offset.alias("week_offset"))
+    active = (users.groupBy("cohort_week", offset.alias("week_offset"))
               .agg(F.count(F.lit(1)).alias("active_users")))
     size = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
     return active.select("cohort_week", "week_offset", "active_users", size.alias("cohort_users")) \

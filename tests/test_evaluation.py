@@ -108,11 +108,11 @@ def test_running_sum_restarts_per_group(spark):
 
 def test_count_changes_with_a_hot_key(spark):
     rng = random.Random(9)
-    # One key holds most rows, so it spans several range slices.
+    # One key holds most rows and spans many parts.
     data = [("hot" if rng.random() < 0.7 else f"k{rng.randint(0, 30)}", i, rng.choice([1.0, 1.0, 2.0, None]))
             for i in range(20000)]
     df = spark.createDataFrame(data, "k string, t int, v double").repartition(8)
-    got = {r.k: r.changes for r in count_changes(df, "k", [F.col("t")], "v").collect()}
+    got = {r.k: r.changes for r in count_changes(df, "k", [F.col("t")], "v", part=F.floor(F.col("t") / 100)).collect()}
     expected = {}
     last = {}
     for k, _, v in sorted(data, key=lambda r: (r[0], r[1])):
