@@ -58,12 +58,13 @@ def systematic_copies(docs: DataFrame, size: str | None = None, weights: tuple[f
     sized = docs.select(F.struct(*kept).alias("_row"), "source", F.col("doc_id").alias("_id"),
                         (F.col(size) if size else F.size(words("text"))).cast("long").alias("_size"))
     expected = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") * _UNIT)).otherwise(0)
-    rows = sized.withColumn("_source", group_key("source")) \
-        .join(source_targets(sized, weights, max_repeat), "_source") \
-        .withColumns({"_expected": expected.cast("long"), "_mark": F.xxhash64(F.lit(seed), "_id", "_size"),
-                      "_length": F.floor(F.log2(F.col("_size") + 1) * 16).cast("int")})
-    summed = running_totals(rows, "_source", "_mark", ["_id", "_size"], "_expected", docs.count(), stratum="_length")
-    start = F.col("total_before") + F.pmod(F.xxhash64(F.lit(seed), "_source"), F.lit(_UNIT))
+    targets = source_targets(sized, weights, max_repeat).withColumn("_expected", expected.cast("long"))
+    rows = sized.withColumns({"_source": group_key("source"), "_one": F.lit(1).cast("long"), "_mark": F.xxhash64(F.lit(seed), "_id", "_size"),
+                              "_length": F.floor(F.log2(F.col("_size") + 1) * 16).cast("int")})
+    summed = running_totals(rows, "_source", "_mark", ["_id", "_size"], "_one", docs.count(),
+                            stratum="_length", about=targets)
+    # All documents of a source expect the same number of copies.
+    start = F.col("total_before") * F.col("_expected") + F.pmod(F.xxhash64(F.lit(seed), "_source"), F.lit(_UNIT))
     copies = F.shiftright(start + F.col("_expected"), 24) - F.shiftright(start, 24)
     return summed.select("_row.*", "source_size", "target", copies.alias("copies"))
 

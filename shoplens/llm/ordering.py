@@ -23,12 +23,14 @@ def group_key(column: str | Column) -> Column:
 
 
 def running_totals(rows: DataFrame, group: str, spread: str, ties: list[str], value: str, n_rows: int,
-                   stratum: str | None = None) -> DataFrame:
+                   stratum: str | None = None, about: DataFrame | None = None) -> DataFrame:
     """Add ``total_before`` and ``group_total``: sums of the long column ``value``.
 
     Within ``group`` (never null) the order is ``stratum``, ``spread``,
     ``ties``.  ``spread`` is a long that takes all 64-bit values about equally
     often.  ``n_rows`` is the number of rows, which sets the bucket count.
+    ``about`` may hold further columns, one row per group; they come with the
+    bucket totals, so that the rows need no join by group.
     """
     bits = max(0, (n_rows // ROWS_PER_BUCKET).bit_length())
     keys = [group, "_stratum", "_bucket"]
@@ -39,7 +41,10 @@ def running_totals(rows: DataFrame, group: str, spread: str, ties: list[str], va
     before = sums.select(
         *keys, F.coalesce(F.sum("_sum").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"),
         F.sum("_sum").over(Window.partitionBy(group)).alias("group_total"))
+    if about is not None:
+        before = before.join(about, group)
     inside = Window.partitionBy(*keys).orderBy(spread, *ties).rowsBetween(Window.unboundedPreceding, 0)
-    return cut.join(before, keys) \
+    # Dealt by all keys, or the join would deal the rows by group alone, as ``before`` is, and a hot group to one task.
+    return cut.join(before.repartition(*keys), keys) \
         .withColumn("total_before", F.col("_base") + F.sum(value).over(inside) - F.col(value)) \
         .drop("_stratum", "_bucket", "_base")
