@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators import accounts
 from shoplens.operators import approx as AP
 from shoplens.operators import evaluation as E
 from shoplens.operators import features as FT
 from shoplens.operators import funnel as FN
+from shoplens.operators import orders
 from shoplens.operators import prepare as P
+from shoplens.operators import products
 from shoplens.operators import revenue as RV
 from shoplens.operators import rfm as R
 from shoplens.operators import summary as SM
-from shoplens.sources.tables import holdout_scores_in, shop_events_in
+from shoplens.sources.tables import holdout_scores_in, order_lines_in, shop_events_in
 
 
 def raw_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,3 +323,25 @@ def model_run_comparison(spark, folder):
 
 def executive_summary(spark, folder):
     return SM.executive_summary(enriched(spark, folder))
+
+
+# --- products, orders and accounts -------------------------------------------
+
+def product_catalog(spark, folder):
+    return products.product_catalog(raw_events(spark, folder))
+
+
+def brand_price_position(spark, folder):
+    return products.brand_price_position(cleaned(spark, folder))
+
+
+def abandoned_carts(spark, folder):
+    return products.abandoned_carts(cleaned(spark, folder))
+
+
+def order_baskets(spark, folder):
+    return orders.order_baskets(order_lines_in(spark, folder))
+
+
+def automated_accounts(spark, folder):
+    return accounts.automated_accounts(cleaned(spark, folder))

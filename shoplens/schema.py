@@ -34,6 +34,17 @@ HOLDOUT_SCORES = T.StructType([
     T.StructField("prediction", T.DoubleType()),
 ])
 
+ORDER_LINES = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("purchased_at", T.TimestampType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("user_session", T.StringType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("unit_price", T.DoubleType()),
+])
+
 # Fields of one landed CSV line, in header order, with the type each is parsed to.
 CSV_FIELDS = [
     ("event_time", T.TimestampType()),

@@ -1,4 +1,4 @@
-"""Readers for the three input tables, always with a declared schema.
+"""Readers for the input tables, always with a declared schema.
 
 A reader takes either a table path (a Parquet file or folder) or a folder
 holding ``<name>.parquet``; the declared schema means no inference job and
@@ -13,6 +13,10 @@ from shoplens import schema as S
 from shoplens.session import file_status
 
 
+# What Spark's CSV reader puts for an empty field without quotes, which is a null; a quoted one is an empty text.
+_NO_VALUE = "\0null\0"
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -22,11 +26,13 @@ def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet", **o
     """Read one table with a declared schema.
 
     ``fmt`` may be any Spark file format; for ``csv`` the header row is
-    honoured and types come from ``schema`` rather than inference.
+    honoured, types come from ``schema`` rather than inference, and quoted
+    texts may hold quotes (doubled) and line breaks.  Such files cannot be
+    split, so one task reads each.
     """
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(header=True, multiLine=True, escape='"', nullValue=_NO_VALUE)
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(path)
@@ -59,6 +65,10 @@ def holdout_scores_in(spark: SparkSession, folder: str) -> DataFrame:
     return read_holdout_scores(spark, table_path(folder, "holdout_scores"))
 
 
+def order_lines_in(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, table_path(folder, "order_lines"), S.ORDER_LINES)
+
+
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file table read as a stream.
 

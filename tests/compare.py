@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("shop_events", "event_files", "holdout_scores")
+TABLES = ("shop_events", "event_files", "holdout_scores", "order_lines")
 
 
 def duck(folder: str):

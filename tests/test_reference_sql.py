@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck
+from shoplens.operators import accounts, orders, products
 from shoplens.operators import evaluation as E
 from shoplens.operators import features as FT
 from shoplens.operators import funnel as FN
@@ -12,7 +13,7 @@ from shoplens.operators import prepare as P
 from shoplens.operators import revenue as RV
 from shoplens.operators import rfm as R
 from shoplens.operators import summary as SM
-from shoplens.plans import incremental, landing, queries, reporting, streams
+from shoplens.plans import incremental, landing, queries, reconciliation, reporting, streams
 
 CASES = {
     "row_audit": (queries.row_audit, P.ROW_AUDIT_SQL),
@@ -86,6 +87,12 @@ CASES = {
     "streaming_event_counts": (streams.streaming_event_counts, streams.STREAMING_EVENT_COUNTS_SQL),
     "streaming_brand_revenue": (streams.streaming_brand_revenue, streams.STREAMING_BRAND_REVENUE_SQL),
     "streaming_dedupe": (streams.streaming_dedupe, streams.STREAMING_DEDUPE_SQL),
+    "product_catalog": (queries.product_catalog, products.PRODUCT_CATALOG_SQL),
+    "brand_price_position": (queries.brand_price_position, products.BRAND_PRICE_POSITION_SQL),
+    "abandoned_carts": (queries.abandoned_carts, products.ABANDONED_CARTS_SQL),
+    "order_baskets": (queries.order_baskets, orders.ORDER_BASKETS_SQL),
+    "automated_accounts": (queries.automated_accounts, accounts.AUTOMATED_ACCOUNTS_SQL),
+    "order_event_reconciliation": (reconciliation.order_event_reconciliation, orders.ORDER_EVENT_RECONCILIATION_SQL),
 }
 
 
@@ -102,7 +109,8 @@ ODD_CASES = ["clean_events", "row_audit", "null_default_audit", "exact_duplicate
              "session_funnel", "segment_migration", "category_brand_revenue_rollup", "repeat_purchase_rate",
              "product_price_changes", "csv_event_ingest", "csv_quarantine", "session_summary",
              "brand_switching", "late_row_impact", "cohort_retention",
-             "weekly_category_trend"]
+             "weekly_category_trend", "product_catalog", "brand_price_position", "abandoned_carts", "order_baskets",
+             "automated_accounts", "order_event_reconciliation"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
