@@ -16,6 +16,13 @@ def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), (offsets - offsets[0]).astype(np.int64)
 
 
+def flat_bytes(column: pa.BinaryArray | pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a column of texts without nulls, and row bounds."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return data, offsets - offsets[0]
+
+
 def floats(column: pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long float arrays as a matrix."""
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)

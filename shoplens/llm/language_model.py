@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm import arrays
-from shoplens.llm.text import or_empty, word_hashes, words
+from shoplens.llm.text import or_empty, words
 from shoplens.session import shared_dir
 
 CONTEXTS = 16
@@ -34,16 +34,48 @@ HEAD_WORDS = 1 << 17
 SWEEPS, AVERAGED = 4, 2
 DISCOUNT, STRENGTH = 0.6, 20.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 100.0
+PIECE_BYTES = 4_000_000
+_IS_GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_BYTE = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTE[65:91] = _BYTE[97:123]
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 END = 1  # stands for the end of a text; word hashes are evenly spread, so none is likely to be 1
 
 
-def lower_ascii(text: str | Column) -> Column:
-    return F.translate(or_empty(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+def lower_ascii(word: Column) -> Column:
+    """The word with A-Z in lower case.  ``lower`` does just that to plain ASCII and is far faster than ``translate``."""
+    return F.when(F.octet_length(word) == F.length(word), F.lower(word)) \
+        .otherwise(F.translate(word, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
 
 
-def tokens(text: str | Column) -> Column:
-    """Hashes of the lower-cased words, then the end."""
-    return F.concat(word_hashes(lower_ascii(text)), F.array(F.lit(END).cast("long")))
+def tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's words, A-Z in lower case, then the end; and row bounds.
+
+    A word's hash is a polynomial in its bytes, taken as a difference of
+    running sums, so that a whole column takes a few passes over its bytes.
+    """
+    data, all_bounds = arrays.flat_bytes(texts)
+    found, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for first, last in arrays.pieces(all_bounds, PIECE_BYTES):
+        text, bounds = data[all_bounds[first]:all_bounds[last]], all_bounds[first:last + 1] - all_bounds[first]
+        inside = ~_IS_GAP[text]
+        apart = np.zeros(len(text) + 1, bool)  # before each byte: no word runs on across here
+        apart[bounds] = True
+        apart[1:] |= ~np.append(inside[1:], False)
+        apart[1:-1] |= ~inside[:-1]
+        start, stop = np.flatnonzero(inside & apart[:-1]), np.flatnonzero(inside & apart[1:]) + 1
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[text] * _powers(_BASE, len(text)))])
+        word = arrays.mix((sums[stop] - sums[start]) * _powers(_INVERSE, len(text))[start])
+        ends = np.searchsorted(start, bounds)
+        found.append(np.insert(word, ends[1:], np.uint64(END)))
+        counts.append(np.diff(ends) + 1)
+    return np.concatenate(found), np.cumsum(np.concatenate(counts))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the power of 1 to ``n``, modulo 2^64."""
+    return np.cumprod(np.full(n, base, np.uint64))
 
 
 def contexts_of(words: np.ndarray, bounds: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -127,7 +159,7 @@ def count_words(texts: DataFrame, known: np.ndarray) -> DataFrame:
     """``word, n, contexts, counts``: each word's customers in total and per context."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word, bounds = arrays.flat(batch.column("tokens"))
+            word, bounds = tokens(batch.column("text"))
             context = contexts_of(word, bounds, known).astype(np.uint64)
             order = np.lexsort((context, word))
             word, context = word[order], context[order]
@@ -154,10 +186,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     folder = f"{shared_dir(spark)}/shoplens/llm/language-model-{uuid.uuid4().hex}"
     texts = docs.select("doc_id", held_out.alias("held_out"), F.xxhash64(or_empty("text")).alias("text_id"), "text")
     training = texts.where(~F.col("held_out"))
-    short = training.select(F.explode(words(lower_ascii("text"))).alias("word")).where(F.length("word") <= CONTEXT_WORD_CHARS)
-    frequent = short.groupBy("word").count().orderBy(F.desc("count"), "word").limit(CONTEXTS - 1)
-    known = np.sort(np.array([r[0] for r in frequent.select(F.xxhash64("word")).collect()], np.int64).view(np.uint64))
-    count_words(training.select(tokens("text").alias("tokens")), known).write.parquet(f"{folder}/words")
+    short = training.select(F.explode(words("text")).alias("word")).where(F.length("word") <= CONTEXT_WORD_CHARS)
+    frequent = short.groupBy(lower_ascii(F.col("word")).alias("word")).count().orderBy(F.desc("count"), "word").limit(CONTEXTS - 1)
+    known = np.sort(tokens(pa.array([r["word"] for r in frequent.collect()], pa.string()))[0][::2])  # without the ends
+    count_words(training.select(or_empty("text").alias("text")), known).write.parquet(f"{folder}/words")
     counted = spark.read.parquet(f"{folder}/words")
 
     def totals(history: list[Totals]) -> Totals:
@@ -210,7 +242,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, n, logs = shared.value
         for batch in batches:
-            flat, all_bounds = arrays.flat(batch.column("tokens"))
+            flat, all_bounds = tokens(batch.column("text"))
             for first, last in arrays.pieces(all_bounds, 1_000_000):
                 bounds = all_bounds[first:last + 1] - all_bounds[first]
                 word = flat[all_bounds[first]:all_bounds[last]]
@@ -230,7 +262,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                     pa.ListArray.from_arrays(np.searchsorted(rest, bounds).astype(np.int32), context[rest].astype(np.int8))],
                     ["text_id", "n_tokens", "n_known", "base_score", "score", "words", "contexts"])
 
-    texts.select("text_id", tokens("text").alias("tokens")).mapInArrow(
+    texts.select("text_id", or_empty("text").alias("text")).mapInArrow(
         look_up, "text_id long, n_tokens long, n_known long, base_score double, score double, words array<long>, contexts array<tinyint>") \
         .write.parquet(f"{folder}/looked_up")  # read twice below
     found = spark.read.parquet(f"{folder}/looked_up")

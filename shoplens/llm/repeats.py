@@ -35,12 +35,6 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
 
 
-def _bytes(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    return data, offsets - offsets[0]
-
-
 def _windows(value: np.ndarray, size: int, combine) -> np.ndarray:
     """``combine`` over every window of ``size`` values, by doubling."""
     width = 1
@@ -116,7 +110,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, indexed: int = INDEXED
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = _bytes(batch.column("text"))
+            data, bounds = arrays.flat_bytes(batch.column("text"))
             for first, last in arrays.pieces(bounds, 400_000):
                 own = bounds[first:last + 1]
                 row, start, count, anchor, phrase = phrases(data[own[0]:own[-1]], own - own[0], length)
@@ -140,7 +134,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, indexed: int = INDEXED
     bundles = max(1, partial.agg(F.sum(F.col("n_windows") + length)).first()[0] or 0) // BUNDLE_BYTES + 1
 
     def index(table: pa.Table) -> pa.Table:
-        data, bounds = _bytes(table.column("text").combine_chunks())
+        data, bounds = arrays.flat_bytes(table.column("text").combine_chunks())
         start, end = _runs(match_lengths(data, bounds) >= length)
         row = np.searchsorted(bounds, start, "right") - 1
         begin = start - bounds[row] + table.column("start").to_numpy()[row]
@@ -150,7 +144,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, indexed: int = INDEXED
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = _bytes(batch.column("text"))
+            data, bounds = arrays.flat_bytes(batch.column("text"))
             at = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(bounds, bounds[1:])] or [np.zeros(0, np.int64)])
             row = np.searchsorted(bounds, at, "right") - 1
             yield pa.RecordBatch.from_arrays([
