@@ -85,6 +85,17 @@ def _similar(values: np.ndarray, cuts: np.ndarray, min_similarity: float) -> np.
     return both >= min_similarity * (sizes[:, None] + sizes[None, :] - both) - 1e-4
 
 
+def _smallest_reached(similar: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row the smallest id that it reaches over any number of links."""
+    hubs, left = ids.copy(), np.ones(len(ids), bool)
+    for first in np.argsort(ids):
+        reached = np.array([first])[left[[first]]]
+        while len(reached):
+            hubs[reached], left[reached] = ids[first], False
+            reached = np.flatnonzero(similar[reached].any(axis=0) & left)
+    return hubs
+
+
 def _verify(min_similarity: float):
     def verify(table: pa.Table) -> pa.Table:
         """Links of each text within one task's groups, and the smallest text each one connects to."""
@@ -95,15 +106,15 @@ def _verify(min_similarity: float):
         words, bounds = arrays.flat(table.column("words").combine_chunks())
         values, cuts = arrays.shingles(words, bounds, SHINGLE_WORDS)
         starts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-        links, hubs = np.zeros(len(ids), np.int64), ids.copy()
+        links, hubs = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
         for a, b in zip(starts, [*starts[1:], len(ids)]):
             similar = _similar(values[cuts[a]:cuts[b]], cuts[a:b + 1] - cuts[a], min_similarity)
             np.fill_diagonal(similar, False)
             if side[a:b].any():  # two parts of a large group: what links inside a part is another task's work
                 similar &= side[a:b, None] != side[None, a:b]
             links[a:b] = similar @ copies[a:b]
-            hubs[a:b] = np.where(similar, ids[None, a:b], ids[a:b, None]).min(axis=1)
-        return pa.table({"text_id": ids, "links": links, "hub": np.minimum(hubs, ids)})
+            hubs[a:b] = _smallest_reached(similar, ids[a:b])
+        return pa.table({"text_id": ids, "links": links, "hub": hubs})
 
     return verify
 
