@@ -1,16 +1,17 @@
-"""Score texts with a hierarchical Pitman-Yor language model.
-
-A word is drawn in the restaurant of its context: the nearest earlier word of
-the same text that is one of the ``CONTEXTS`` most frequent short words, which
-says much about language and phrase.  All these restaurants share one parent
-over single words, whose own parent is the uniform distribution.  Customers
-are seated by Gibbs sampling: every sweep seats each word's customers anew,
-given the tables of the sweep before.  Probabilities are averaged over the
-last sweeps.
-
-All counts grow with the corpus and stay in tables.  Only the ``HEAD_WORDS``
-most frequent words, a matrix of fixed size, go to every task; all other words
-are looked up by a join.
+"""Score texts with a hierarchical Pitman-Yor language model of word pairs.
+
+A word is drawn in the restaurant of the word before it; at the start of a text
+that is the end of another.  All these restaurants share one parent over single
+words, whose own parent is the uniform distribution.  Customers are seated by
+Gibbs sampling: every sweep seats each pair's customers anew, given the tables
+of the sweep before.  Tables are averaged over the last sweeps.  A pair seen
+once has one table whatever happens, so sweeps only visit the others.
+
+The score of a text is a sum over terms: each word adds the logarithms of its
+own probability and of leaving its restaurant for the parent, and each pair
+that was seen adds what it is likelier than that.  All counts grow with the
+corpus and stay in tables.  Only the most frequent terms, ``HEAD_TERMS`` at
+most, go to every task; all others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm import arrays
-from shoplens.llm.text import or_empty, words
+from shoplens.llm.text import or_empty
 from shoplens.session import shared_dir
 
-CONTEXTS = 16
-CONTEXT_WORD_CHARS = 3
-HEAD_WORDS = 1 << 17
+HEAD_TERMS = 1 << 20
 SWEEPS, AVERAGED = 4, 2
 DISCOUNT, STRENGTH = 0.6, 20.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 100.0
@@ -43,12 +43,6 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 END = 1  # stands for the end of a text; word hashes are evenly spread, so none is likely to be 1
 
 
-def lower_ascii(word: Column) -> Column:
-    """The word with A-Z in lower case.  ``lower`` does just that to plain ASCII and is far faster than ``translate``."""
-    return F.when(F.octet_length(word) == F.length(word), F.lower(word)) \
-        .otherwise(F.translate(word, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
-
-
 def tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's words, A-Z in lower case, then the end; and row bounds.
 
@@ -78,14 +72,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.full(n, base, np.uint64))
 
 
-def contexts_of(words: np.ndarray, bounds: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """For each token the place (from 1) of its context word in the sorted array ``known``; 0 if there is none before it."""
-    place = np.searchsorted(known, words)
-    hit = np.take(known, np.minimum(place, len(known) - 1)) == words if len(known) else np.zeros(len(words), bool)
-    last = np.maximum.accumulate(np.where(hit, np.arange(len(words)), -1))
-    before = np.concatenate([[-1], last[:-1]])
-    inside = before >= np.repeat(bounds[:-1], np.diff(bounds))
-    return np.where(inside, place[before] + 1, 0)
+def contexts_of(words: np.ndarray) -> np.ndarray:
+    """The word before each token; every text ends with ``END``, so the next one starts after it."""
+    return np.concatenate([np.full(1, END, np.uint64), words])[:len(words)]
+
+
+def pair_terms(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Terms of word pairs are even, those of single words odd."""
+    return ((context << np.uint64(1)) ^ word) & ~np.uint64(1)
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, key: np.ndarray) -> np.ndarray:
@@ -110,67 +104,119 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, key: np.ndarr
 
 
 @dataclass
-class Totals:
-    """What a sweep has to know of the whole corpus: customers and tables per context, and of the root."""
+class Root:
+    """Totals of the restaurant over single words."""
 
-    customers: np.ndarray
-    tables: np.ndarray
-    root_customers: float
-    root_tables: float
+    customers: float
+    tables: float
     vocabulary: int
 
-    def root(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        new = (ROOT_STRENGTH + ROOT_DISCOUNT * self.root_tables) / (self.vocabulary + 1)
-        return (customers - ROOT_DISCOUNT * tables + new) / (ROOT_STRENGTH + self.root_customers)
+    def new(self) -> float:
+        """Weight of a new table for any one word."""
+        return (ROOT_STRENGTH + ROOT_DISCOUNT * self.tables) / (self.vocabulary + 1)
 
-    def backoff(self) -> np.ndarray:
-        """Per context, the probability of drawing from the root."""
-        return (STRENGTH + DISCOUNT * self.tables) / (STRENGTH + self.customers)
+    def chance(self, customers: Column | float, tables: Column | float) -> Column | float:
+        return (customers - ROOT_DISCOUNT * tables + self.new()) / (ROOT_STRENGTH + self.customers)
 
 
-def _sweep(counts: np.ndarray, word: np.ndarray, history: list[Totals]) -> tuple[np.ndarray, ...]:
-    """Seat all customers once per element of ``history``; returns the last tables, by context and at the root.
-
-    ``counts`` has a row per word and a column per context.  Starting over from
-    the first sweep gives the same seats again, so they need not be kept.
-    """
-    tables = (counts > 0).astype(np.float64)
-    root_tables = np.ones(len(word))
-    salt = np.arange(counts.shape[1], dtype=np.uint64)[None, :] * np.uint64(0x9E3779B97F4A7C15)
-    for step, totals in enumerate(history):
-        parent = totals.root(tables.sum(axis=1), root_tables)
-        pull = (STRENGTH + DISCOUNT * totals.tables)[None, :] * parent[:, None]
-        key = arrays.mix(word[:, None] + salt + np.uint64(step << 20))
-        tables = seat(counts.ravel(), pull.ravel(), DISCOUNT, key.ravel()).reshape(counts.shape)
-        new = (ROOT_STRENGTH + ROOT_DISCOUNT * totals.root_tables) / (totals.vocabulary + 1)
-        root_tables = seat(tables.sum(axis=1).astype(np.int64), np.full(len(word), new), ROOT_DISCOUNT, key[:, 0] + np.uint64(1))
-    return tables, root_tables
-
-
-def _dense(batch: pa.RecordBatch, contexts: int) -> tuple[np.ndarray, np.ndarray]:
-    word = batch.column("word").to_numpy().view(np.uint64)
-    place, bounds = arrays.flat(batch.column("contexts"))
-    counts = np.zeros((len(word), contexts), np.int64)
-    counts[np.repeat(np.arange(len(word)), np.diff(bounds)), place.astype(np.int64)] = arrays.flat(batch.column("counts"))[0]
-    return word, counts
-
-
-def count_words(texts: DataFrame, known: np.ndarray) -> DataFrame:
-    """``word, n, contexts, counts``: each word's customers in total and per context."""
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``context, word, n``: how often each word follows each other."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word, bounds = tokens(batch.column("text"))
-            context = contexts_of(word, bounds, known).astype(np.uint64)
-            order = np.lexsort((context, word))
+            word = tokens(batch.column("text"))[0]
+            context = contexts_of(word)
+            order = np.argsort(pair_terms(context, word))
             word, context = word[order], context[order]
             first = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (context[1:] != context[:-1])])[:len(word)])
-            yield pa.RecordBatch.from_arrays([pa.array(word[first].view(np.int64)), pa.array(context[first].view(np.int64)),
-                                              pa.array(np.diff(np.concatenate([first, [len(word)]])))], ["word", "context", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(word[first].view(np.int64)),
+                                              pa.array(np.diff(np.concatenate([first, [len(word)]])))], ["context", "word", "n"])
 
-    pairs = texts.mapInArrow(emit, "word long, context long, n long")
-    return pairs.groupBy("word", "context").agg(F.sum("n").alias("n")) \
-        .groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("_c")) \
-        .select("word", "n", F.col("_c.context").alias("contexts"), F.col("_c.n").alias("counts"))
+    return texts.mapInArrow(emit, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+
+
+def _seat_pairs(sweep: int):
+    def seat_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "word"))
+            key = arrays.mix(pair_terms(context, word) + np.uint64(sweep << 20))
+            tables = seat(batch.column("n").to_numpy(), batch.column("pull").to_numpy(), DISCOUNT, key)
+            total = batch.column("total").to_numpy() + (tables if sweep >= SWEEPS - AVERAGED else 0)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("context", "word", "n")), pa.array(tables), pa.array(total)],
+                                             ["context", "word", "n", "tables", "total"])
+
+    return seat_pairs
+
+
+def _seat_root(sweep: int, new: float):
+    def seat_root(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = arrays.mix(batch.column("word").to_numpy().view(np.uint64) + np.uint64(sweep << 20))
+            customers = batch.column("customers").to_numpy()
+            tables = seat(customers.astype(np.int64), np.full(len(key), new), ROOT_DISCOUNT, key)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], [*batch.schema.names, "root_tables"])
+
+    return seat_root
+
+
+def _model(texts: DataFrame, folder: str) -> tuple[DataFrame, int, int, float]:
+    """``term, n, log`` of all words and pairs; the numbers of tokens and of words; the probability of an unseen word."""
+    spark = texts.sparkSession
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    pairs = stored(count_pairs(texts), "pairs")
+    once = F.sum((F.col("n") == 1).cast("double"))
+    followers = pairs.groupBy(F.col("context").alias("word")).agg(F.count("n").cast("double").alias("tables"), once.alias("once_tables"))
+    # Every word is followed by another or by the end, so both sides have the same words.
+    counted = stored(pairs.groupBy("word").agg(F.sum("n").alias("n"), F.count("n").cast("double").alias("customers"), once.alias("once_customers"))
+                     .join(followers, "word"), "words")
+    words = counted.withColumn("root_tables", F.lit(1.0))
+    seated = pairs.where("n > 1").withColumn("total", F.lit(0.0))
+    averaged, unseen = [], []
+    for sweep in range(SWEEPS):
+        if sweep:
+            of_word = words.select("word", root.chance(F.col("customers"), F.col("root_tables")).alias("parent"))
+            of_context = words.select(F.col("word").alias("context"), (STRENGTH + DISCOUNT * F.col("tables")).alias("leave"))
+            pulled = seated.select("context", "word", "n", "total").join(of_context, "context").join(of_word, "word") \
+                .withColumn("pull", F.col("leave") * F.col("parent"))
+            seated = stored(pulled.mapInArrow(_seat_pairs(sweep), "context long, word long, n long, tables double, total double"), f"pairs-{sweep}")
+            here, there = (seated.groupBy(F.col(c).alias("word")).agg(F.sum("tables").alias(f"_{name}"))
+                           for c, name in (("context", "tables"), ("word", "customers")))
+            summed = counted.join(here, "word", "left").join(there, "word", "left").select(
+                "word", "n", *[(F.col(f"once_{c}") + F.coalesce(f"_{c}", F.lit(0.0))).alias(c) for c in ("tables", "customers")])
+            words = stored(summed.mapInArrow(_seat_root(sweep, root.new()),
+                                             "word long, n long, tables double, customers double, root_tables double"), f"words-{sweep}")
+        customers, tables, vocabulary, n_tokens = words.agg(F.sum("customers"), F.sum("root_tables"), F.count("n"), F.sum("n")).first()
+        root = Root(customers or 0.0, tables or 0.0, vocabulary)
+        if sweep >= SWEEPS - AVERAGED:
+            averaged.append(words.select("word", "n", root.chance(F.col("customers"), F.col("root_tables")).alias("chance"),
+                                         ((STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("n"))).alias("leave")))
+            unseen.append(root.chance(0.0, 0.0))
+    single = stored(reduce(DataFrame.union, averaged).groupBy("word")
+                    .agg(F.first("n").alias("n"), F.avg("chance").alias("chance"), F.avg("leave").alias("leave")), "single")
+    tabled = pairs.where("n = 1").withColumn("tables", F.lit(1.0)) \
+        .union(seated.select("context", "word", "n", (F.col("total") / AVERAGED).alias("tables")))
+    own = (F.col("n") - DISCOUNT * F.col("tables")) / (STRENGTH + F.col("n_context"))
+    likelier = tabled.join(single.select(F.col("word").alias("context"), F.col("n").alias("n_context"), "leave"), "context") \
+        .join(single.select("word", "chance"), "word") \
+        .select(F.shiftleft("context", 1).bitwiseXOR(F.col("word")).bitwiseAND(F.lit(-2).cast("long")).alias("term"), "n",
+                F.log10(1 + own / (F.col("leave") * F.col("chance"))).cast("float").alias("log"))
+    terms = single.select(F.col("word").bitwiseOR(F.lit(1).cast("long")).alias("term"), "n",
+                          F.log10(F.col("chance") * F.col("leave")).cast("float").alias("log")).union(likelier)
+    return stored(terms, "terms"), int(n_tokens or 0), vocabulary, float(np.mean(unseen))
+
+
+def _head_level(terms: DataFrame, level: Column) -> int:
+    """The lowest level of frequency from which on at most ``HEAD_TERMS`` terms are left."""
+    room, lowest = HEAD_TERMS, 1 << 30
+    for r in sorted(terms.groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= r["count"]
+        if room < 0:
+            break
+        lowest = r["level"]
+    return lowest
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -185,96 +231,47 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     folder = f"{shared_dir(spark)}/shoplens/llm/language-model-{uuid.uuid4().hex}"
     texts = docs.select("doc_id", held_out.alias("held_out"), F.xxhash64(or_empty("text")).alias("text_id"), "text")
-    training = texts.where(~F.col("held_out"))
-    short = training.select(F.explode(words("text")).alias("word")).where(F.length("word") <= CONTEXT_WORD_CHARS)
-    frequent = short.groupBy(lower_ascii(F.col("word")).alias("word")).count().orderBy(F.desc("count"), "word").limit(CONTEXTS - 1)
-    known = np.sort(tokens(pa.array([r["word"] for r in frequent.collect()], pa.string()))[0][::2])  # without the ends
-    count_words(training.select(or_empty("text").alias("text")), known).write.parquet(f"{folder}/words")
-    counted = spark.read.parquet(f"{folder}/words")
-
-    def totals(history: list[Totals]) -> Totals:
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((2, CONTEXTS + 1))
-            for batch in batches:
-                word, counts = _dense(batch, CONTEXTS)
-                tables, root_tables = _sweep(counts, word, history)
-                sums[0] += [*counts.sum(axis=0), len(word)]
-                sums[1] += [*tables.sum(axis=0), root_tables.sum()]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(2)), pa.array(list(sums))], ["kind", "sums"])
-
-        summed = counted.mapInArrow(add, "kind long, sums array<double>").select("kind", F.posexplode("sums")) \
-            .groupBy("kind", "pos").agg(F.sum("col").alias("sum")).collect()
-        sums = np.zeros((2, CONTEXTS + 1))
-        for r in summed:
-            sums[r["kind"], r["pos"]] = r["sum"]
-        return Totals(sums[0, :-1], sums[1, :-1], sums[1, :-1].sum(), sums[1, -1], int(sums[0, -1]))
-
-    history: list[Totals] = []
-    for _ in range(SWEEPS):
-        history.append(totals(history))
-    averaged = range(SWEEPS - AVERAGED, SWEEPS)
-    n_train, vocabulary = float(history[0].customers.sum()), history[0].vocabulary
-    unseen = np.mean([history[k].backoff() * history[k].root(np.zeros(1), np.zeros(1)) for k in averaged], axis=0)
+    terms, n_train, vocabulary, unseen = _model(texts.where(~F.col("held_out")).select(or_empty("text").alias("text")), folder)
     base_total = n_train + 0.5 * (vocabulary + 1)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, counts = _dense(batch, CONTEXTS)
-            chance = np.zeros(counts.shape)
-            for k in averaged:
-                tables, root_tables = _sweep(counts, word, history[:k])
-                own = (counts - DISCOUNT * tables) / (STRENGTH + history[k].customers)
-                chance += own + history[k].backoff() * history[k].root(tables.sum(axis=1), root_tables)[:, None]
-            logs = np.log10(chance / len(averaged)).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.FixedSizeListArray.from_arrays(
-                logs.ravel(), CONTEXTS).cast(pa.list_(pa.float32()))], ["word", "n", "logs"])
-
-    model = counted.mapInArrow(predict, "word long, n long, logs array<float>")
-    top = counted.select("word", "n").orderBy(F.desc("n"), "word").limit(HEAD_WORDS)
-    least = top.agg(F.min("n")).first()[0] or 0
-    # Words as frequent as the last of the head may be outside it: they are looked up like the rest.
-    head = model.where(F.col("n") > least).toArrow().combine_chunks().sort_by("word")
-    head_words = head.column("word").to_numpy()
-    head_counts = head.column("n").to_numpy()
-    head_logs = arrays.floats(head.column("logs"), CONTEXTS)
-    shared = spark.sparkContext.broadcast((head_words, head_counts, head_logs))
+    level = F.floor(F.log2("n") * 16).cast("int")
+    lowest = _head_level(terms, level)
+    head = terms.where(level >= lowest).toArrow().combine_chunks().sort_by("term")
+    shared = spark.sparkContext.broadcast(tuple(head.column(c).to_numpy() for c in ("term", "n", "log")))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, n, logs = shared.value
+        known, n, logs = shared.value
         for batch in batches:
             flat, all_bounds = tokens(batch.column("text"))
             for first, last in arrays.pieces(all_bounds, 1_000_000):
                 bounds = all_bounds[first:last + 1] - all_bounds[first]
                 word = flat[all_bounds[first]:all_bounds[last]]
-                context = contexts_of(word, bounds, known)
-                row = np.repeat(np.arange(last - first), np.diff(bounds))
-                signed = word.view(np.int64)
-                place = np.minimum(np.searchsorted(words, signed), max(len(words) - 1, 0))
-                hit = words[place] == signed if len(words) else np.zeros(len(word), bool)
-                place, at = place[hit], row[hit]
-                score = np.bincount(at, logs[place, context[hit]], minlength=last - first)
-                base = np.bincount(at, np.log10((n[place] + 0.5) / base_total), minlength=last - first)
+                term = np.stack([word | np.uint64(1), pair_terms(contexts_of(word), word)], axis=1).ravel().view(np.int64)
+                row = np.repeat(np.arange(last - first), 2 * np.diff(bounds))
+                place = np.minimum(np.searchsorted(known, term), max(len(known) - 1, 0))
+                hit = known[place] == term if len(known) else np.zeros(len(term), bool)
+                single = hit & (term & 1 == 1)
+                base = np.bincount(row[single], np.log10((n[place[single]] + 0.5) / base_total), minlength=last - first)
                 rest = np.flatnonzero(~hit)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("text_id").slice(first, last - first), pa.array(np.diff(bounds)),
-                    pa.array(np.bincount(at, minlength=last - first)), pa.array(base), pa.array(score),
-                    pa.ListArray.from_arrays(np.searchsorted(rest, bounds).astype(np.int32), signed[rest]),
-                    pa.ListArray.from_arrays(np.searchsorted(rest, bounds).astype(np.int32), context[rest].astype(np.int8))],
-                    ["text_id", "n_tokens", "n_known", "base_score", "score", "words", "contexts"])
+                    pa.array(np.bincount(row[single], minlength=last - first)), pa.array(base),
+                    pa.array(np.bincount(row[hit], logs[place[hit]], minlength=last - first)),
+                    pa.ListArray.from_arrays(np.searchsorted(rest, 2 * bounds).astype(np.int32), term[rest])],
+                    ["text_id", "n_tokens", "n_known", "base_score", "score", "terms"])
 
     texts.select("text_id", or_empty("text").alias("text")).mapInArrow(
-        look_up, "text_id long, n_tokens long, n_known long, base_score double, score double, words array<long>, contexts array<tinyint>") \
+        look_up, "text_id long, n_tokens long, n_known long, base_score double, score double, terms array<long>") \
         .write.parquet(f"{folder}/looked_up")  # read twice below
     found = spark.read.parquet(f"{folder}/looked_up")
     # Every copy of a text adds the same sums, so the mean over copies is the text's own.
     by_text = found.groupBy("text_id").agg(F.count(F.lit(1)).alias("copies"), F.max("n_tokens").alias("n_tokens"),
                                            *[F.max(c).alias(c) for c in ("n_known", "base_score", "score")])
-    rare = found.select("text_id", F.explode(F.arrays_zip("words", "contexts")).alias("_t")) \
-        .select("text_id", F.col("_t.words").alias("word"), F.col("_t.contexts").alias("context"))
-    unknown = F.get(F.array(*[F.lit(float(np.log10(x))) for x in unseen]), F.col("context").cast("int"))
-    sums = rare.join(model.where(F.col("n") <= least), "word", "left").groupBy("text_id").agg(
-        F.count("n").alias("_n_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(base_total))).alias("_base_score"),
-        F.sum(F.coalesce(F.get("logs", F.col("context").cast("int")).cast("double"), unknown)).alias("_score"))
+    rare = found.select("text_id", F.explode("terms").alias("term"))
+    single = F.col("term").bitwiseAND(F.lit(1).cast("long")) == 1
+    sums = rare.join(terms.where(level < lowest), "term", "left").groupBy("text_id").agg(
+        F.count(F.when(single, F.col("n"))).alias("_n_known"),
+        F.sum(F.when(single, F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(base_total)))).alias("_base_score"),
+        F.sum(F.coalesce(F.col("log").cast("double"), F.when(single, F.lit(float(np.log10(unseen)))).otherwise(0.0))).alias("_score"))
 
     def total(name: str) -> Column:
         return F.col(name) + F.coalesce(F.col(f"_{name}") / F.col("copies"), F.lit(0))
@@ -282,4 +279,4 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     scored = by_text.join(sums, "text_id", "left").select(
         "text_id", "n_tokens", total("n_known").cast("long").alias("n_known"), total("base_score").alias("base_score"), total("score").alias("score"))
     return texts.select("doc_id", "held_out", "text_id").join(scored, "text_id").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(n_train)).cast("long").alias("train_tokens"), "base_score", "score")
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
