@@ -5,9 +5,10 @@
    item's shingles, so looking up a little more than the share 1 - t of them
    misses no such window.
 2. Windows and items get a 64-bit SimHash of their words.  The fingerprint is
-   cut into four blocks; two fingerprints at most 11 bits apart differ by two
-   bits or fewer in one of them, so a lookup of every block within two flips
-   finds all items inside the radius.
+   cut into four blocks; two fingerprints at most 15 bits apart differ by three
+   bits or fewer in one of them, so a lookup of every block within three flips
+   finds all items inside the radius.  A window of similarity 0.8 is about 9
+   bits away from its item, and one or two in a hundred are outside.
 3. The exact similarity of the shingle multisets (shared over total count)
    decides.
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.text import SHINGLE_WORDS, bind, exploded_windows, or_empty, window_hashes, words
 
 MIN_SIMILARITY = 0.8
-BLOCKS, BLOCK_BITS, BLOCK_FLIPS = 4, 16, 2
+BLOCKS, BLOCK_BITS, BLOCK_FLIPS = 4, 16, 3
 RADIUS = BLOCKS * (BLOCK_FLIPS + 1) - 1
 SHINGLES_PER_LOOKUP = 500_000
 
@@ -98,7 +99,8 @@ def _matches(docs: DataFrame, items: DataFrame, min_similarity: float) -> DataFr
         .select("*", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("_k")) \
         .withColumn("_value", _block(F.col("_print"), F.col("_k")))
     flips = [sum(1 << b for b in bits) for n in range(BLOCK_FLIPS + 1) for bits in combinations(range(BLOCK_BITS), n)]
-    index = worded.withColumn("_item_print", simhash(F.col("item_words"))) \
+    printed = worded.withColumn("_item_print", simhash(F.col("item_words")))
+    index = printed.select("_item_print").distinct() \
         .select("*", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("_k")) \
         .select("*", F.explode(F.array(*[F.lit(x).cast("long") for x in flips])).alias("_flip")) \
         .withColumn("_value", _block(F.col("_item_print"), F.col("_k")).bitwiseXOR(F.col("_flip"))).drop("_flip")
@@ -106,6 +108,7 @@ def _matches(docs: DataFrame, items: DataFrame, min_similarity: float) -> DataFr
     first = F.coalesce(*[F.when(F.bit_count(_block(apart, k)) <= BLOCK_FLIPS, k) for k in range(BLOCKS)])
     close = prints.join(index, ["_k", "_value"]) \
         .where((F.col("_k") == first) & (F.bit_count(apart) <= RADIUS)) \
+        .join(printed.select("_item_print", "item_id", "item_shingles"), "_item_print") \
         .withColumn("similarity", similarity(window_hashes(F.col("words"), SHINGLE_WORDS), F.col("item_shingles"))) \
         .where(F.col("similarity") >= min_similarity)
     best = F.max_by(F.struct("start_word", F.size("words").alias("n_words"), F.bit_count(apart).alias("distance"), "similarity"),
