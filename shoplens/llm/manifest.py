@@ -24,8 +24,14 @@ from shoplens.llm.ordering import group_key
 RUN = 3
 # Levels whose nodes share one join key at most: keys hold up to RUN ** KEY_LEVELS rows.
 KEY_LEVELS = 8
-_NOTHING = F.lit(b"").cast("binary")
-_NO_STEPS = F.array().cast("array<struct<left:binary,right:binary>>")
+
+
+def _nothing() -> Column:
+    return F.lit(b"").cast("binary")
+
+
+def _no_steps() -> Column:
+    return F.array().cast("array<struct<left:binary,right:binary>>")
 
 
 def digest(text: Column) -> Column:
@@ -50,7 +56,7 @@ def fold(leaf_digest: Column, proof: Column) -> Column:
 
 def siblings(proof: Column) -> Column:
     """All sibling digests of a proof in a row, from the leaf's level up, left to right."""
-    return F.aggregate(proof, _NOTHING, lambda all_, step: F.concat(all_, step["left"], step["right"]))
+    return F.aggregate(proof, _nothing(), lambda all_, step: F.concat(all_, step["left"], step["right"]))
 
 
 def _placed(rows: DataFrame, order: str, folder: str) -> DataFrame:
@@ -84,7 +90,7 @@ def _runs(leaves: DataFrame, folder: str) -> DataFrame | None:
         runs = below.where(F.col("size") > 1).groupBy("tree", F.expr(f"place div {RUN}").alias("_up")) \
             .agg(F.expr(f"(first(size) + {RUN - 1}) div {RUN}").alias("size"), F.first("rows").alias("rows"),
                  members.alias("members"))
-        together = F.concat(*[F.coalesce(F.get("members", F.lit(k)), _NOTHING) for k in range(RUN)])
+        together = F.concat(*[F.coalesce(F.get("members", F.lit(k)), _nothing()) for k in range(RUN)])
         runs.withColumnRenamed("_up", "place").withColumn("digest", digest(as_hex(together))) \
             .write.parquet(f"{folder}/level={level}")
         below = spark.read.parquet(f"{folder}/level={level}")
@@ -98,7 +104,7 @@ def _steps(runs: DataFrame, folder: str) -> DataFrame:
     levels = runs.agg(F.max("level")).first()[0] + 1
 
     def beside(keep) -> Column:
-        return F.concat(*[F.when(keep(k), F.coalesce(F.get("members", F.lit(k)), _NOTHING)).otherwise(_NOTHING)
+        return F.concat(*[F.when(keep(k), F.coalesce(F.get("members", F.lit(k)), _nothing())).otherwise(_nothing())
                           for k in range(RUN)])
 
     at = F.col("_at")
@@ -115,7 +121,7 @@ def _steps(runs: DataFrame, folder: str) -> DataFrame:
             .select("tree", (F.col("level") - distance).alias("level"), key.alias("_key"), F.col("proof").alias("_more"))
         steps = steps.where(F.col("level") % (2 * distance) == 0).withColumn("_key", F.expr(f"place div {width}")) \
             .join(above, ["tree", "level", "_key"], "left") \
-            .select("tree", "level", "place", F.concat("proof", F.coalesce("_more", _NO_STEPS)).alias("proof"))
+            .select("tree", "level", "place", F.concat("proof", F.coalesce("_more", _no_steps())).alias("proof"))
         distance *= 2
         if distance < levels:
             steps.write.parquet(f"{folder}/{distance}")
@@ -129,10 +135,10 @@ def _proven(rows: DataFrame, order: str, folder: str) -> tuple[DataFrame, DataFr
     tops = leaves.where(F.col("size") == 1).select("tree", F.col("digest").alias("top"), F.col("size").alias("rows"))
     runs = _runs(leaves, f"{folder}/runs")
     if runs is None:
-        return leaves.withColumn("proof", _NO_STEPS), tops
+        return leaves.withColumn("proof", _no_steps()), tops
     tops = tops.unionByName(runs.where(F.col("size") == 1).select("tree", F.col("digest").alias("top"), "rows"))
     return leaves.join(_steps(runs, f"{folder}/steps"), ["tree", "place"], "left") \
-        .withColumn("proof", F.coalesce("proof", _NO_STEPS)), tops
+        .withColumn("proof", F.coalesce("proof", _no_steps())), tops
 
 
 def with_proofs(rows: DataFrame, group: str, order: list[str], folder: str) -> DataFrame:
