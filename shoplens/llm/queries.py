@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, language_model, mixing, near_duplicates, quality, repeats, secrets, sharding, toxicity
+from shoplens.llm import alignment, decontamination, language_model, mixing, near_duplicates, quality, repeats, secrets, sharding, toxicity
 from shoplens.llm.text import or_empty, words
 from shoplens.session import shared_dir
 from shoplens.sources.tables import table_path
@@ -90,3 +90,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of similar documents that each document belongs to, and its number of links."""
     return near_duplicates.similar_documents(read(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens line up between two tokenizers, and how usual its links are in the corpus."""
+    index = alignment.index_documents(read(spark, folder, "documents"), alignment.Tokenizers(), run_dir(spark, "alignment"))
+    return alignment.document_scores(index).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
