@@ -8,7 +8,7 @@ compare exactly: 'kalo', 'Kalo' and 'kalo ' are three brands, and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import columns as C
@@ -228,6 +228,35 @@ def weekly_category_trend(ev: DataFrame) -> DataFrame:
                          C.money(prev).alias("prev_revenue"), change.alias("revenue_change_pct"))
 
 
+def _median(ordered: Column) -> Column:
+    n = F.size(ordered)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def sales_anomalies(ev: DataFrame, limit: float = 5.0) -> DataFrame:
+    """Each brand's sales per day and hour against its usual sales in that hour of the day.
+
+    ``usual`` and ``spread`` are the median and the median deviation from it
+    over all days with any sale, so days without sales of the brand count as 0
+    and a few sudden jumps do not move them.  A deviation of ``limit`` spreads
+    (of one sale at least) is an anomaly.  A brand's hour has one value per day
+    at most, however many sales there were.
+    """
+    sales = purchases(ev).where(F.col("event_date").isNotNull()).groupBy("brand", "event_hour", "event_date").agg(F.count(F.lit(1)).alias("sales"))
+    days = sales.select(F.collect_set("event_date")).scalar()
+    hours = sales.groupBy("brand", "event_hour").agg(F.collect_list(F.struct("event_date", "sales")).alias("_sold")).withColumn("_days", days)
+    quiet = F.array_repeat(F.lit(0).cast("long"), F.size("_days") - F.size("_sold"))
+    usual = hours.withColumn("_counts", F.concat(F.col("_sold.sales"), quiet)).withColumn("usual", _median(F.sort_array("_counts")))
+    apart = usual.withColumn("_apart", F.transform("_counts", lambda n: F.abs(n - F.col("usual")))).withColumn("spread", _median(F.sort_array("_apart")))
+    missed = F.transform(F.array_except("_days", F.col("_sold.event_date")),
+                         lambda day: F.struct(day.alias("event_date"), F.lit(0).cast("long").alias("sales")))
+    shown = F.when(F.col("usual") > 0, F.concat("_sold", missed)).otherwise(F.col("_sold"))
+    deviation = (F.col("sales") - F.col("usual")) / F.greatest("spread", F.lit(1.0))
+    return apart.select("brand", "event_hour", "usual", "spread", F.inline(shown)) \
+        .select("brand", "event_date", "event_hour", "sales", "usual", "spread", deviation.alias("deviation")) \
+        .withColumn("is_anomaly", (F.abs("deviation") >= limit).cast("int"))
+
+
 # Reference SQL (DuckDB dialect).  Money is summed in whole cents.
 
 _PURCHASES = f"(SELECT * FROM ({ENRICH_EVENTS_SQL}) WHERE event_type = 'purchase')"
@@ -357,3 +386,16 @@ SELECT a.top_category, a.week, a.purchases, CAST(a.c AS DOUBLE) / 100 AS revenue
        CASE WHEN coalesce(b.c, 0) <> 0 THEN (a.c - b.c) / b.c * 100 END AS revenue_change_pct
 FROM w a LEFT JOIN w b ON b.top_category = a.top_category AND b.week = a.week - 7
 """
+
+SALES_ANOMALIES_SQL = f"""
+WITH s AS (SELECT brand, event_date, event_hour, count(*) AS n FROM ({ENRICH_EVENTS_SQL})
+           WHERE event_type = 'purchase' AND event_date IS NOT NULL GROUP BY ALL),
+g AS (SELECT b.brand, d.event_date, b.event_hour, coalesce(s.n, 0) AS sales
+      FROM (SELECT DISTINCT brand, event_hour FROM s) b CROSS JOIN (SELECT DISTINCT event_date FROM s) d
+      LEFT JOIN s ON s.brand = b.brand AND s.event_hour = b.event_hour AND s.event_date = d.event_date),
+u AS (SELECT *, median(sales) OVER (PARTITION BY brand, event_hour) AS usual FROM g),
+p AS (SELECT *, median(abs(sales - usual)) OVER (PARTITION BY brand, event_hour) AS spread FROM u)
+SELECT brand, event_date, event_hour, sales, usual, spread, (sales - usual) / greatest(spread, 1) AS deviation,
+       CAST(abs((sales - usual) / greatest(spread, 1)) >= 5 AS INTEGER) AS is_anomaly
+FROM p WHERE sales > 0 OR usual > 0
+"""

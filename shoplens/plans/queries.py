@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import accounts
 from shoplens.operators import approx as AP
+from shoplens.operators import clusters
 from shoplens.operators import evaluation as E
 from shoplens.operators import features as FT
 from shoplens.operators import funnel as FN
-from shoplens.operators import orders
+from shoplens.operators import orders, paths
 from shoplens.operators import prepare as P
-from shoplens.operators import products
+from shoplens.operators import products, recommend
 from shoplens.operators import revenue as RV
 from shoplens.operators import rfm as R
 from shoplens.operators import summary as SM
@@ -345,3 +346,27 @@ def order_baskets(spark, folder):
 
 def automated_accounts(spark, folder):
     return accounts.automated_accounts(cleaned(spark, folder))
+
+
+def bought_together(spark, folder):
+    return orders.bought_together(order_lines_in(spark, folder))
+
+
+def buyer_clusters(spark, folder):
+    return clusters.buyer_clusters(R.rfm_scores(enriched(spark, folder)))
+
+
+def product_recommendations(spark, folder):
+    return recommend.recommendations(cleaned(spark, folder))
+
+
+def price_at_order(spark, folder):
+    return orders.price_at_order(raw_events(spark, folder), order_lines_in(spark, folder))
+
+
+def sales_anomalies(spark, folder):
+    return RV.sales_anomalies(enriched(spark, folder))
+
+
+def purchase_paths(spark, folder):
+    return paths.purchase_paths(cleaned(spark, folder))

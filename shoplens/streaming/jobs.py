@@ -18,6 +18,10 @@ the same final table: no row lost, none written twice.
   the newest event seen is counted.
 * ``dedupe_events``: each micro-batch writes its distinct rows that earlier
   batches have not stored, to a folder named after the batch.
+* ``inactivity_sessions``: session windows, closed once rows seven days newer
+  have come; open ones are read from the state like open hours.
+* ``match_orders``: order lines joined to logged purchases within seconds,
+  with a watermark on both sides.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from shoplens.functions import columns as C
 from shoplens.operators.prepare import clean_events
-from shoplens.schema import EVENT_COLUMNS, SHOP_EVENTS
+from shoplens.schema import EVENT_COLUMNS, ORDER_LINES, SHOP_EVENTS
 from shoplens.sources.tables import stream_source
 
 
@@ -162,4 +166,69 @@ def dedupe_events(spark: SparkSession, source: str, out_dir: str,
     return _read(spark, path, STORED_ROWS).select(*EVENT_COLUMNS)
 
 
+# A visit ends after this long without an event; exactly 30 minutes still belong to it.
+VISIT_GAP = "30 minutes 1 microsecond"
+LATE_BY = "7 days"
+_VISIT_COUNTS = "visit_start timestamp, visit_end timestamp, events bigint, views bigint, carts bigint, purchases bigint"
+
+
+def inactivity_sessions(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every user's visits, cut where no event came for 30 minutes, whatever session ids the log has.
+
+    A visit stays in the stream's state, where later rows may extend it or join
+    it to another, until rows seven days newer have come; then it is written
+    once.  Visits still open when the input ends are read from the state.  Rows
+    that come later than that may be left out.
+    """
+    stream = cleaned_stream(spark, source, max_files_per_trigger).where(F.col("event_time").isNotNull())
+    visits = (stream.withWatermark("event_time", LATE_BY)
+              .groupBy("user_id", F.session_window("event_time", VISIT_GAP).alias("w"))
+              .agg(F.min("event_time").alias("visit_start"), F.max("event_time").alias("visit_end"), F.count(F.lit(1)).alias("events"),
+                   C.type_count("view").alias("views"), C.type_count("cart").alias("carts"), C.type_count("purchase").alias("purchases"))
+              .drop("w"))
+    checkpoint = f"{out_dir}/_checkpoint/visits"
+    _run(visits.writeStream.format("parquet").outputMode("append"), checkpoint, f"{out_dir}/visits_closed")
+    closed = _read(spark, f"{out_dir}/visits_closed", f"user_id bigint, {_VISIT_COUNTS}")
+    return closed.unionByName(_open_visits(spark, checkpoint))
+
+
+def _open_visits(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Visits held in the state of ``checkpoint``; the fields of a state value come in the order of the aggregates."""
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+        state.schema
+    except (AnalysisException, SparkRuntimeException):  # no committed micro-batch yet
+        return spark.createDataFrame([], f"user_id bigint, {_VISIT_COUNTS}")
+    fields = "user_id:bigint,w:struct<start:timestamp,end:timestamp>," + _VISIT_COUNTS.replace(", ", ",").replace(" ", ":")
+    return state.select(F.col("value").cast(f"struct<{fields}>").alias("v")).select("v.*").drop("w")
+
+
+MATCH_WITHIN = "10 seconds"
+
+
+def match_orders(spark: SparkSession, events: str, lines: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Order lines confirmed by a logged purchase, both read as streams: one row per line and time of a matching purchase.
+
+    User, session and product agree and the times lie at most ten seconds
+    apart.  Each side is kept only as long as the other may still bring a match:
+    purchases may be logged up to seven days late, order lines arrive in order.
+    The slower stream sets the pace, so neither side's speed changes the result.
+    Rows delivered again match again; the table returned has each match once.
+    """
+    bought = cleaned_stream(spark, events, max_files_per_trigger).where((F.col("event_type") == "purchase") & F.col("event_time").isNotNull()) \
+        .select("event_time", *[F.col(name).alias(f"_{name}") for name in MATCH_KEY]).withWatermark("event_time", LATE_BY)
+    ordered = stream_source(spark, lines, ORDER_LINES, max_files_per_trigger) \
+        .select("order_id", "line_no", "purchased_at", *MATCH_KEY).withWatermark("purchased_at", "0 seconds")
+    near = F.expr(f"event_time BETWEEN purchased_at - INTERVAL {MATCH_WITHIN} AND purchased_at + INTERVAL {MATCH_WITHIN}")
+    for name in MATCH_KEY:
+        near = near & (F.col(name) == F.col(f"_{name}"))
+    matches = ordered.join(bought, near).select("order_id", "line_no", "event_time", "purchased_at", *MATCH_KEY)
+    _run(matches.writeStream.format("parquet").outputMode("append"), f"{out_dir}/_checkpoint/matches", f"{out_dir}/matches")
+    return _read(spark, f"{out_dir}/matches", MATCHES).dropDuplicates(["order_id", "line_no", "event_time"])
+
+
+MATCH_KEY = ["user_id", "user_session", "product_id"]
+MATCHES = "order_id bigint, line_no bigint, event_time timestamp, purchased_at timestamp, user_id bigint, user_session string, product_id bigint"
+
+
 STORED_ROWS = StructType([*SHOP_EVENTS, StructField("batch", LongType()), StructField("day", DateType())])

@@ -92,6 +92,11 @@ CASES = {
     "abandoned_carts": (queries.abandoned_carts, products.ABANDONED_CARTS_SQL),
     "order_baskets": (queries.order_baskets, orders.ORDER_BASKETS_SQL),
     "automated_accounts": (queries.automated_accounts, accounts.AUTOMATED_ACCOUNTS_SQL),
+    "bought_together": (queries.bought_together, orders.BOUGHT_TOGETHER_SQL),
+    "price_at_order": (queries.price_at_order, orders.PRICE_AT_ORDER_SQL),
+    "sales_anomalies": (queries.sales_anomalies, RV.SALES_ANOMALIES_SQL),
+    "inactivity_sessions": (streams.inactivity_sessions, streams.INACTIVITY_SESSIONS_SQL),
+    "live_order_matching": (streams.live_order_matching, streams.LIVE_ORDER_MATCHING_SQL),
     "order_event_reconciliation": (reconciliation.order_event_reconciliation, orders.ORDER_EVENT_RECONCILIATION_SQL),
 }
 
@@ -110,7 +115,8 @@ ODD_CASES = ["clean_events", "row_audit", "null_default_audit", "exact_duplicate
              "product_price_changes", "csv_event_ingest", "csv_quarantine", "session_summary",
              "brand_switching", "late_row_impact", "cohort_retention",
              "weekly_category_trend", "product_catalog", "brand_price_position", "abandoned_carts", "order_baskets",
-             "automated_accounts", "order_event_reconciliation"]
+             "automated_accounts", "order_event_reconciliation", "bought_together", "price_at_order", "sales_anomalies",
+             "inactivity_sessions", "live_order_matching"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
