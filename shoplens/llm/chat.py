@@ -2,10 +2,10 @@
 
 The grammar: an assistant turn is ``<s>text</s>``, a user turn is
 ``[INST] text [/INST]``, any other role is named in the opening mark,
-``[INST =role] text [/INST]``.  A rendered turn is parsed again; if that does
-not give the source back, the control strings in its text get a backslash
-after their first character, which parsing takes off again.  What lies in
-assistant turns is under the loss mask.
+``[INST =role] text [/INST]``.  Control strings inside a text get a backslash
+after their first character, which parsing takes off again, so no text can pass
+for a mark of the template.  The rendered conversation is parsed again and must
+give the source back.  What lies in assistant turns is under the loss mask.
 """
 
 from __future__ import annotations
@@ -48,12 +48,8 @@ def _turn(role: str, text: str) -> str:
 
 
 def render(turns: list[tuple[str, str]]) -> str:
-    """One string for all turns; escapes the texts that would not come back as they are."""
-    done = []
-    for role, text in turns:
-        plain = _turn(role, text)
-        done.append(plain if parse(plain) == [(role, text)] else _turn(role, _PLAIN.sub(r"\1\\\2\3", text)))
-    formatted = "".join(done)
+    """One string for all turns, with the control strings in their texts escaped."""
+    formatted = "".join(_turn(role, _PLAIN.sub(r"\1\\\2\3", text)) for role, text in turns)
     if parse(formatted) != turns:
         raise ValueError("a rendered conversation does not parse back to its turns")
     return formatted
