@@ -1,8 +1,8 @@
 """Grade how severe a text is, by cumulative-link ordinal regression.
 
 The chance that a text's grade is at most k is logistic(threshold k - score).
-The score sums one weight per distinct word beginning (so that inflected forms
-count as one), hashed into ``FEATURES`` cells; all grades share the weights, and
+The score sums one weight per distinct word and one per distinct word beginning
+(so that inflected forms share what they have in common), hashed into ``FEATURES`` cells; all grades share the weights, and
 the thresholds are kept in order.  The model
 is fitted on a bounded sample of labelled documents and applied to all.
 """
@@ -20,7 +20,7 @@ from shoplens.llm import arrays
 from shoplens.llm.text import bind, or_empty, words
 
 FEATURES = 1 << 18
-BEGINNINGS = (4, 6)  # characters of a word that make a feature
+BEGINNINGS = (4, 6)  # characters of a word that make a feature besides the whole word
 TRAINING_SAMPLE = 6_000
 MIN_DOCUMENTS = 5  # a word in fewer training documents has no weight
 FLAGGED_SEVERITY = 0.2
@@ -28,9 +28,9 @@ STEPS, RATE, PENALTY = 300, 0.05, 5e-5
 
 
 def features(text: str) -> Column:
-    """Hashes of the beginnings of all words, in lower case."""
+    """Hashes of all words and of their beginnings, in lower case."""
     return bind(words(F.lower(or_empty(text))), lambda w: F.concat(
-        *[F.transform(w, lambda x: F.xxhash64(F.substring(x, 1, n))) for n in BEGINNINGS]))
+        F.transform(w, lambda x: F.xxhash64(x)), *[F.transform(w, lambda x: F.xxhash64(F.substring(x, 1, n))) for n in BEGINNINGS]))
 
 
 def distinct_cells(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
