@@ -5,10 +5,12 @@
    item's shingles, so looking up a little more than the share 1 - t of them
    misses no such window.
 2. Windows and items get a 64-bit SimHash of their words.  The fingerprint is
-   cut into four blocks; two fingerprints at most 15 bits apart differ by three
-   bits or fewer in one of them, so a lookup of every block within three flips
-   finds all items inside the radius.  A window of similarity 0.8 is about 9
-   bits away from its item, and one or two in a hundred are outside.
+   cut into sixteen blocks; two fingerprints at most 15 bits apart are equal in
+   one of them, so a lookup of every block finds all items inside the radius.
+   A window is looked up among the items that laid it only, which keeps the
+   number of candidates from growing with the benchmark.  A window of similarity
+   0.8 is about 9 bits away from its item, and one or two in a hundred are
+   outside.
 3. The exact similarity of the shingle multisets (shared over total count)
    decides.
 
@@ -19,7 +21,6 @@ bounded size, and the documents' words are read once per block.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 from shoplens.llm.text import SHINGLE_WORDS, bind, exploded_windows, or_empty, window_hashes, words
 
 MIN_SIMILARITY = 0.8
-BLOCKS, BLOCK_BITS, BLOCK_FLIPS = 4, 16, 3
-RADIUS = BLOCKS * (BLOCK_FLIPS + 1) - 1
+BLOCKS, BLOCK_BITS = 16, 4
+RADIUS = BLOCKS - 1
 SHINGLES_PER_LOOKUP = 500_000
 
 
@@ -89,46 +90,46 @@ def without_contaminated(docs: DataFrame, items: DataFrame, min_similarity: floa
 
 def _matches(docs: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
     worded = items.select("item_id", words("text").alias("item_words")) \
-        .where(F.size("item_words") >= SHINGLE_WORDS).distinct() \
-        .withColumn("item_shingles", window_hashes(F.col("item_words"), SHINGLE_WORDS))
+        .where(F.size("item_words") >= SHINGLE_WORDS).distinct().withColumn("_item", F.xxhash64("item_words"))
+    texts = worded.dropDuplicates(["_item"]).select(
+        "_item", "item_words", window_hashes(F.col("item_words"), SHINGLE_WORDS).alias("item_shingles"))
     looked_up = F.floor(F.size("item_shingles") * (1 - min_similarity) + 1e-9).cast("int") + 1
-    seeds = worded.select("item_id", F.size("item_words").alias("n_words"), F.size("item_shingles").alias("_n"),
-                          looked_up.alias("_m"), F.posexplode("item_shingles").alias("_at", "shingle")) \
+    seeds = texts.select("_item", F.size("item_words").alias("n_words"), F.size("item_shingles").alias("_n"),
+                         looked_up.alias("_m"), F.posexplode("item_shingles").alias("_at", "shingle")) \
         .where(F.expr("(_at + 1) * _m div _n > _at * _m div _n"))  # spread evenly over the item
+    block = F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("_k")
     prints = _windows(docs, seeds).withColumn("_print", simhash(F.col("words"))) \
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("_k")) \
-        .withColumn("_value", _block(F.col("_print"), F.col("_k")))
-    flips = [sum(1 << b for b in bits) for n in range(BLOCK_FLIPS + 1) for bits in combinations(range(BLOCK_BITS), n)]
-    printed = worded.withColumn("_item_print", simhash(F.col("item_words")))
-    index = printed.select("_item_print").distinct() \
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("_k")) \
-        .select("*", F.explode(F.array(*[F.lit(x).cast("long") for x in flips])).alias("_flip")) \
-        .withColumn("_value", _block(F.col("_item_print"), F.col("_k")).bitwiseXOR(F.col("_flip"))).drop("_flip")
+        .select("_mark", "start_word", "words", "_print", F.explode("items").alias("_item")) \
+        .select("*", block).withColumn("_value", _block(F.col("_print"), F.col("_k")))
+    index = texts.select("_item", "item_shingles", simhash(F.col("item_words")).alias("_item_print")) \
+        .select("*", block).withColumn("_value", _block(F.col("_item_print"), F.col("_k")))
     apart = F.col("_print").bitwiseXOR(F.col("_item_print"))
-    first = F.coalesce(*[F.when(F.bit_count(_block(apart, k)) <= BLOCK_FLIPS, k) for k in range(BLOCKS)])
-    close = prints.join(index, ["_k", "_value"]) \
+    first = F.coalesce(*[F.when(_block(apart, k) == 0, k) for k in range(BLOCKS)])
+    # The index grows with the benchmark, so it is never sent whole to every task.
+    close = prints.join(index.hint("merge"), ["_item", "_k", "_value"]) \
         .where((F.col("_k") == first) & (F.bit_count(apart) <= RADIUS)) \
-        .join(printed.select("_item_print", "item_id", "item_shingles"), "_item_print") \
         .withColumn("similarity", similarity(window_hashes(F.col("words"), SHINGLE_WORDS), F.col("item_shingles"))) \
         .where(F.col("similarity") >= min_similarity)
     best = F.max_by(F.struct("start_word", F.size("words").alias("n_words"), F.bit_count(apart).alias("distance"), "similarity"),
                     F.struct("similarity", -F.col("start_word")))
-    return close.groupBy("_mark", "item_id").agg(best.alias("_best")).select("_mark", "item_id", "_best.*")
+    found = close.groupBy("_mark", "_item").agg(best.alias("_best"))
+    return found.join(worded.select("_item", "item_id").hint("merge"), "_item").select("_mark", "item_id", "_best.*")
 
 
 def _windows(docs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The item-sized windows that the seed shingles lay over each distinct text: ``_mark, start_word, words``."""
+    """The item-sized windows that the seed shingles lay over each distinct text: ``_mark, start_word, words, items``."""
     rows = exploded_windows(docs.select(text_mark().alias("_mark"), words("text").alias("_words")),
                             "_words", SHINGLE_WORDS, "_pos", "shingle").select("_mark", "_pos", "shingle")
     blocks = max(1, ceil(seeds.count() / SHINGLES_PER_LOOKUP))
     laid = []
     for block in range(blocks):
-        part = seeds.where(F.pmod(F.xxhash64("item_id", "_at"), F.lit(blocks)) == block)
+        part = seeds.where(F.pmod(F.xxhash64("_item", "_at"), F.lit(blocks)) == block)
         start = F.col("_pos") - F.col("_at")
-        laid.append(rows.join(F.broadcast(part.select("shingle", "_at", "n_words").distinct()), "shingle").select(
-            "_mark", F.greatest(start, F.lit(0)).alias("start"), (start + F.col("n_words")).alias("end")))
-    spans = reduce(DataFrame.union, laid).distinct().groupBy("_mark").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+        laid.append(rows.join(F.broadcast(part.select("shingle", "_at", "n_words", "_item")), "shingle").select(
+            "_mark", F.greatest(start, F.lit(0)).alias("start"), (start + F.col("n_words")).alias("end"), "_item"))
+    spans = reduce(DataFrame.union, laid).groupBy("_mark", "start", "end").agg(F.collect_set("_item").alias("items")) \
+        .groupBy("_mark").agg(F.collect_list(F.struct("start", "end", "items")).alias("_spans"))
     cut = docs.select(text_mark().alias("_mark"), "text").join(spans, "_mark").select("_mark", F.explode(
         bind(words("text"), lambda w: F.transform("_spans", lambda s: F.struct(
-            s.start.alias("start_word"), F.slice(w, s.start + 1, s.end - s.start).alias("words"))))).alias("_window"))
-    return cut.select("_mark", "_window.*").distinct()
+            s.start.alias("start_word"), F.slice(w, s.start + 1, s.end - s.start).alias("words"), s["items"].alias("items"))))).alias("_window"))
+    return cut.select("_mark", "_window.*").dropDuplicates(["_mark", "start_word", "words"])
