@@ -34,7 +34,9 @@ from pyspark.sql import functions as F
 from shoplens.llm.arrays import flat_bytes, pieces
 
 BLOCK_DOCS = 4096
-BLOCK_CHARS = 8 << 20
+BLOCK_CHARS = 16 << 20
+# Texts of a block are tokenized and linked in parts, which keeps the arrays small.
+PART_CHARS = 1 << 19
 # Ids of both tokenizers and a document's place in its block share one 64-bit key.
 _ID_BITS, _SLOT_BITS = 24, 12
 
@@ -83,17 +85,27 @@ class Tokenizers:
         return [b"" if b.is_control(i) else bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i)
                 else b.id_to_piece(i).replace("▁", " ").encode() for i in range(b.get_piece_size())]
 
+    @cached_property
+    def digits(self) -> np.ndarray:
+        """Every id of either side in decimal, filled up with blanks on the left."""
+        most = max(self.a.n_vocab, self.b.get_piece_size())
+        width = len(str(most))
+        return np.frombuffer("".join(f"{i:>{width}}" for i in range(most)).encode(), np.uint8).reshape(most, width)
+
     @cached_property
     def b_lengths(self) -> np.ndarray:
         return np.array([len(token) for token in self.b_bytes])
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids of both for a space and the text; none where either side's bytes are not exactly those."""
+        """Ids of both for a space and the text; none where the bytes of the pieces are not exactly those.
+
+        A byte-level vocabulary cuts any text into its own bytes.
+        """
         found = []
         for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
             wanted = b" " + text.encode()
             a = self.a.encode_ordinary(" " + text) if text else []
-            same = text and self.a.decode_bytes(a) == wanted == b"".join(map(self.b_bytes.__getitem__, b))
+            same = text and wanted == b"".join(map(self.b_bytes.__getitem__, b))
             found.append((np.array(a if same else [], np.int64), np.array(b if same else [], np.int64)))
         return found
 
@@ -154,55 +166,69 @@ def popcounts(row: np.ndarray, place: np.ndarray, bits: np.ndarray, rows: int) -
     return docs, n_links
 
 
-def _group_texts(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """All groups as ``a1,a2|b1;a3|b2,b3;`` and the end of each group in that text."""
-    ids = np.concatenate([a, b])
-    side = np.concatenate([group_a * 2, group_b * 2 + 1])
-    order = np.argsort(side, kind="stable")
-    ids, side = ids[order], side[order]
-    last = np.append(side[1:] != side[:-1], True)
-    mark = np.where(last, np.where(side % 2 == 0, ord("|"), ord(";")), ord(","))
-    digits = max(1, len(str(int(ids.max(initial=0)))))
-    table = np.empty((len(ids), digits + 1), np.uint8)
-    shown = np.ones(table.shape, bool)
-    for k in range(digits):
-        table[:, k] = ids // 10 ** (digits - 1 - k) % 10 + ord("0")
-        shown[:, k] = (ids >= 10 ** (digits - 1 - k)) | (k == digits - 1)
-    table[:, -1] = mark
-    ends = np.cumsum(shown.sum(1))
-    return table[shown].tobytes(), ends[last & (side % 2 == 1)]
+def _group_texts(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray,
+                 digits: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """All groups as ``a1,a2|b1;a3|b2,b3;`` and the end of each group in that text.
 
+    ``n_a`` and ``n_b`` are the numbers of tokens in each group.
+    """
+    # A group's tokens of the first side come before those of the second.
+    at_a = np.arange(len(a)) + (np.cumsum(n_b) - n_b)[group_a]
+    at_b = np.arange(len(b)) + np.cumsum(n_a)[group_b]
+    ends = np.cumsum(n_a + n_b)
+    table = np.empty((len(a) + len(b), digits.shape[1] + 1), np.uint8)
+    table[at_a, :-1], table[at_b, :-1] = digits[a], digits[b]
+    table[:, -1] = ord(",")
+    table[ends - n_b - 1, -1], table[ends - 1, -1] = ord("|"), ord(";")
+    shown = table != ord(" ")
+    return table[shown].tobytes(), np.cumsum(shown.sum(1))[ends - 1]
+
+
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of each key's values."""
+    order = np.argsort(keys)
+    keys, first = np.unique(keys[order], return_index=True)
+    return keys, np.add.reduceat(values[order], first) if len(first) else values
 
-def align_block(doc_ids: list, texts: list[str | None], tools: Tokenizers) -> tuple[dict, dict]:
-    """The index columns of a block's documents and those of the pairs linked in it."""
-    tokens = tools.encode([text or "" for text in texts])
+
+def align_texts(texts: list[str], tools: Tokenizers) -> tuple[dict, np.ndarray, np.ndarray]:
+    """Token and link figures of each text; which pairs each text links, as keys of ids and the text's place; how often."""
+    tokens = tools.encode(texts)
     n_a, n_b = np.array([len(a) for a, _ in tokens], np.int64), np.array([len(b) for _, b in tokens], np.int64)
     a, b = np.concatenate([a for a, _ in tokens]), np.concatenate([b for _, b in tokens])
-    # The documents one after another: the end of a document is the end of a group as well.
+    # The texts one after another: the end of a text is the end of a group as well.
     end_a, end_b = np.cumsum(tools.a_lengths[a]), np.cumsum(tools.b_lengths[b])
     ends = np.intersect1d(end_a, end_b, assume_unique=True)
     group_a, group_b = np.searchsorted(ends, end_a), np.searchsorted(ends, end_b)
-    doc_of_group = np.repeat(np.arange(len(texts)), n_a)[np.searchsorted(end_a, ends)]
-    n_groups = np.bincount(doc_of_group, minlength=len(texts))
-    both = np.bincount(group_a, minlength=len(ends)) * np.bincount(group_b, minlength=len(ends))
+    text_of_group = np.repeat(np.arange(len(texts)), n_a)[np.searchsorted(end_a, ends)]
+    n_groups = np.bincount(text_of_group, minlength=len(texts))
+    in_a, in_b = np.bincount(group_a, minlength=len(ends)), np.bincount(group_b, minlength=len(ends))
     n_links = np.zeros(len(texts), np.int64)
-    np.add.at(n_links, doc_of_group, both)
+    np.add.at(n_links, text_of_group, in_a * in_b)
 
-    written, group_ends = _group_texts(a, b, group_a, group_b)
+    written, group_ends = _group_texts(a, b, group_a, group_b, in_a, in_b, tools.digits)
     bounds = np.concatenate([[0], group_ends])[np.concatenate([[0], np.cumsum(n_groups)])]
-    # Without the separator after a document's last group.
+    # Without the separator after a text's last group.
     shas = [hashlib.sha256(written[bounds[i]:bounds[i + 1] - 1]).hexdigest() if n_groups[i] else "" for i in range(len(texts))]
-
     group, id_a, id_b, times = links(group_a, a, group_b, b)
-    pair, pair_of = np.unique(id_a << _ID_BITS | id_b, return_inverse=True)
-    keys, where = np.unique(pair_of << _SLOT_BITS | doc_of_group[group], return_inverse=True)
-    together = np.zeros(len(keys), np.int64)
-    np.add.at(together, where, times)
-    row, place, bits = bitmaps(keys >> _SLOT_BITS, keys & ((1 << _SLOT_BITS) - 1), together)
+    keys, times = _summed((id_a << _ID_BITS | id_b) << _SLOT_BITS | text_of_group[group], times)
+    return {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "groups_sha256": np.array(shas, object)}, keys, times
+
+
+def align_block(doc_ids: list, texts: list[str | None], tools: Tokenizers) -> tuple[dict, dict]:
+    """The index columns of a block's documents and those of the pairs linked in it."""
+    texts = [text or "" for text in texts]
+    parts = []
+    for first, last in pieces(np.concatenate([[0], np.cumsum([len(text) for text in texts])]), PART_CHARS):
+        found, keys, times = align_texts(texts[first:last], tools)
+        parts.append((found, keys + first, times))
+    keys, times = _summed(np.concatenate([keys for _, keys, _ in parts]), np.concatenate([times for *_, times in parts]))
+    pair, row = np.unique(keys >> _SLOT_BITS, return_inverse=True)
+    row, place, bits = bitmaps(row, keys & ((1 << _SLOT_BITS) - 1), times)
     pair_docs, pair_links = popcounts(row, place, bits, len(pair))
     return (
-        {"slot": list(range(len(texts))), "doc_id": doc_ids, "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
-         "n_links": n_links, "groups_sha256": shas},
+        {"slot": list(range(len(texts))), "doc_id": doc_ids,
+         **{name: np.concatenate([found[name] for found, *_ in parts]) for name in parts[0][0]}},
         {"a": pair >> _ID_BITS, "b": pair & ((1 << _ID_BITS) - 1), "pair_docs": pair_docs, "pair_links": pair_links,
          "places": _binaries(place.astype(np.uint16), row, len(pair)), "bits": _binaries(bits.astype(np.uint8), row, len(pair))})
 
