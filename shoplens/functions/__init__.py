@@ -1,25 +0,0 @@
-"""Column expressions used across the reports (all built-in Spark expressions)."""
-
-from shoplens.functions.columns import (
-    add_one_pct,
-    buyer_label,
-    cents,
-    daypart,
-    engagement,
-    guarded_pct,
-    is_weekend,
-    money,
-    price_band,
-    recency,
-    segment_rule,
-    split_hash,
-    top_category,
-    type_count,
-    utc_date,
-    utc_day_of_week,
-    utc_hour,
-)
-
-__all__ = ["add_one_pct", "buyer_label", "cents", "daypart", "engagement", "guarded_pct", "is_weekend", "money",
-           "price_band", "recency", "segment_rule", "split_hash", "top_category", "type_count", "utc_date",
-           "utc_day_of_week", "utc_hour"]

@@ -31,7 +31,7 @@ def recommendations(clean: DataFrame, k: int = 10, rank: int = 4, iterations: in
     seen = interest(clean)
     if seen.isEmpty():
         return clean.sparkSession.createDataFrame([], "user_id long, rank int, product_id long, score double")
-    model = ALS(userCol="user_id", itemCol="product_id", ratingCol="interest", implicitPrefs=True, alpha=2.0,
+    model = ALS(userCol="user_id", itemCol="product_id", ratingCol="interest", implicitPrefs=True, alpha=1.0,
                 regParam=1.0, rank=rank, maxIter=iterations, seed=seed).fit(seen)
     best = model.recommendForAllUsers(k).select("user_id", F.posexplode("recommendations").alias("_at", "_best"))
     return best.select(F.col("user_id").cast("long"), (F.col("_at") + 1).alias("rank"),
