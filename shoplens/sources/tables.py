@@ -28,7 +28,8 @@ def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet", **o
     ``fmt`` may be any Spark file format; for ``csv`` the header row is
     honoured, types come from ``schema`` rather than inference, and quoted
     texts may hold quotes (doubled) and line breaks.  Such files cannot be
-    split, so one task reads each.
+    split, so one task reads each.  With ``multiLine=False``, for files whose
+    texts hold no line breaks, several tasks share a large file.
     """
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":

@@ -50,3 +50,21 @@ def test_summary_with_model_section(spark):
                         "features": 5}
     top = out.where("section = 'top_brand'").first()
     assert (top.item, top.value) == ("unknown", 700.0)
+
+
+def test_several_tasks_share_a_large_csv_file_without_line_breaks_in_texts(spark, sf0001, scratch_dir):
+    from shoplens.sources import tables
+
+    events = tables.shop_events_in(spark, sf0001)
+    events.coalesce(1).write.option("header", True).option("escape", '"').option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") \
+        .csv(f"{scratch_dir}/csv")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        whole = tables.read_shop_events(spark, f"{scratch_dir}/csv", "csv")
+        shared = tables.read_shop_events(spark, f"{scratch_dir}/csv", "csv", multiLine=False)
+        assert whole.rdd.getNumPartitions() == 1 < shared.rdd.getNumPartitions()
+        assert sorted(map(str, shared.collect())) == sorted(map(str, whole.collect()))
+        assert shared.count() == events.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
