@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import accounts
 from shoplens.operators import approx as AP
-from shoplens.operators import clusters
+from shoplens.operators import clusters, drift
 from shoplens.operators import evaluation as E
 from shoplens.operators import features as FT
 from shoplens.operators import funnel as FN
 from shoplens.operators import orders, paths
 from shoplens.operators import prepare as P
-from shoplens.operators import products, recommend
+from shoplens.operators import products, recommend, repurchase
 from shoplens.operators import revenue as RV
 from shoplens.operators import rfm as R
 from shoplens.operators import summary as SM
@@ -370,3 +370,11 @@ def sales_anomalies(spark, folder):
 
 def purchase_paths(spark, folder):
     return paths.purchase_paths(cleaned(spark, folder))
+
+
+def repurchase_curve(spark, folder):
+    return repurchase.repurchase_curve(enriched(spark, folder))
+
+
+def model_input_drift(spark, folder):
+    return drift.model_input_drift(enriched(spark, folder))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -84,6 +85,11 @@ def job_dir(spark: SparkSession, job: str, source: str, inputs: list[str] | None
     return f"{shared_dir(spark)}/shoplens/v{LAYOUT_VERSION}/{job}/{tag}"
 
 
+def new_run_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A new folder for one run of a job, under the job's own."""
+    return f"{job_dir(spark, job, source)}/{uuid.uuid4().hex}"
+
+
 def _file_key(spark: SparkSession, path: str) -> str:
     status = file_status(spark, path)
     return f"{path}:{status.getLen()}:{status.getModificationTime()}" if status else path

@@ -52,18 +52,31 @@ def _as_int(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))
 
 
+def _text_of(line: Column | str) -> Column:
+    """A line without its trailing carriage return and leading byte-order mark."""
+    return F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), "^\ufeff", "")
+
+
+def _fields_of(text: Column) -> Column:
+    """Fields of a line's text, without their quotes.
+
+    Most lines hold no quote at all and take the plain split; only lines with
+    quotes need the quote-aware pattern.
+    """
+    has_quote = F.instr(text, '"') > 0
+    return F.transform(F.when(has_quote, F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)).otherwise(F.split(text, ",", -1)), _unquote)
+
+
+def user_of_line(line: Column | str) -> Column:
+    """The shopper a line names, valid or not; null if it names none."""
+    return _as_int(F.get(_fields_of(_text_of(line)), F.lit([name for name, _ in CSV_FIELDS].index("user_id"))))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every line: ``status`` is 'skip', 'valid' or 'invalid', with typed fields and a reason."""
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r\z", ""), "^\ufeff", "")
-    staged = lines.withColumn("_text", text)
+    staged = lines.withColumn("_text", _text_of("line"))
     skip = (F.col("_text") == F.lit("")) | (F.col("_text") == F.lit(CSV_HEADER))
-    # Most lines hold no quote at all and take the plain split; only lines
-    # with quotes need the quote-aware pattern.
-    has_quote = F.instr(F.col("_text"), '"') > 0
-    raw_fields = F.when(has_quote, F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1)) \
-        .otherwise(F.split(F.col("_text"), ",", -1))
-    fields = F.transform(raw_fields, _unquote)
-    staged = staged.withColumn("_fields", fields)
+    staged = staged.withColumn("_fields", _fields_of(F.col("_text")))
     f = {name: F.get(F.col("_fields"), F.lit(i)) for i, (name, _) in enumerate(CSV_FIELDS)}
 
     event_time = F.when(f["event_time"].rlike(_TIME_TEXT),
