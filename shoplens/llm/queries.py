@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import alignment, decontamination, language_model, mixing, near_duplicates, quality, repeats, secrets, sharding, toxicity
 from shoplens.llm.text import or_empty, words
-from shoplens.session import shared_dir
+from shoplens.session import job_dir, shared_dir
 from shoplens.sources.tables import table_path
 
 
@@ -41,9 +41,12 @@ def mix_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: counts by kind and all spans as ``kind:start:end`` in code points."""
+    """Secrets in every document: counts by kind and all spans as ``kind:start:end`` in code points.
+
+    Each folder has one ledger, so a rerun only scans texts that are new to it.
+    """
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    found = secrets.findings_by_path(docs, secrets.update_ledger(spark, docs, run_dir(spark, "ledger")))
+    found = secrets.findings_by_path(docs, secrets.update_ledger(spark, docs, job_dir(spark, "secret_ledger", folder)))
     base = F.filter("spans", lambda s: s.kind.isin(*secrets.BASE_KINDS))
 
     def listed(spans):

@@ -9,6 +9,7 @@ rules.  Findings then join back to every path that ever held the content.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,16 +95,22 @@ def update_ledger(spark: SparkSession, versions: DataFrame, ledger: str, rules:
     done = spark.read.parquet(scanned).groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("done")) \
         if file_status(spark, scanned) else None
 
-    def unseen(blobs: DataFrame) -> DataFrame:
-        if done is None:
-            return blobs.withColumn("rules", wanted)
-        lacking = F.when(F.col("done").isNull(), wanted).otherwise(F.array_except(wanted, "done"))
-        return blobs.join(done, "blob", "left").withColumn("rules", lacking).drop("done").where(F.size("rules") > 0)
-
+    blobs = versions.select(blob_id().alias("blob")).distinct()
+    if done is None:
+        lacking = blobs.withColumn("rules", wanted)
+    else:
+        lacking = blobs.join(done, "blob", "left").withColumn(
+            "rules", F.when(F.col("done").isNull(), wanted).otherwise(F.array_except(wanted, "done"))).drop("done").where(F.size("rules") > 0)
+    # Written first, so that Spark knows its size: a few new blobs are sent to every task, and known texts are dropped where they are read.
+    pending = f"{ledger}/pending/{uuid.uuid4().hex}"
+    lacking.write.parquet(pending)
+    unseen = spark.read.parquet(pending)
+    texts = versions.select(blob_id().alias("blob"), or_empty("text").alias("text"))
+    if done is not None:
+        texts = texts.join(unseen.select("blob"), "blob", "left_semi")
     # Copies collapse to one row inside each task before the shuffle.
-    texts = versions.groupBy(blob_id().alias("blob")).agg(F.first(or_empty("text")).alias("text"))
-    scan(unseen(texts), rules).write.mode("append").parquet(findings)
-    unseen(versions.select(blob_id().alias("blob")).distinct()).write.mode("append").parquet(scanned)
+    scan(texts.groupBy("blob").agg(F.first("text").alias("text")).join(unseen, "blob"), rules).write.mode("append").parquet(findings)
+    unseen.write.mode("append").parquet(scanned)
     return spark.read.parquet(findings).where(F.col("rule").isin([rule.id for rule in rules])).distinct()
 
 
