@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -74,3 +75,113 @@ def test_exact_duplicate_audit(spark, odd_dir):
         rows[r.event_time and r.event_time.date()].append(plain)
     got = {r.event_date: tuple(r)[1:] for r in queries.exact_duplicate_audit(spark, odd_dir).collect()}
     assert got == {day: (len(of), len(set(of)), len(of) - len(set(of))) for day, of in rows.items()}
+
+
+def band(price: float) -> str:
+    return "budget" if price < 50 else "mid-range" if price < 200 else "premium"
+
+
+def sales(events, key) -> dict:
+    """Revenue and number of purchases per ``key``."""
+    sold = defaultdict(list)
+    for e in events:
+        if e.event_type == "purchase":
+            sold[key(e)].append(e.price)
+    return {k: (pytest.approx(math.fsum(prices), abs=1e-6), len(prices)) for k, prices in sold.items()}
+
+
+def test_price_band_funnel(spark, odd_dir, events):
+    got = {r.price_category: tuple(r)[1:] for r in queries.price_band_funnel(spark, odd_dir).collect()}
+    assert got == {b: (views, carts, purchases, pytest.approx(purchases / (views + 1) * 100))
+                   for b, (views, carts, purchases) in stage_counts(events, lambda e: band(e.price)).items()}
+
+
+def test_category_funnel(spark, odd_dir, events):
+    def category(e):
+        return e.category_code.split(".")[0]
+
+    got = {r.top_category: r for r in queries.category_funnel(spark, odd_dir).collect()}
+    revenue = sales(events, category)
+    expected = stage_counts(events, category)
+    assert got.keys() == expected.keys()
+    for name, (views, carts, purchases) in expected.items():
+        r = got[name]
+        assert (r.views, r.carts, r.purchases, r.conversion_rate) == (views, carts, purchases, pytest.approx(share(purchases, views)))
+        assert (r.revenue or 0) == revenue.get(name, (0, 0))[0]
+
+
+def test_brand_daypart_revenue(spark, odd_dir, events):
+    def daypart(e):
+        hour = e.event_time.hour if e.event_time else 0
+        return "morning" if 6 <= hour < 12 else "afternoon" if 12 <= hour < 18 else "evening" if 18 <= hour < 23 else "night"
+
+    got = {(r.brand, r.time_segment): (r.revenue, r.num_sales) for r in queries.brand_daypart_revenue(spark, odd_dir).collect()}
+    assert got == sales(events, lambda e: (e.brand, daypart(e)))
+
+
+def test_top_products_per_brand(spark, odd_dir, events):
+    cents = defaultdict(Counter)
+    for e in events:
+        if e.event_type == "purchase":
+            cents[e.brand][e.product_id] += round(e.price * 100)
+    expected = {(brand, rank): product for brand, of in cents.items()
+                for rank, product in enumerate(sorted(of, key=lambda p: (-of[p], p))[:3], 1)}
+    assert {(r.brand, r.rank): r.product_id for r in queries.top_products_per_brand(spark, odd_dir).collect()} == expected
+
+
+def test_daily_revenue_trend(spark, odd_dir, events):
+    sold = defaultdict(list)
+    for e in events:
+        if e.event_type == "purchase" and e.event_time:
+            sold[e.event_time.date()].append(e.price)
+    got = sorted(queries.daily_revenue_trend(spark, odd_dir).collect())
+    first, last = min(sold), max(sold)
+    assert [r.event_date for r in got] == [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+    daily = [math.fsum(sold.get(r.event_date, [])) for r in got]
+    for n, r in enumerate(got):
+        week = daily[max(0, n - 6):n + 1]
+        assert tuple(r)[1:] == pytest.approx((daily[n], len(sold.get(r.event_date, [])), sum(week), sum(week) / len(week)), abs=1e-6)
+
+
+def segments(events, day: dt.date) -> dict:
+    """Segment of every buyer as it stood on ``day``."""
+    bought = defaultdict(list)
+    for e in events:
+        if e.event_type == "purchase" and e.event_time and e.event_time.date() <= day:
+            bought[e.user_id].append((e.event_time.date(), round(e.price * 100)))
+    found = {}
+    for user, rows in bought.items():
+        recency, spent = (day - max(rows)[0]).days, sum(cents for _, cents in rows)
+        found[user] = "VIP" if recency <= 7 and len(rows) >= 3 and spent >= 50_000 else \
+            "Loyal" if recency <= 15 and len(rows) >= 2 else "Active" if recency <= 30 else "At-Risk"
+    return found
+
+
+def test_segments_as_of_a_day_and_their_migration(spark, odd_dir, events):
+    got = {r.user_id: r.segment for r in queries.rfm_segments_as_of(spark, odd_dir).collect()}
+    assert got == segments(events, dt.date(2025, 11, 1))
+    before, after = (segments(events, day) for day in (dt.date(2025, 10, 31), dt.date(2025, 11, 30)))
+    moved = Counter((before.get(user, "New"), segment) for user, segment in after.items())
+    assert {(r.from_segment, r.to_segment): r.users for r in queries.segment_migration(spark, odd_dir).collect()} == moved
+
+
+def test_late_arrival_audit(spark, odd_dir):
+    hour = dt.timedelta(hours=1)
+    expected = Counter()
+    for r in queries.raw_events(spark, odd_dir).collect():
+        if r.event_time:
+            delay = r.received_at - r.event_time
+            expected[r.event_time.date(), "on_time" if delay < hour else "late_hours" if delay < 24 * hour else "late_days"] += 1
+    assert {(r.event_date, r.delay_band): r.rows for r in queries.late_arrival_audit(spark, odd_dir).collect()} == expected
+
+
+def test_repeat_purchase_rate(spark, odd_dir, events):
+    days = defaultdict(set)
+    for e in events:
+        if e.event_type == "purchase" and e.event_time:
+            days[e.user_id].add(e.event_time.date())
+    weeks = defaultdict(list)
+    for bought in days.values():
+        weeks[min(bought) - dt.timedelta(days=min(bought).weekday())].append(len(bought) > 1)
+    got = {r[0]: tuple(r)[1:] for r in queries.repeat_purchase_rate(spark, odd_dir).collect()}
+    assert got == {week: (len(of), sum(of), pytest.approx(share(sum(of), len(of)))) for week, of in weeks.items()}
