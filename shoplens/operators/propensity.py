@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.features import FEATURE_COLUMNS, with_split
+from shoplens.session import shared_dir
 
 LABEL = "purchased"
 SEED = 42
 GRID_TREES = (20, 30)
 GRID_DEPTHS = (6, 8)
 FOLDS = 3
+# Training rows that one task can take, and the number of parts that is never worth merging.
+ROWS_PER_PART = 100_000
+FEW_PARTS = 16
 
 
 class SingleClassError(ValueError):
@@ -77,6 +81,21 @@ def fit_and_score(profiles: DataFrame, keep=("user_id", LABEL), score_col: str =
     return score(model, test, keep, score_col)
 
 
+def for_many_fits(train: DataFrame, rows: int) -> DataFrame:
+    """The training rows, stored in as many parts as their number calls for, not as the shuffle that made them had.
+
+    A fit runs two stages per tree level, and each of their tasks reports to
+    the driver, along with the metrics of the whole plan behind its rows.  With
+    a dozen fits that adds up, so parts are few and the plan ends here.
+    """
+    spark = train.sparkSession
+    shared_dir(spark)  # makes sure a checkpoint folder is configured
+    parts = max(FEW_PARTS, spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PART))
+    if train.rdd.getNumPartitions() > parts:  # else they stay in order, which the fits' random draws depend on
+        train = train.coalesce(parts)
+    return train.checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
+
+
 @dataclass
 class TunedForest:
     """Outcome of the grid search: the refitted best model and its grid table."""
@@ -113,9 +132,11 @@ def tune_forest(profiles: DataFrame, trees=GRID_TREES, depths=GRID_DEPTHS, folds
     then smaller depth.
     """
     train, test = split_profiles(profiles, cols)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    train_rows = train.count()
-    require_two_classes(train)
+    profiled = train.select("fold", "features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    train_rows = profiled.count()
+    require_two_classes(profiled)
+    train = for_many_fits(profiled, train_rows)
+    profiled.unpersist()
     evaluator = BinaryClassificationEvaluator(labelCol=LABEL, metricName="areaUnderROC", numBins=0)
     settings = [(t, d) for t in trees for d in depths]
 
@@ -155,8 +176,11 @@ def parity_run(profiles: DataFrame, cols=FEATURE_COLUMNS, seed: int = SEED, para
     spark = profiles.sparkSession
     data = assemble(profiles, cols).select("user_id", "features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = data.randomSplit([0.8, 0.2], seed=seed)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    require_two_classes(train)
+    drawn = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train_rows = drawn.count()
+    require_two_classes(drawn)
+    train = for_many_fits(drawn, train_rows)
+    drawn.unpersist()
     est = forest()
     grid = ParamGridBuilder().addGrid(est.numTrees, list(GRID_TREES)).addGrid(est.maxDepth, list(GRID_DEPTHS)).build()
     evaluator = BinaryClassificationEvaluator(labelCol=LABEL, metricName="areaUnderROC")
@@ -177,7 +201,7 @@ def parity_run(profiles: DataFrame, cols=FEATURE_COLUMNS, seed: int = SEED, para
 
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
     card = counts.select(
-        F.lit(train.count()).cast("long").alias("train_users"), (tp + fp + fn + tn).alias("test_users"),
+        F.lit(train_rows).cast("long").alias("train_users"), (tp + fp + fn + tn).alias("test_users"),
         F.lit(len(grid) * FOLDS + 1).alias("models_fitted"), F.lit(float(auc)).alias("auc"),
         ratio(tp + tn, tp + fp + fn + tn).alias("accuracy"), ratio(tp, tp + fp).alias("precision"),
         ratio(tp, tp + fn).alias("recall"), F.lit(int(best.getNumTrees)).alias("best_num_trees"),

@@ -75,3 +75,11 @@ def test_saved_model_scores_identically(spark, scratch_dir):
     first = sorted(PR.score(model, everyone).collect())
     again = sorted(PR.score(PR.load_model(path), everyone).collect())
     assert first == again
+
+
+def test_rows_for_many_fits_lie_in_few_parts(spark):
+    spread = spark.range(0, 1000, 1, numPartitions=200)
+    stored = PR.for_many_fits(spread, 1000)
+    assert stored.rdd.getNumPartitions() <= max(PR.FEW_PARTS, spark.sparkContext.defaultParallelism)
+    assert sorted(r.id for r in stored.collect()) == list(range(1000))
+    stored.unpersist()
