@@ -15,10 +15,12 @@ from shoplens.sources.tables import shop_events_in
 
 FIELDS = [name for name, _ in CSV_FIELDS]
 SIDES = ("in_log", "in_files")
+# Each day's events are dealt out in so many shares, so that several tasks work on a heavy day.
+SHARES_PER_DAY = 32
 
 
 def event_history(logged: DataFrame, landed: DataFrame) -> DataFrame:
-    """One row per event of either side, with ``in_log`` and ``in_files`` telling which ones hold it.
+    """One row per event of either side and its date, with ``in_log`` and ``in_files`` telling which ones hold it.
 
     Both sides are cleaned first.  Events are the same if all their fields are
     equal, nulls included; repeats on a side do not matter.
@@ -26,7 +28,11 @@ def event_history(logged: DataFrame, landed: DataFrame) -> DataFrame:
     def side(events: DataFrame, name: str) -> DataFrame:
         return clean_events(events).select(*FIELDS, *[F.lit(int(s == name)).alias(s) for s in SIDES])
 
-    return side(logged, "in_log").union(side(landed, "in_files")).groupBy(*FIELDS).agg(*[F.max(s).alias(s) for s in SIDES])
+    both = side(logged, "in_log").union(side(landed, "in_files")).withColumns(
+        {"event_date": C.utc_date("event_time"), "_share": F.pmod(F.xxhash64(*FIELDS), F.lit(SHARES_PER_DAY))})
+    # Dealt out by day once, for the grouping and for files by day alike.
+    return both.repartition("event_date", "_share").groupBy("event_date", "_share", *FIELDS) \
+        .agg(*[F.max(s).alias(s) for s in SIDES]).drop("_share")
 
 
 def write_history(history: DataFrame, path: str) -> DataFrame:
@@ -35,8 +41,8 @@ def write_history(history: DataFrame, path: str) -> DataFrame:
     A rerun replaces every date that it finds events for, so no event is
     stored twice; it expects sources that only grow.
     """
-    write_daily_partitions(history.withColumn("event_date", C.utc_date("event_time")), path)
-    return history.sparkSession.read.schema(history.schema).parquet(path).select(*history.columns)
+    write_daily_partitions(history, path, dealt=True)
+    return history.sparkSession.read.schema(history.schema).parquet(path).select(*FIELDS, *SIDES)
 
 
 def event_history_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,15 +91,16 @@ def shopper_report_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- date-partitioned events ---------------------------------------------------
 
 
-def write_daily_partitions(ev: DataFrame, path: str) -> None:
+def write_daily_partitions(ev: DataFrame, path: str, dealt: bool = False) -> None:
     """Write enriched events partitioned by event_date, replacing only the dates present.
 
     Dynamic partition overwrite touches only the partitions this input
     holds; undated rows go to the null-date partition.  A rebalance on the
     date lets adaptive execution split a heavy day over several tasks and
-    merge light ones, so file sizes stay even.
+    merge light ones, so file sizes stay even.  Rows that are ``dealt`` out by
+    date already are written as they lie, without another shuffle.
     """
-    (ev.hint("rebalance", "event_date").write.mode("overwrite")
+    ((ev if dealt else ev.hint("rebalance", "event_date")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
 
 

@@ -71,3 +71,9 @@ def test_erasure_takes_requested_shoppers_out_of_every_table(spark, folder, scra
     assert left.columns == EVENT_FILES.names
     again = erasure.erase_shoppers(spark, f"{scratch_dir}/out", requests, f"{scratch_dir}/again").collect()
     assert {r.table_name: r.rows_erased for r in again} == dict.fromkeys(("shop_events", "event_files", "holdout_scores", "order_lines"), 0)
+
+
+def test_history_is_dealt_out_by_day_once(spark, folder):
+    events = spark.read.parquet(f"{folder}/shop_events.parquet")
+    plan = history.event_history(events, events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(event_date") == 1 == plan.count("Exchange ")
