@@ -13,9 +13,11 @@ from shoplens.streaming import jobs as J
 
 
 # Files per micro-batch: a backlog is worked off in bounded batches (the
-# available-now trigger still processes everything that is there).  The stream
-# with a watermark takes the whole backlog as one batch instead: files need not
-# be in order of arrival, and a later batch would drop their rows as late.
+# available-now trigger still processes everything that is there).  Streams
+# with a watermark take the whole backlog as one batch instead: files need not
+# be in order of arrival, and a later batch would drop their rows as late.  So
+# does the removal of re-deliveries, which compares every batch with the rows
+# stored before.
 FILES_PER_BATCH = 100
 
 
@@ -48,8 +50,7 @@ def streaming_brand_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned stream with exact re-deliveries removed."""
-    return J.dedupe_events(*_args(spark, folder, "streaming_dedupe"),
-                 max_files_per_trigger=FILES_PER_BATCH)
+    return J.dedupe_events(*_args(spark, folder, "streaming_dedupe"))
 
 
 def inactivity_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,9 +146,11 @@ def dedupe_events(spark: SparkSession, source: str, out_dir: str,
     Each micro-batch writes its distinct rows that no earlier batch stored,
     into a folder of its own.  A re-delivery carries its original's
     ``received_at``, so only the stored rows of the batch's days are read for
-    the comparison.  It needs no watermark: files may come in any order, and a
-    row counts however late it is.  A replayed batch overwrites its own folder
-    and compares with earlier ones only, so it gives the same result.
+    the comparison.  They are read again for every batch of those days, so a
+    backlog costs least as a single batch.  It needs no watermark: files may
+    come in any order, and a row counts however late it is.  A replayed batch
+    overwrites its own folder and compares with earlier ones only, so it gives
+    the same result.
     """
     path = f"{out_dir}/deduped"
 
@@ -157,9 +159,11 @@ def dedupe_events(spark: SparkSession, source: str, out_dir: str,
         days = [row.day for row in batch.select(day.alias("day")).distinct().collect()]  # one row per day
         stored = _read(batch.sparkSession, path, STORED_ROWS).where(
             (F.col("batch") < batch_id) & (F.col("day").isin([d for d in days if d]) | F.col("day").isNull()))
-        # Copies inside the batch go first, combined within each task before the shuffle.
-        batch.distinct().subtract(stored.select(*EVENT_COLUMNS)).withColumn("day", day) \
-            .write.mode("overwrite").partitionBy("day").parquet(f"{path}/batch={batch_id}")
+        # One grouping takes out copies inside the batch and stored rows alike, so each row is shuffled once at most.
+        both = batch.select(*EVENT_COLUMNS, F.lit(False).alias("known")) \
+            .union(stored.select(*EVENT_COLUMNS, F.lit(True).alias("known")))
+        both.groupBy(*EVENT_COLUMNS).agg(F.bool_or("known").alias("known")).where(~F.col("known")).drop("known") \
+            .withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(f"{path}/batch={batch_id}")
 
     _run(cleaned_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write),
          f"{out_dir}/_checkpoint/dedupe")

@@ -112,6 +112,14 @@ def test_dedupe_of_files_out_of_order_in_single_batches(spark, split_log, scratc
     assert _rows(J.dedupe_events(spark, src, out, max_files_per_trigger=1)) == expected
 
 
+def test_dedupe_takes_a_backlog_of_many_files_at_once(spark, sf0001, scratch_dir):
+    src = os.path.join(scratch_dir, "shop_events.parquet")
+    shop_events_in(spark, sf0001).repartitionByRange(120, "received_at").write.parquet(src)
+    deduped = streams.streaming_dedupe(spark, scratch_dir)
+    assert all("batch=0" in name for name in deduped.inputFiles())  # no later batch had to read stored rows again
+    assert _rows(deduped) == _rows(P.clean_events(read_shop_events(spark, src)).distinct())
+
+
 def test_hourly_funnel_counts_many_files_in_reverse_order(spark, sf0001, scratch_dir):
     src = os.path.join(scratch_dir, "shop_events.parquet")
     shop_events_in(spark, sf0001).repartitionByRange(120, F.desc("received_at")).write.parquet(src)
